@@ -1,0 +1,60 @@
+"""The MLlib form of the one-hot detector: indexers, encoders, assembler, scaler, k-means.
+
+Fitted models persist with MLlib's own writers, so a saved pipeline carries
+its vocabularies, scaling statistics and centres.  Indexers order values by
+descending frequency with alphabetical ties and encoders keep every slot,
+matching the column-expression encoding in ``farpoint.operators.features``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.sql import DataFrame
+
+from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+
+
+def preprocessing_stages(
+    numeric: Sequence[str] = NUMERIC_COLUMNS,
+    categorical: Sequence[str] = CATEGORICAL_COLUMNS,
+    handle_invalid: str = "error",
+) -> list:
+    """Stages turning record columns into a scaled ``features`` vector.
+
+    ``handle_invalid`` applies to the indexers: ``error`` (the default) fails
+    on a value unseen in training, ``keep`` gives it one extra slot that is
+    constant in training and so scales to 0, ``skip`` drops the row.
+    """
+    categorical = list(categorical)
+    indexer = StringIndexer(
+        inputCols=categorical,
+        outputCols=[f"{c}_index" for c in categorical],
+        stringOrderType="frequencyDesc",
+        handleInvalid=handle_invalid,
+    )
+    encoder = OneHotEncoder(
+        inputCols=[f"{c}_index" for c in categorical],
+        outputCols=[f"{c}_vec" for c in categorical],
+        dropLast=False,
+    )
+    assembler = VectorAssembler(
+        inputCols=list(numeric) + [f"{c}_vec" for c in categorical], outputCol="featuresVector"
+    )
+    scaler = StandardScaler(
+        inputCol="featuresVector", outputCol="features", withStd=True, withMean=False
+    )
+    return [indexer, encoder, assembler, scaler]
+
+
+def fit_preprocessing(train: DataFrame, **options) -> PipelineModel:
+    """Fit the preprocessing stages on training rows that have every input."""
+    return Pipeline(stages=preprocessing_stages(**options)).fit(train)
+
+
+def kmeans_stage(k: int, seed: int = 1) -> KMeans:
+    """Euclidean k-means with MLlib's defaults (k-means|| start, 20 iterations)."""
+    return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="prediction")
