@@ -82,4 +82,6 @@ def scaled(value: Column, deviation: float | None) -> Column:
     """Divide a slot by its deviation; 0 when the deviation is 0 or unknown."""
     if deviation is None or deviation == 0.0 or deviation != deviation:
         return F.lit(0.0)
+    if deviation == 1.0:
+        return value.cast("double")
     return value.cast("double") / F.lit(float(deviation))

@@ -22,11 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farpoint.functions.nearest import nearest_centre
 from farpoint.functions.vectors import nearest_point, pick, scaled, squared_distance_to_point
 
 # Largest model table (total centre values) compiled into expressions; a
 # larger one is refused rather than built into an unbounded plan.
 MAX_MODEL_VALUES = 2_000_000
+# Centre values (centres times features) unrolled into generated code per
+# scan; models beyond this budget use the numpy search, keeping each
+# generated method well under the JVM's 64 KB limit.
+UNROLLED_TERMS = 600
 # Largest number of per-cluster rows broadcast to the scoring tasks.
 MAX_BROADCAST_CLUSTERS = 1_000_000
 
@@ -193,19 +198,32 @@ def score(
         slots.append(complete(features).alias(f"_c{n}"))
     staged = rows.select(*keep_cols, *slots)
     # Stage 2: squared distances from each row to each centre of each model.
+    # Narrow models unroll into generated code; wide ones search in numpy.
+    budget = UNROLLED_TERMS
     distances = []
+    wide = set()
     for i, model in enumerate(models):
         n = set_of[model.features]
         values = [F.col(f"_x{n}_{j}") for j in range(len(model.features))]
-        squared = F.array(*[squared_distance_to_point(values, c) for c in model.centres])
+        terms = len(model.centres) * len(model.features)
+        if terms <= budget:
+            budget -= terms
+            squared = F.array(*[squared_distance_to_point(values, c) for c in model.centres])
+        else:
+            wide.add(i)
+            squared = nearest_centre(values, model.centres)
         distances.append(F.when(F.col(f"_c{n}"), squared).alias(f"_d{i}"))
     staged = staged.select(*keep_cols, *distances)
-    # Stage 3: the nearest centre; array_position takes the first, lowest id, on ties.
+    # Stage 3: the nearest centre; the first smallest, lowest id, wins ties.
     nearest = []
     for i in range(len(models)):
         d = F.col(f"_d{i}")
-        nearest.append(F.array_position(d, F.array_min(d)).cast("int").alias(f"_p{i}"))
-        nearest.append(F.sqrt(F.array_min(d)).alias(f"_m{i}"))
+        if i in wide:
+            nearest.append(d["position"].alias(f"_p{i}"))
+            nearest.append(F.sqrt(d["squared"]).alias(f"_m{i}"))
+        else:
+            nearest.append(F.array_position(d, F.array_min(d)).cast("int").alias(f"_p{i}"))
+            nearest.append(F.sqrt(F.array_min(d)).alias(f"_m{i}"))
     staged = staged.select(*keep_cols, *nearest)
 
     names = ["model_id", "prediction", "dist"]
