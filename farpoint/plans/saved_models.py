@@ -8,6 +8,9 @@ when it has every one of the model's features; repeated rows count each time.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,7 +26,10 @@ from farpoint.operators.scoring import (
     score,
     train_detector,
 )
+from farpoint.operators.detector_store import load_detector as load_saved_detector
+from farpoint.operators.detector_store import save_detector
 from farpoint.schema import NUMERIC_COLUMNS
+from farpoint.sources.files import read_delimited, write_delimited
 from farpoint.sources.tables import read_table
 from farpoint.session import work_folder
 
@@ -438,3 +444,79 @@ def model_center_audit(spark: SparkSession, folder: str) -> DataFrame:
         "valid",
         F.col("k_consistent") & F.col("ids_contiguous") & F.col("lengths_match") & F.col("features_known"),
     )
+
+
+def export_anomalies_delimited(
+    spark: SparkSession, folder: str, out: str | None = None, max_files: int = 200, mode: str = "overwrite"
+) -> DataFrame:
+    """Write each model's flagged held-out rows as headerless pipe-separated text; read it back."""
+    out = out or work_folder(spark, "anomalies-text")
+    flagged = (
+        _flag_holdout(spark, folder, ["conn_id", "src_host"])
+        .where(F.col("anomaly") == 1)
+        .select("model_id", "conn_id", "src_host", "prediction", "dist", "threshold")
+    )
+    write_delimited(flagged, out, mode=mode, max_files=max_files)
+    return read_delimited(spark, out, flagged.schema)
+
+
+def save_reload_detect(
+    spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = False
+) -> DataFrame:
+    """Save the trained detector, reload it in a fresh session and score the held-out rows.
+
+    The reloaded detector carries its own scaling and thresholds, so scoring
+    reads only the held-out table.
+    """
+    out = out or work_folder(spark, "detector")
+    save_detector(spark, load_detector(spark, folder), out, overwrite=overwrite)
+    fresh = spark.newSession()
+    reloaded = load_saved_detector(fresh, out)
+    holdout = read_table(fresh, folder, "conn_holdout")
+    return reloaded.flag(holdout, ["conn_id"]).select(
+        "model_id", "conn_id", "prediction", "dist", "threshold", "anomaly"
+    )
+
+
+def score_and_log_run(
+    spark: SparkSession,
+    folder: str,
+    metrics_path: str | None = None,
+    technique: str = "stored_model_scoring",
+) -> DataFrame:
+    """Score every stored model on the training log and append one metrics row per model.
+
+    The metrics table is only ever appended to; each row carries its run's
+    start time to the microsecond, so runs in the same minute stay apart.
+    Returns this run's rows, read back from the table.
+    """
+    metrics_path = metrics_path or work_folder(spark, "run-metrics")
+    started = time.monotonic()
+    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    models, scored = _training_scores(spark, folder, keep=())
+    stats = _per_cluster(spark, models, scored).collect()
+    duration = time.monotonic() - started
+    per_model: dict[int, list] = {}
+    for row in stats:
+        per_model.setdefault(int(row["model_id"]), []).append(row)
+    rows = []
+    for model in models:
+        clusters = per_model.get(model.model_id, [])
+        k = len(model.cluster_ids)
+        rows.append((
+            model.model_id,
+            technique,
+            k,
+            sum(int(c["rows"]) for c in clusters),
+            sum(float(c["mean_dist"]) for c in clusters) / k,
+            sum(float(c["sum_dist"]) for c in clusters),
+            sum(1 for c in clusters if int(c["rows"]) == 0),
+            run_at,
+            duration,
+        ))
+    schema = (
+        "model_id bigint, technique string, k int, rows_scored bigint, mean_of_means double, "
+        "total_distance double, empty_clusters int, run_at timestamp_ntz, duration_s double"
+    )
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(metrics_path)
+    return spark.read.parquet(metrics_path).where(F.col("run_at") == F.lit(run_at).cast("timestamp_ntz"))
