@@ -23,10 +23,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farpoint.functions.nearest import nearest_centre
-from farpoint.functions.vectors import nearest_point, pick, scaled, squared_distance_to_point
-
-# Largest model table (total centre values) compiled into expressions; a
-# larger one is refused rather than built into an unbounded plan.
+from farpoint.session import prefer_jit_sized_code
+from farpoint.functions.vectors import (
+    complete_sql,
+    double_literal,
+    nearest_point,
+    pick,
+    pick_sql,
+    scaled,
+    scaled_sql,
+    squared_distance_sql,
+)
+
+# Largest model table (centres, and total centre values) compiled into
+# expressions; a larger one is refused rather than built into an unbounded plan.
+MAX_MODEL_ROWS = 100_000
 MAX_MODEL_VALUES = 2_000_000
 # Centre values (centres times features) unrolled into generated code per
 # scan; models beyond this budget use the numpy search, keeping each
@@ -72,19 +83,19 @@ def read_models(model_centers: DataFrame, max_values: int = MAX_MODEL_VALUES) ->
     (model_id, cluster_id) are copies and count once.  A centre whose length
     differs from its feature list is an error, never truncated.
     """
-    size = model_centers.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.coalesce(F.sum(F.size("center") + F.size("feature_names")), F.lit(0)).alias("values"),
-    ).first()
-    if size["values"] > max_values:
-        raise ValueError(
-            f"model table holds {size['values']} values, above the limit of {max_values}"
-        )
+    # One bounded job: at most MAX_MODEL_ROWS + 1 rows ever reach the driver.
     rows = (
         model_centers.select("model_id", "k", "cluster_id", "feature_names", "center")
         .dropDuplicates(["model_id", "cluster_id"])
+        .limit(MAX_MODEL_ROWS + 1)
         .collect()
     )
+    values = sum(len(r["center"] or ()) + len(r["feature_names"] or ()) for r in rows)
+    if len(rows) > MAX_MODEL_ROWS or values > max_values:
+        raise ValueError(
+            f"model table exceeds {MAX_MODEL_ROWS} centres or {max_values} values; "
+            "score it in parts"
+        )
     grouped: dict[int, list] = {}
     for row in rows:
         grouped.setdefault(int(row["model_id"]), []).append(row)
@@ -180,22 +191,19 @@ def score(
     """
     if not models:
         raise ValueError("no models to score against")
+    prefer_jit_sized_code(df.sparkSession)
     keep_cols = [F.col(c) for c in keep]
     feature_sets = sorted({m.features for m in models})
     set_of = {features: n for n, features in enumerate(feature_sets)}
-    if len(models) == 1:
-        rows = df.where(complete(models[0].features))
-    else:
-        any_complete = F.lit(False)
-        for features in feature_sets:
-            any_complete = any_complete | complete(features)
-        rows = df.where(any_complete)
+    rows = df.where(F.expr(" OR ".join(complete_sql(f) for f in feature_sets)))
     # Stage 1: scaled slots, once per feature list, and whether the list is complete.
     slots = []
     for n, features in enumerate(feature_sets):
         deviations = scaling.deviations(features)
-        slots += [scaled(F.col(f), deviations.get(f)).alias(f"_x{n}_{j}") for j, f in enumerate(features)]
-        slots.append(complete(features).alias(f"_c{n}"))
+        slots += [
+            F.expr(scaled_sql(f, deviations.get(f))).alias(f"_x{n}_{j}") for j, f in enumerate(features)
+        ]
+        slots.append(F.expr(complete_sql(features)).alias(f"_c{n}"))
     staged = rows.select(*keep_cols, *slots)
     # Stage 2: squared distances from each row to each centre of each model.
     # Narrow models unroll into generated code; wide ones search in numpy.
@@ -204,53 +212,59 @@ def score(
     wide = set()
     for i, model in enumerate(models):
         n = set_of[model.features]
-        values = [F.col(f"_x{n}_{j}") for j in range(len(model.features))]
+        values = [f"_x{n}_{j}" for j in range(len(model.features))]
         terms = len(model.centres) * len(model.features)
         if terms <= budget:
             budget -= terms
-            squared = F.array(*[squared_distance_to_point(values, c) for c in model.centres])
+            squared = "array(" + ", ".join(squared_distance_sql(values, c) for c in model.centres) + ")"
+            distances.append(F.expr(f"CASE WHEN _c{n} THEN {squared} END").alias(f"_d{i}"))
         else:
             wide.add(i)
-            squared = nearest_centre(values, model.centres)
-        distances.append(F.when(F.col(f"_c{n}"), squared).alias(f"_d{i}"))
+            found = nearest_centre([F.col(v) for v in values], model.centres)
+            distances.append(F.when(F.col(f"_c{n}"), found).alias(f"_d{i}"))
     staged = staged.select(*keep_cols, *distances)
     # Stage 3: the nearest centre; the first smallest, lowest id, wins ties.
     nearest = []
     for i in range(len(models)):
-        d = F.col(f"_d{i}")
         if i in wide:
-            nearest.append(d["position"].alias(f"_p{i}"))
-            nearest.append(F.sqrt(d["squared"]).alias(f"_m{i}"))
+            nearest.append(F.expr(f"_d{i}.position").alias(f"_p{i}"))
+            nearest.append(F.expr(f"sqrt(_d{i}.squared)").alias(f"_m{i}"))
         else:
-            nearest.append(F.array_position(d, F.array_min(d)).cast("int").alias(f"_p{i}"))
-            nearest.append(F.sqrt(F.array_min(d)).alias(f"_m{i}"))
+            nearest.append(F.expr(f"CAST(array_position(_d{i}, array_min(_d{i})) AS INT)").alias(f"_p{i}"))
+            nearest.append(F.expr(f"sqrt(array_min(_d{i}))").alias(f"_m{i}"))
     staged = staged.select(*keep_cols, *nearest)
 
     names = ["model_id", "prediction", "dist"]
     if thresholds is not None:
         names += ["threshold", "anomaly"]
 
-    def outputs(i: int, model: CentreModel) -> list[Column]:
-        position, dist = F.col(f"_p{i}"), F.col(f"_m{i}")
-        cols = [
-            F.lit(model.model_id).cast("bigint").alias("model_id"),
-            pick(position, list(model.cluster_ids)).cast("int").alias("prediction"),
-            dist.alias("dist"),
+    def outputs(i: int, model: CentreModel) -> list[str]:
+        position, dist = f"_p{i}", f"_m{i}"
+        ids = [str(int(c)) for c in model.cluster_ids]
+        fields = [
+            f"CAST({int(model.model_id)} AS BIGINT) AS model_id",
+            f"CAST({pick_sql(position, ids)} AS INT) AS prediction",
+            f"{dist} AS dist",
         ]
         if thresholds is not None:
             limits = thresholds.get(model.model_id, {})
-            threshold = pick(position, [float(limits.get(c, 0.0)) for c in model.cluster_ids])
-            flagged = (dist > threshold) & ~F.isnan(dist)
-            cols += [threshold.cast("double").alias("threshold"), flagged.cast("int").alias("anomaly")]
-        return cols
+            threshold = pick_sql(position, [double_literal(limits.get(c, 0.0)) for c in model.cluster_ids])
+            fields += [
+                f"CAST({threshold} AS DOUBLE) AS threshold",
+                f"CAST(({dist} > {threshold} AND NOT isnan({dist})) AS INT) AS anomaly",
+            ]
+        return fields
 
     if len(models) == 1:
-        return staged.select(*keep_cols, *outputs(0, models[0]))
-    per_model = [
-        F.when(F.col(f"_p{i}").isNotNull(), F.struct(*outputs(i, m))) for i, m in enumerate(models)
-    ]
+        return staged.select(*keep_cols, *[F.expr(f) for f in outputs(0, models[0])])
+    per_model = ", ".join(
+        f"CASE WHEN _p{i} IS NOT NULL THEN named_struct("
+        + ", ".join(f"'{f.rsplit(' AS ', 1)[1]}', {f.rsplit(' AS ', 1)[0]}" for f in outputs(i, m))
+        + ") END"
+        for i, m in enumerate(models)
+    )
     return (
-        staged.select(*keep_cols, F.explode(F.array(*per_model)).alias("_scored"))
+        staged.select(*keep_cols, F.expr(f"explode(array({per_model}))").alias("_scored"))
         .where(F.col("_scored").isNotNull())
         .select(*keep_cols, *[F.col(f"_scored.{n}").alias(n) for n in names])
     )

@@ -35,3 +35,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hadoop_path))
+
+
+# Spark's default ceiling on one generated method's bytecode, and the size
+# above which the JVM will not JIT-compile a method at all.
+DEFAULT_HUGE_METHOD_LIMIT = "65535"
+JIT_METHOD_LIMIT = "8000"
+
+
+def prefer_jit_sized_code(spark: SparkSession) -> None:
+    """Let Spark split oversized generated code into methods the JVM compiles.
+
+    Scoring against many centres unrolls into long arithmetic.  When a fused
+    stage's method would exceed the JVM's JIT limit, Spark can fall back to
+    per-expression generated code split into small methods, which is much
+    faster than interpreting one huge method.  Results are unchanged.  A
+    limit the session already sets is left alone.
+    """
+    key = "spark.sql.codegen.hugeMethodLimit"
+    if spark.conf.get(key, DEFAULT_HUGE_METHOD_LIMIT) == DEFAULT_HUGE_METHOD_LIMIT:
+        spark.conf.set(key, JIT_METHOD_LIMIT)
