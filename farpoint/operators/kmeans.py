@@ -140,3 +140,16 @@ def fit_deterministic(
     # The k smallest digests are a prefix of the largest k's, so one top-n serves every k.
     starts = {k: largest[:k] for k in ks}
     return lloyd(slots.drop(key, order), starts, rounds)
+
+
+def spread_for_iterations(df: DataFrame) -> DataFrame:
+    """Spread a table that an iterative fit scans repeatedly over the cluster's cores.
+
+    Only a table with fewer partitions than the default parallelism is
+    repartitioned (one round-robin shuffle); a table read from many files
+    keeps its partitioning.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

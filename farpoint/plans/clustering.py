@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 
 from farpoint.functions.vectors import euclidean_distance, scaled
 from farpoint.operators.features import fit_encoding
-from farpoint.operators.kmeans import fit_deterministic, identity_scaling, slot_names, slot_table
+from farpoint.operators.kmeans import (
+    fit_deterministic,
+    identity_scaling,
+    slot_names,
+    slot_table,
+    spread_for_iterations,
+)
 from farpoint.operators.pipeline import kmeans_stage, preprocessing_stages
 from farpoint.operators.scoring import complete, score
 from farpoint.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
@@ -55,7 +61,8 @@ def kmeans_fit_deterministic(
     spark: SparkSession, folder: str, k: int = 8, rounds: int = 3
 ) -> DataFrame:
     """Reproducible k-means centres over the scaled numeric features."""
-    slots = _numeric_slots(read_table(spark, folder, "conn_log")).persist(StorageLevel.MEMORY_AND_DISK)
+    slots = spread_for_iterations(_numeric_slots(read_table(spark, folder, "conn_log")))
+    slots = slots.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fit = fit_deterministic(slots, [k], rounds)[k]
     finally:
@@ -71,7 +78,8 @@ def k_sweep_deterministic(
 
     All k fit side by side, so each round is one scan for every model.
     """
-    slots = _numeric_slots(read_table(spark, folder, "conn_log")).persist(StorageLevel.MEMORY_AND_DISK)
+    slots = spread_for_iterations(_numeric_slots(read_table(spark, folder, "conn_log")))
+    slots = slots.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         fits = fit_deterministic(slots, list(ks), rounds)
         width = len(SWEEP_FEATURES)
@@ -111,7 +119,7 @@ def onehot_detect(
     inputs = list(encoding.input_columns())
     kept = train.where(complete(inputs))
     slots = slot_table(kept, encoding.scaled_slots(), keep=["conn_id", "received_at"])
-    slots = slots.persist(StorageLevel.MEMORY_AND_DISK)
+    slots = spread_for_iterations(slots).persist(StorageLevel.MEMORY_AND_DISK)
     width = len(encoding.deviations)
     try:
         fits = fit_deterministic(slots, [k], rounds)
@@ -169,7 +177,7 @@ def kmeans_fit(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) ->
 
     Returns the centres with their training sizes.
     """
-    train = _complete_training(read_table(spark, folder, "conn_log"))
+    train = spread_for_iterations(_complete_training(read_table(spark, folder, "conn_log")))
     model = Pipeline(stages=preprocessing_stages() + [kmeans_stage(k, seed)]).fit(train)
     kmeans = model.stages[-1]
     sizes = kmeans.summary.clusterSizes
@@ -197,7 +205,8 @@ def train_kmeans_sweep(
     sampled = raw.sample(withReplacement=False, fraction=fraction, seed=seed)
     train = _complete_training(sampled)
     prep = Pipeline(stages=preprocessing_stages()).fit(train)
-    features = prep.transform(train).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+    features = spread_for_iterations(prep.transform(train).select("features"))
+    features = features.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train_rows = features.count()
         report = []
