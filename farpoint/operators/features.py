@@ -120,6 +120,21 @@ class Encoding:
     def input_columns(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
+    def one_hot_blocks(self) -> list:
+        """The indicator slot runs of each categorical column, for sparse distances."""
+        from farpoint.operators.scoring import OneHotBlock
+
+        blocks = []
+        start = len(self.numeric)
+        for vocab in self.vocabularies:
+            size = len(vocab.values)
+            on_values = tuple(
+                0.0 if not s else 1.0 / s for s in self.deviations[start:start + size]
+            )
+            blocks.append(OneHotBlock(f"_index_{vocab.column}", start, on_values))
+            start += size
+        return blocks
+
     def known(self) -> Column:
         """True when every categorical value of the row is in its vocabulary."""
         condition = F.lit(True)
@@ -131,10 +146,10 @@ class Encoding:
 def fit_vocabularies(train: DataFrame, columns: Sequence[str], max_size: int = MAX_VOCABULARY) -> list[Vocabulary]:
     """Vocabularies of several columns from one grouped count over the training rows."""
     indexed = index_categories(category_counts(train.where(complete(columns)), columns))
-    size = indexed.count()
-    if size > max_size:
-        raise ValueError(f"{size} category values exceed the vocabulary limit of {max_size}")
-    rows = indexed.collect()
+    # One bounded job: at most max_size + 1 values ever reach the driver.
+    rows = indexed.limit(max_size + 1).collect()
+    if len(rows) > max_size:
+        raise ValueError(f"category values exceed the vocabulary limit of {max_size}")
     vocabularies = []
     for column in columns:
         members = sorted((r for r in rows if r["column_name"] == column), key=lambda r: r["idx"])

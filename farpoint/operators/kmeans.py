@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.operators.scoring import CentreModel, Scaling, score
+from farpoint.operators.scoring import CentreModel, OneHotBlock, Scaling, score
 
 SLOT_PREFIX = "_slot"
 
@@ -33,9 +33,23 @@ def identity_scaling(width: int) -> Scaling:
     return Scaling({names: {n: 1.0 for n in names}})
 
 
-def slot_table(df: DataFrame, slots: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
-    """Project rows onto their feature slots, one double column per slot."""
-    return df.select(*keep, *[s.alias(n) for s, n in zip(slots, slot_names(len(slots)))])
+def slot_table(
+    df: DataFrame, slots: Sequence[Column], keep: Sequence[str] = (), blocks: Sequence[OneHotBlock] = ()
+) -> DataFrame:
+    """Project rows onto their feature slots, one double column per slot.
+
+    Slots inside one-hot ``blocks`` are left out: they are read through the
+    block's category index column, which ``keep`` should carry.
+    """
+    covered = {j for b in blocks for j in range(b.start, b.stop)}
+    named = [(s, n) for j, (s, n) in enumerate(zip(slots, slot_names(len(slots)))) if j not in covered]
+    return df.select(*keep, *[s.alias(n) for s, n in named])
+
+
+def slot_width(df: DataFrame, blocks: Sequence[OneHotBlock] = ()) -> int:
+    """Number of slots a slot table describes, one-hot block slots included."""
+    positions = [int(c[len(SLOT_PREFIX):]) for c in df.columns if c.startswith(SLOT_PREFIX)]
+    return max(positions + [b.stop - 1 for b in blocks] + [-1]) + 1
 
 
 def digest(key: str = "conn_id") -> Column:
@@ -60,22 +74,38 @@ def smallest_digests(df: DataFrame, k: int, key: str = "conn_id") -> list[str]:
 
 
 def initial_centres(
-    slots: DataFrame, k: int, key: str = "conn_id", order: str = "received_at"
+    slots: DataFrame,
+    k: int,
+    key: str = "conn_id",
+    order: str = "received_at",
+    blocks: Sequence[OneHotBlock] = (),
 ) -> list[tuple[float, ...]]:
     """Starting centres: the slot rows of the k keys with the smallest digests.
 
-    For a key with several rows the earliest by ``order`` is used.
+    For a key with several rows the earliest by ``order`` is used.  One-hot
+    slots are rebuilt from the row's category index.
     """
     chosen = smallest_digests(slots, k, key)
-    width = len([c for c in slots.columns if c.startswith(SLOT_PREFIX)])
-    names = slot_names(width)
+    width = slot_width(slots, blocks)
+    dense = [c for c in slots.columns if c.startswith(SLOT_PREFIX)]
+    fields = dense + [b.index_column for b in blocks]
     firsts = (
         slots.where(digest(key).isin(chosen))
         .groupBy(digest(key).alias("_d"))
-        .agg(F.min(F.struct(F.col(order), *[F.col(n) for n in names])).alias("_first"))
+        .agg(F.min(F.struct(F.col(order), *[F.col(n) for n in fields])).alias("_first"))
         .collect()
     )
-    by_digest = {r["_d"]: tuple(float(r["_first"][n]) for n in names) for r in firsts}
+    by_digest = {}
+    for row in firsts:
+        first = row["_first"]
+        centre = [0.0] * width
+        for name in dense:
+            centre[int(name[len(SLOT_PREFIX):])] = float(first[name])
+        for block in blocks:
+            index = first[block.index_column]
+            if index is not None:
+                centre[block.start + index] = block.on_values[index]
+        by_digest[row["_d"]] = tuple(centre)
     return [by_digest[d] for d in chosen]
 
 
@@ -86,13 +116,14 @@ class LloydFit:
     centres: list[tuple[float, ...]]
     sizes: list[int]
 
-    def model(self, model_id: int, width: int) -> CentreModel:
+    def model(self, model_id: int, width: int, blocks: Sequence[OneHotBlock] = ()) -> CentreModel:
         return CentreModel(
             model_id=model_id,
             k=len(self.centres),
             features=tuple(slot_names(width)),
             cluster_ids=tuple(range(len(self.centres))),
             centres=tuple(self.centres),
+            blocks=tuple(blocks),
         )
 
 
@@ -100,6 +131,7 @@ def lloyd(
     slots: DataFrame,
     starts: dict[int, list[tuple[float, ...]]],
     rounds: int,
+    blocks: Sequence[OneHotBlock] = (),
 ) -> dict[int, LloydFit]:
     """Run Lloyd rounds for several models at once over a slot table.
 
@@ -107,39 +139,74 @@ def lloyd(
     Every round scores all models in one scan and averages per (model,
     cluster) in one grouped aggregate.
     """
-    width = len([c for c in slots.columns if c.startswith(SLOT_PREFIX)])
+    width = slot_width(slots, blocks)
     names = slot_names(width)
     scaling = identity_scaling(width)
     fits = {key: LloydFit(list(centres), [0] * len(centres)) for key, centres in starts.items()}
+    index_columns = [b.index_column for b in blocks]
     for _ in range(rounds):
-        models = [fit.model(key, width) for key, fit in fits.items()]
+        models = [fit.model(key, width, blocks) for key, fit in fits.items()]
+        dense = models[0].dense_positions()
+        scored = score(slots, models, scaling, keep=[names[j] for j in dense] + index_columns)
         means = (
-            score(slots, models, scaling, keep=names)
-            .groupBy("model_id", "prediction")
-            .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(n).alias(n) for n in names])
+            scored.groupBy("model_id", "prediction")
+            .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(names[j]).alias(names[j]) for j in dense])
             .collect()
         )
+        block_counts = _block_counts(scored, blocks) if blocks else []
         sizes = {key: [0] * len(fit.centres) for key, fit in fits.items()}
+        moved: dict[tuple[int, int], list[float]] = {}
         for row in means:
             key, cluster = int(row["model_id"]), int(row["prediction"])
-            fits[key].centres[cluster] = tuple(float(row[n]) for n in names)
+            centre = [0.0] * width
+            for j in dense:
+                centre[j] = float(row[names[j]])
+            moved[(key, cluster)] = centre
             sizes[key][cluster] = int(row["_n"])
+        for row in block_counts:
+            key, cluster = int(row["model_id"]), int(row["prediction"])
+            block = blocks[int(row["block"])]
+            position = int(row["idx"])
+            share = int(row["n"]) / sizes[key][cluster]
+            moved[(key, cluster)][block.start + position] = block.on_values[position] * share
+        for (key, cluster), centre in moved.items():
+            fits[key].centres[cluster] = tuple(centre)
         for key in fits:
             fits[key].sizes = sizes[key]
     return fits
 
 
+def _block_counts(scored: DataFrame, blocks: Sequence[OneHotBlock]) -> list:
+    """Rows per (model, cluster, one-hot block, category index): the block means' numerators."""
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(b).alias("block"), F.col(block.index_column).alias("idx"))
+                  for b, block in enumerate(blocks)])
+    )
+    return (
+        scored.select("model_id", "prediction", pairs.alias("_p"))
+        .where(F.col("_p.idx").isNotNull())
+        .groupBy("model_id", "prediction", "_p.block", "_p.idx")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    )
+
+
 def fit_deterministic(
-    slots: DataFrame, ks: Sequence[int], rounds: int, key: str = "conn_id", order: str = "received_at"
+    slots: DataFrame,
+    ks: Sequence[int],
+    rounds: int,
+    key: str = "conn_id",
+    order: str = "received_at",
+    blocks: Sequence[OneHotBlock] = (),
 ) -> dict[int, LloydFit]:
     """Fit reproducible k-means for each k over one slot table.
 
     The caller should persist ``slots``: every round scans it again.
     """
-    largest = initial_centres(slots, max(ks), key, order)
+    largest = initial_centres(slots, max(ks), key, order, blocks)
     # The k smallest digests are a prefix of the largest k's, so one top-n serves every k.
     starts = {k: largest[:k] for k in ks}
-    return lloyd(slots.drop(key, order), starts, rounds)
+    return lloyd(slots.drop(key, order), starts, rounds, blocks)
 
 
 def spread_for_iterations(df: DataFrame) -> DataFrame:

@@ -30,6 +30,7 @@ from farpoint.functions.vectors import (
     nearest_point,
     pick,
     pick_sql,
+    quoted,
     scaled,
     scaled_sql,
     squared_distance_sql,
@@ -47,15 +48,52 @@ UNROLLED_TERMS = 600
 MAX_BROADCAST_CLUSTERS = 1_000_000
 
 
+@dataclass(frozen=True)
+class OneHotBlock:
+    """A run of one-hot slots that a row's category index selects.
+
+    ``start`` is the first slot of the block among the model's features,
+    ``on_values`` the scaled value each slot takes when its category is the
+    row's, and ``index_column`` holds the row's 0-based category index (null
+    for a value outside the vocabulary, whose block is all zeros).
+    """
+
+    index_column: str
+    start: int
+    on_values: tuple[float, ...]
+
+    @property
+    def stop(self) -> int:
+        return self.start + len(self.on_values)
+
+
 @dataclass(frozen=True)
 class CentreModel:
-    """One stored k-means model: its features and centres, by cluster id."""
+    """One stored k-means model: its features and centres, by cluster id.
+
+    With ``blocks``, the listed slot runs are one-hot: distances read the
+    row's category index instead of every slot, an exact rewrite of
+    sum((x - c)^2) over the block as sum(c^2) - c_i^2 + (on_i - c_i)^2.
+    """
 
     model_id: int
     k: int
     features: tuple[str, ...]
     cluster_ids: tuple[int, ...]
     centres: tuple[tuple[float, ...], ...]
+    blocks: tuple[OneHotBlock, ...] = ()
+
+    def dense_positions(self) -> list[int]:
+        """Feature positions read slot by slot (those outside one-hot blocks)."""
+        covered = {j for b in self.blocks for j in range(b.start, b.stop)}
+        return [j for j in range(len(self.features)) if j not in covered]
+
+    def required(self) -> tuple[str, ...]:
+        """Features a row must have to be scored: those the distance reads slot by slot."""
+        return tuple(self.features[j] for j in self.dense_positions())
+
+    def unrolled_terms(self) -> int:
+        return len(self.centres) * (len(self.dense_positions()) + len(self.blocks))
 
     def centre(self, cluster_id: int) -> tuple[float, ...]:
         return self.centres[self.cluster_ids.index(cluster_id)]
@@ -195,16 +233,25 @@ def score(
     keep_cols = [F.col(c) for c in keep]
     feature_sets = sorted({m.features for m in models})
     set_of = {features: n for n, features in enumerate(feature_sets)}
-    rows = df.where(F.expr(" OR ".join(complete_sql(f) for f in feature_sets)))
+    required = {m.features: m.required() for m in models}
+    rows = df.where(F.expr(" OR ".join(complete_sql(required[f]) for f in feature_sets)))
     # Stage 1: scaled slots, once per feature list, and whether the list is complete.
+    # Only slots some model reads one by one are projected (one-hot blocks are
+    # read through their category index).
+    read = {f: set() for f in feature_sets}
+    for model in models:
+        read[model.features].update(model.dense_positions())
     slots = []
     for n, features in enumerate(feature_sets):
         deviations = scaling.deviations(features)
         slots += [
-            F.expr(scaled_sql(f, deviations.get(f))).alias(f"_x{n}_{j}") for j, f in enumerate(features)
+            F.expr(scaled_sql(f, deviations.get(f))).alias(f"_x{n}_{j}")
+            for j, f in enumerate(features)
+            if j in read[features]
         ]
-        slots.append(F.expr(complete_sql(features)).alias(f"_c{n}"))
-    staged = rows.select(*keep_cols, *slots)
+        slots.append(F.expr(complete_sql(required[features])).alias(f"_c{n}"))
+    index_columns = sorted({b.index_column for m in models for b in m.blocks} - set(keep))
+    staged = rows.select(*keep_cols, *[F.col(c) for c in index_columns], *slots)
     # Stage 2: squared distances from each row to each centre of each model.
     # Narrow models unroll into generated code; wide ones search in numpy.
     budget = UNROLLED_TERMS
@@ -213,10 +260,10 @@ def score(
     for i, model in enumerate(models):
         n = set_of[model.features]
         values = [f"_x{n}_{j}" for j in range(len(model.features))]
-        terms = len(model.centres) * len(model.features)
+        terms = model.unrolled_terms()
         if terms <= budget:
             budget -= terms
-            squared = "array(" + ", ".join(squared_distance_sql(values, c) for c in model.centres) + ")"
+            squared = "array(" + ", ".join(_centre_distance_sql(model, values, c) for c in model.centres) + ")"
             distances.append(F.expr(f"CASE WHEN _c{n} THEN {squared} END").alias(f"_d{i}"))
         else:
             wide.add(i)
@@ -255,8 +302,9 @@ def score(
             ]
         return fields
 
-    if len(models) == 1:
-        return staged.select(*keep_cols, *[F.expr(f) for f in outputs(0, models[0])])
+    # Outputs leave through a generator, even for one model: a later filter on
+    # dist or anomaly then stays above it instead of being pushed into the
+    # scan, where it would compute every distance a second time.
     per_model = ", ".join(
         f"CASE WHEN _p{i} IS NOT NULL THEN named_struct("
         + ", ".join(f"'{f.rsplit(' AS ', 1)[1]}', {f.rsplit(' AS ', 1)[0]}" for f in outputs(i, m))
@@ -270,6 +318,19 @@ def score(
     )
 
 
+def _centre_distance_sql(model: CentreModel, values: Sequence[str], centre: Sequence[float]) -> str:
+    """SQL text: squared distance from a row's slots to one centre, one-hot blocks by lookup."""
+    dense = model.dense_positions()
+    parts = [squared_distance_sql([values[j] for j in dense], [centre[j] for j in dense])] if dense else []
+    for block in model.blocks:
+        block_centre = centre[block.start:block.stop]
+        all_off = sum(c * c for c in block_centre)
+        swaps = [(u - c) * (u - c) - c * c for u, c in zip(block.on_values, block_centre)]
+        lookup = f"element_at(array({', '.join(double_literal(v) for v in swaps)}), {quoted(block.index_column)} + 1)"
+        parts.append(f"({double_literal(all_off)} + coalesce({lookup}, 0.0D))" if swaps else double_literal(all_off))
+    return " + ".join(parts) if parts else "0.0D"
+
+
 def cluster_catalog(spark: SparkSession, models: Sequence[CentreModel]) -> DataFrame:
     """Every (model_id, cluster_id) of the models, empty clusters included."""
     schema = T.StructType(

@@ -47,9 +47,9 @@ def _numeric_slots(train: DataFrame, features=SWEEP_FEATURES) -> DataFrame:
     return slot_table(kept, slots, keep=["conn_id", "received_at"])
 
 
-def _final_assignment(slots: DataFrame, fits: dict, width: int) -> DataFrame:
+def _final_assignment(slots: DataFrame, fits: dict, width: int, blocks=()) -> DataFrame:
     """Per model key and cluster: rows and summed/mean distance to the final centres."""
-    models = [fit.model(key, width) for key, fit in fits.items()]
+    models = [fit.model(key, width, blocks) for key, fit in fits.items()]
     return (
         score(slots, models, identity_scaling(width))
         .groupBy("model_id", "prediction")
@@ -117,20 +117,25 @@ def onehot_detect(
     """
     encoding = fit_encoding(train)
     inputs = list(encoding.input_columns())
-    kept = train.where(complete(inputs))
-    slots = slot_table(kept, encoding.scaled_slots(), keep=["conn_id", "received_at"])
+    blocks = encoding.one_hot_blocks()
+    indexes = [v.index().alias(b.index_column) for v, b in zip(encoding.vocabularies, blocks)]
+    kept = train.where(complete(inputs)).select("*", *indexes)
+    index_names = [b.index_column for b in blocks]
+    slots = slot_table(kept, encoding.scaled_slots(), ["conn_id", "received_at", *index_names], blocks)
     slots = spread_for_iterations(slots).persist(StorageLevel.MEMORY_AND_DISK)
     width = len(encoding.deviations)
     try:
-        fits = fit_deterministic(slots, [k], rounds)
-        stats = _final_assignment(slots.select(*slot_names(width)), fits, width).collect()
+        fits = fit_deterministic(slots, [k], rounds, blocks=blocks)
+        dense = [c for c in slots.columns if c.startswith("_slot")]
+        stats = _final_assignment(slots.select(*index_names, *dense), fits, width, blocks).collect()
     finally:
         slots.unpersist()
     thresholds = {k: {int(r["prediction"]): float(r["max_dist"]) for r in stats}}
-    model = fits[k].model(k, width)
+    model = fits[k].model(k, width, blocks)
     encodable = complete(inputs) & encoding.known()
     skipped = holdout.where(~encodable).count()
-    held_slots = slot_table(holdout.where(encodable), encoding.scaled_slots(), keep=["conn_id"])
+    held = holdout.where(encodable).select("*", *indexes)
+    held_slots = slot_table(held, encoding.scaled_slots(), ["conn_id", *index_names], blocks)
     flagged = (
         score(held_slots, [model], identity_scaling(width), ["conn_id"], thresholds)
         .where(F.col("anomaly") == 1)
