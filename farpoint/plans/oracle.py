@@ -29,6 +29,12 @@ SCORED_QUERIES = (
     "anomaly_rate_by_service",
     "anomalies_by_source_host",
     "anomaly_counts_by_day",
+    "cross_model_agreement",
+    "detection_vs_labels",
+    "detection_precision_recall",
+    "cluster_label_mix",
+    "top_anomalies",
+    "threshold_drift_by_week",
 )
 # Queries whose SQL stands alone.
 PLAIN_QUERIES = (

@@ -208,22 +208,22 @@ def top_anomalies(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
 def cross_model_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """For each held-out connection id: how many models score it and how many flag it.
 
-    Each row carries one scored/flagged pair per model, so a single grouped
-    aggregate (partial per task) answers it without exploding rows.
+    One grouped aggregate over the scored rows plus every held-out id (so ids
+    no model scores still appear): the per-id sets hold at most one entry per
+    model, so they stay model-sized however often an id repeats, and they
+    combine per task before the shuffle.
     """
     detector = load_detector(spark, folder)
     holdout = read_table(spark, folder, "conn_holdout")
-    flagged = detector.flag(holdout, ["conn_id"])
-    per_model = flagged.groupBy("conn_id", "model_id").agg(F.max("anomaly").alias("flagged"))
-    scored_ids = per_model.groupBy("conn_id").agg(
-        F.count(F.lit(1)).cast("int").alias("models_scored"),
-        F.sum("flagged").cast("int").alias("models_flagging"),
-    )
-    every_id = holdout.select("conn_id").distinct()
-    return every_id.join(scored_ids, "conn_id", "left").select(
-        "conn_id",
-        F.coalesce("models_scored", F.lit(0)).alias("models_scored"),
-        F.coalesce("models_flagging", F.lit(0)).alias("models_flagging"),
+    scored = detector.flag(holdout, ["conn_id"]).select("conn_id", "model_id", "anomaly")
+    every_id = holdout.select("conn_id", F.lit(None).cast("bigint").alias("model_id"), F.lit(0).alias("anomaly"))
+    return (
+        scored.unionByName(every_id)
+        .groupBy("conn_id")
+        .agg(
+            F.size(F.collect_set("model_id")).cast("int").alias("models_scored"),
+            F.size(F.collect_set(F.when(F.col("anomaly") == 1, F.col("model_id")))).cast("int").alias("models_flagging"),
+        )
     )
 
 
