@@ -35,6 +35,10 @@ SCORED_QUERIES = (
     "cluster_label_mix",
     "top_anomalies",
     "threshold_drift_by_week",
+    "find_anomalies",
+    "distances_to_point",
+    "cluster_members",
+    "centroid_table",
 )
 # Queries whose SQL stands alone.
 PLAIN_QUERIES = (
@@ -49,6 +53,11 @@ PLAIN_QUERIES = (
     "heldout_category_drift",
     "unseen_category_rows",
     "euclidean_distance",
+    "model_center_audit",
+    "trailing_days_scan",
+    "feature_columns",
+    "category_index",
+    "incomplete_feature_rows",
 )
 
 
