@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from farpoint.operators.scoring import CentreModel, Detector, Scaling
-from farpoint.session import path_exists
+from farpoint.session import path_exists, save_mode
 
 
 def save_detector(spark: SparkSession, detector: Detector, path: str, overwrite: bool = False) -> None:
     """Write a detector's models, scaling and thresholds under ``path``."""
     if path_exists(spark, path) and not overwrite:
         raise FileExistsError(f"detector folder {path} exists; pass overwrite=True to replace it")
-    mode = "overwrite" if overwrite else "errorifexists"
+    mode = save_mode(path, "overwrite") if overwrite else "errorifexists"
     centres = [
         (m.model_id, m.k, c, list(m.features), list(m.centre(c))) for m in detector.models for c in m.cluster_ids
     ]

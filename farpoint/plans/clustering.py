@@ -29,7 +29,7 @@ from farpoint.operators.kmeans import (
 from farpoint.operators.pipeline import kmeans_stage, preprocessing_stages
 from farpoint.operators.scoring import complete, score
 from farpoint.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
-from farpoint.session import path_exists, work_folder
+from farpoint.session import path_exists, save_mode, work_folder
 from farpoint.sources.tables import read_table
 
 # Numeric features of the reproducible fits.
@@ -222,7 +222,7 @@ def train_kmeans_sweep(
             kmeans = kmeans_stage(k).fit(features)
             model = PipelineModel(stages=list(prep.stages) + [kmeans])
             writer = model.write()
-            (writer.overwrite() if overwrite else writer).save(path)
+            (writer.overwrite() if overwrite and save_mode(path, "overwrite") else writer).save(path)
             centers, quality, total = _mllib_quality(PipelineModel(stages=[kmeans]), features, spark)
             report.append((k, centers, train_rows, quality, total))
     finally:

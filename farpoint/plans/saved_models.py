@@ -31,7 +31,7 @@ from farpoint.operators.detector_store import save_detector
 from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.sources.files import read_delimited, write_delimited
 from farpoint.sources.tables import read_table
-from farpoint.session import work_folder
+from farpoint.session import made_here, work_folder
 
 # Largest label table joined by broadcast; larger tables use a shuffle join.
 MAX_LABEL_ROWS = 100_000
@@ -121,7 +121,7 @@ def cluster_thresholds(spark: SparkSession, folder: str, out: str | None = None)
     models, scored = _training_scores(spark, folder, keep=())
     stats = _per_cluster(spark, models, scored).select("model_id", "cluster_id", "rows", "threshold")
     out = out or work_folder(spark, "thresholds")
-    stats.coalesce(1).write.mode("overwrite").parquet(out)
+    stats.coalesce(1).write.mode("errorifexists").parquet(out)
     return spark.read.parquet(out)
 
 
@@ -447,10 +447,15 @@ def model_center_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_anomalies_delimited(
-    spark: SparkSession, folder: str, out: str | None = None, max_files: int = 200, mode: str = "overwrite"
+    spark: SparkSession, folder: str, out: str | None = None, max_files: int = 200, mode: str | None = None
 ) -> DataFrame:
-    """Write each model's flagged held-out rows as headerless pipe-separated text; read it back."""
+    """Write each model's flagged held-out rows as headerless pipe-separated text; read it back.
+
+    By default the target is replaced when this run made it and must be new
+    otherwise.
+    """
     out = out or work_folder(spark, "anomalies-text")
+    mode = mode or ("overwrite" if made_here(out) else "errorifexists")
     flagged = (
         _flag_holdout(spark, folder, ["conn_id", "src_host"])
         .where(F.col("anomaly") == 1)

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farpoint.session import work_folder
+from farpoint.session import made_here, work_folder
 from farpoint.sources.files import read_delimited, read_path, read_paths, write_delimited, write_table
 from farpoint.sources.tables import read_table, table_path
 
@@ -26,10 +26,14 @@ def single_path_scan(spark: SparkSession, folder: str, fmt: str = "parquet") ->
 def table_sink(
     spark: SparkSession, folder: str, out: str | None = None, max_files: int = 200, fmt: str = "parquet"
 ) -> DataFrame:
-    """Write the held-out log with overwrite, then again with append; read the folder back."""
+    """Write the held-out log with overwrite, then again with append; read the folder back.
+
+    Overwrite applies to a folder this run made (the default); a folder given
+    by the caller must be new.
+    """
     out = out or work_folder(spark, "sink")
     holdout = read_table(spark, folder, "conn_holdout")
-    write_table(holdout, out, mode="overwrite", max_files=max_files, fmt=fmt)
+    write_table(holdout, out, mode="overwrite" if made_here(out) else "errorifexists", max_files=max_files, fmt=fmt)
     write_table(holdout, out, mode="append", max_files=max_files, fmt=fmt)
     return spark.read.format(fmt).load(out)
 
@@ -134,7 +138,7 @@ def latest_run_per_k(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_delimited(
-    spark: SparkSession, rows: DataFrame, out: str, max_files: int = 200, mode: str = "overwrite"
+    spark: SparkSession, rows: DataFrame, out: str, max_files: int = 200, mode: str = "errorifexists"
 ) -> DataFrame:
     """Write rows as headerless pipe-separated text and read them back with their schema."""
     write_delimited(rows, out, mode=mode, max_files=max_files)

@@ -24,9 +24,34 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+# Folders this process created with ``work_folder``: the only ones it may replace.
+_MADE_HERE: set[str] = set()
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of a job."""
-    return f"{shared_folder(spark)}/farpoint/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/farpoint/{purpose}-{uuid.uuid4().hex}"
+    _MADE_HERE.add(folder)
+    return folder
+
+
+def made_here(path: str) -> bool:
+    """Whether a path lies in a folder this run created, so replacing it loses nothing else."""
+    path = path.rstrip("/")
+    return any(path == f or path.startswith(f + "/") for f in _MADE_HERE)
+
+
+def save_mode(path: str, requested: str) -> str:
+    """The save mode to use: replacing is allowed only inside folders this run made.
+
+    Any other existing data is never deleted; asking to overwrite it is an
+    error, so the caller removes it deliberately.
+    """
+    if requested == "overwrite" and not made_here(path):
+        raise PermissionError(
+            f"{path} was not created by this run; remove it first or write to a new folder"
+        )
+    return requested
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farpoint.schema import record_schema
+from farpoint.session import save_mode
 from farpoint.sources.landing import day_window
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -68,20 +69,23 @@ def read_day_folders(
 
 
 def write_table(
-    df: DataFrame, path: str, mode: str = "overwrite", max_files: int = 200, fmt: str = "parquet"
+    df: DataFrame, path: str, mode: str = "errorifexists", max_files: int = 200, fmt: str = "parquet"
 ) -> None:
-    """Write a table in at most ``max_files`` files, in any format and save mode."""
+    """Write a table in at most ``max_files`` files, in any format and save mode.
+
+    ``overwrite`` replaces only a folder this run created (see ``save_mode``).
+    """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    df.coalesce(max_files).write.format(fmt).mode(mode).save(path)
+    df.coalesce(max_files).write.format(fmt).mode(save_mode(path, mode)).save(path)
 
 
 def write_delimited(
     df: DataFrame,
     path: str,
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     max_files: int = 200,
     delimiter: str = "|",
     header: bool = False,
@@ -93,7 +97,7 @@ def write_delimited(
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    df.coalesce(max_files).write.mode(mode).csv(path, sep=delimiter, header=header)
+    df.coalesce(max_files).write.mode(save_mode(path, mode)).csv(path, sep=delimiter, header=header)
 
 
 def read_delimited(

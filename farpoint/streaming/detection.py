@@ -7,8 +7,8 @@ folder, so a stopped query resumes where it left off.
 * Flagged rows go to Spark's file sink, whose commit log makes each batch's
   output visible exactly once, even when a batch is replayed after a failure.
 * Aggregations run in update mode; each batch's changed rows are written to
-  their own ``batch_id=N`` folder, overwritten if the batch is replayed, and
-  readers keep the newest version of each key.  The state is one row per key
+  their own ``batch_id=N`` folder, written once even if the batch is
+  replayed, and readers keep the newest version of each key.  The state is one row per key
   (hour window or cluster), bounded by time span and model size.
 """
 
@@ -51,11 +51,23 @@ def start_flagging(
     return _start(writer.option("path", sink), available_now)
 
 
+def write_batch_once(batch: DataFrame, path: str) -> None:
+    """Write a micro-batch's rows to its own folder exactly once.
+
+    A replayed batch whose folder was committed (``_SUCCESS``) is skipped; a
+    failed attempt leaves only hidden temporary files, so appending after it
+    neither deletes nor repeats anything.
+    """
+    if path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
+        return
+    batch.write.mode("append").parquet(path)
+
+
 def _upsert_batches(sink: str):
     """A foreachBatch writer storing each batch's changed rows under its batch id."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        write_batch_once(batch, f"{sink}/batch_id={batch_id}")
 
     return write
 

@@ -3,9 +3,9 @@
 Each micro-batch of newly arrived line files is parsed like a batch ingest;
 typed rows and malformed lines go to their own tables.  The file source's
 checkpoint records which files were processed, and each batch writes into
-its own ``batch_id=N`` folder with overwrite, so a batch replayed after a
-failure replaces its earlier output instead of adding to it: no line is
-ingested twice across stops and restarts.
+its own ``batch_id=N`` folder once: a batch replayed after a failure finds
+its committed output and skips it, so no line is ingested twice across stops
+and restarts.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farpoint.schema import RECORD_COLUMNS
 from farpoint.sources.landing import parse_lines
+from farpoint.streaming.detection import write_batch_once
 
 
 def start_landing_ingest(
@@ -25,11 +26,12 @@ def start_landing_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(batch, keep=("line_id", "file_name", "line")).persist()
         try:
-            parsed.select("line_id", "file_name", *RECORD_COLUMNS).write.mode("overwrite").parquet(
-                f"{sink}/typed/batch_id={batch_id}"
+            write_batch_once(
+                parsed.select("line_id", "file_name", *RECORD_COLUMNS), f"{sink}/typed/batch_id={batch_id}"
             )
-            parsed.where("malformed").select("line_id", "file_name", "line").write.mode("overwrite").parquet(
-                f"{sink}/quarantine/batch_id={batch_id}"
+            write_batch_once(
+                parsed.where("malformed").select("line_id", "file_name", "line"),
+                f"{sink}/quarantine/batch_id={batch_id}",
             )
         finally:
             parsed.unpersist()

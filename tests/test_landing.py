@@ -17,6 +17,7 @@ def fields(line):
 
 
 def test_parse_maps_fields_and_marks_malformed_lines(spark):
+    # Deliberately corrupted lines, made up for the test.
     bad_int = ",".join(["x"] + fields(GOOD)[1:])
     big_int = ",".join(["3000000000"] + fields(GOOD)[1:])
     short = ",".join(fields(GOOD)[:10])
@@ -39,6 +40,7 @@ def test_parse_maps_fields_and_marks_malformed_lines(spark):
 
 def test_declared_schema_csv_read(spark, tmp_path):
     path = tmp_path / "records.csv"
+    # A good record and one with a corrupted first field, made up for the test.
     path.write_text(GOOD + "\n" + ",".join(["y"] + fields(GOOD)[1:]) + "\n")
     rows = read_records_csv(spark, str(path)).collect()
     assert [r["duration"] for r in rows] == [0, None]
@@ -46,6 +48,7 @@ def test_declared_schema_csv_read(spark, tmp_path):
 
 
 def test_audit_finds_repeated_files_and_counts(spark):
+    # File names and lines made up for the test.
     made_up = [("d/2024/03/01/a.csv", ["1", "2", ""]), ("d/2024/03/01/a-retry.csv", ["1", "2", ""]),
                ("d/2024/03/02/b.csv", ["2", "1", ""]), ("d/2024/03/04/c.csv", [GOOD, "junk"])]
     rows = [(f, n + 1, l) for f, lines in made_up for n, l in enumerate(lines)]

@@ -25,6 +25,15 @@ def test_sink_modes_and_file_cap(spark, small, scratch):
         write_table(holdout, scratch, mode="error")
 
 
+def test_overwrite_never_replaces_a_folder_this_run_did_not_make(spark, small, tmp_path):
+    holdout = spark.read.parquet(f"{small}/conn_holdout.parquet")
+    target = str(tmp_path / "theirs")
+    write_table(holdout, target)
+    with pytest.raises(PermissionError):
+        write_table(holdout, target, mode="overwrite")
+    assert spark.read.parquet(target).count() == holdout.count()
+
+
 def test_delimited_round_trip_quotes_and_trims(spark, scratch):
     df = spark.createDataFrame([(" a ", "", None, "x|y")], "a string, b string, c string, d string")
     write_delimited(df, scratch, max_files=1)
