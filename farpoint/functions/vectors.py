@@ -47,37 +47,6 @@ def squared_distance_to_point(values: Sequence[Column], point: Sequence[float])
     return total
 
 
-def distance_to_point(values: Sequence[Column], point: Sequence[float]) -> Column:
-    """L2 distance between columns holding a vector's slots and a fixed point."""
-    return F.sqrt(squared_distance_to_point(values, point))
-
-
-def nearest_point(
-    values: Sequence[Column], points: Sequence[Sequence[float]]
-) -> tuple[Column, Column]:
-    """Nearest of several fixed points, ties going to the first listed.
-
-    Returns ``(position, distance)`` columns, the position 1-based in the
-    order the points were given.  Callers list points in ascending id order
-    so that a tie goes to the lowest id.
-    """
-    if not points:
-        raise ValueError("at least one point is needed")
-    squared = [squared_distance_to_point(values, p) for p in points]
-    if len(squared) == 1:
-        return F.lit(1), F.sqrt(squared[0])
-    candidates = F.array(*squared)
-    smallest = F.array_min(candidates)
-    return F.array_position(candidates, smallest).cast("int"), F.sqrt(smallest)
-
-
-def pick(position: Column, values: Sequence) -> Column:
-    """The value at a 1-based position of a fixed list."""
-    if len(values) == 1:
-        return F.lit(values[0])
-    return F.element_at(F.array(*[F.lit(v) for v in values]), position)
-
-
 def scaled(value: Column, deviation: float | None) -> Column:
     """Divide a slot by its deviation; 0 when the deviation is 0 or unknown."""
     if deviation is None or deviation == 0.0 or deviation != deviation:

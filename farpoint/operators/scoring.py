@@ -27,8 +27,6 @@ from farpoint.session import prefer_jit_sized_code
 from farpoint.functions.vectors import (
     complete_sql,
     double_literal,
-    nearest_point,
-    pick,
     pick_sql,
     quoted,
     scaled,
@@ -44,8 +42,6 @@ MAX_MODEL_VALUES = 2_000_000
 # scan; models beyond this budget use the numpy search, keeping each
 # generated method well under the JVM's 64 KB limit.
 UNROLLED_TERMS = 600
-# Largest number of per-cluster rows broadcast to the scoring tasks.
-MAX_BROADCAST_CLUSTERS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -203,12 +199,6 @@ def scaled_features(model: CentreModel, scaling: Scaling) -> list[Column]:
     return [scaled(F.col(f), deviations.get(f)) for f in model.features]
 
 
-def assignment(model: CentreModel, scaling: Scaling) -> tuple[Column, Column, Column]:
-    """(position, prediction, dist) for one model: nearest centre, ties to lowest id."""
-    position, dist = nearest_point(scaled_features(model, scaling), model.centres)
-    return position, pick(position, list(model.cluster_ids)).cast("int"), dist
-
-
 def score(
     df: DataFrame,
     models: Sequence[CentreModel],
@@ -343,44 +333,6 @@ def cluster_catalog(spark: SparkSession, models: Sequence[CentreModel]) -> DataF
     return spark.createDataFrame(rows, schema)
 
 
-def cluster_count(models: Sequence[CentreModel]) -> int:
-    return sum(len(m.cluster_ids) for m in models)
-
-
-def small_side(df: DataFrame, rows_bound: int, limit: int = MAX_BROADCAST_CLUSTERS) -> DataFrame:
-    """Broadcast a join side whose row count is known to be at most ``rows_bound``.
-
-    Above the limit the side is left to a shuffle join.
-    """
-    return F.broadcast(df) if rows_bound <= limit else df
-
-
-def cluster_stats(
-    spark: SparkSession, scored_train: DataFrame, models: Sequence[CentreModel]
-) -> DataFrame:
-    """Per-cluster training statistics, empty clusters included.
-
-    Columns: ``model_id``, ``cluster_id``, ``rows``, ``threshold`` (largest
-    dist, 0 when empty), ``mean_dist`` (0 when empty) and ``sum_dist``.
-    """
-    grouped = scored_train.groupBy("model_id", F.col("prediction").alias("cluster_id")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.max("dist").alias("threshold"),
-        F.sum("dist").alias("sum_dist"),
-    )
-    catalog = cluster_catalog(spark, models)
-    joined = catalog.join(grouped, ["model_id", "cluster_id"], "left")
-    rows = F.coalesce(F.col("rows"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "model_id",
-        "cluster_id",
-        rows.alias("rows"),
-        F.coalesce(F.col("threshold"), F.lit(0.0)).alias("threshold"),
-        F.when(rows > 0, F.col("sum_dist") / rows).otherwise(F.lit(0.0)).alias("mean_dist"),
-        F.coalesce(F.col("sum_dist"), F.lit(0.0)).alias("sum_dist"),
-    )
-
-
 @dataclass
 class Detector:
     """Models with their training scaling and per-cluster thresholds.
@@ -399,13 +351,6 @@ class Detector:
         """Score a table; adds model_id, prediction, dist, threshold, anomaly."""
         return score(df, self.models, self.scaling, keep, self.thresholds)
 
-    def model(self, model_id: int) -> "Detector":
-        """The detector restricted to one model."""
-        chosen = [m for m in self.models if m.model_id == model_id]
-        if not chosen:
-            raise KeyError(f"no model {model_id}")
-        return Detector(chosen, self.scaling, self.thresholds, self.sizes)
-
     def threshold_table(self, spark: SparkSession) -> DataFrame:
         """One row per (model_id, cluster_id): rows and threshold."""
         schema = "model_id bigint, cluster_id int, rows bigint, threshold double"

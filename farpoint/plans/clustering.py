@@ -8,7 +8,6 @@ same centres on any engine and any partitioning, which makes it checkable.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
