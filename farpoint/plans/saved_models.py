@@ -31,7 +31,7 @@ from farpoint.operators.detector_store import save_detector
 from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.sources.files import read_delimited, write_delimited
 from farpoint.sources.tables import read_table
-from farpoint.session import made_here, work_folder
+from farpoint.session import made_here, shared_folder, work_folder
 
 # Largest label table joined by broadcast; larger tables use a shuffle join.
 MAX_LABEL_ROWS = 100_000
@@ -525,3 +525,16 @@ def score_and_log_run(
     )
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(metrics_path)
     return spark.read.parquet(metrics_path).where(F.col("run_at") == F.lit(run_at).cast("timestamp_ntz"))
+
+
+def materialize_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored held-out row, checkpointed so later reports read it instead of rescoring.
+
+    The checkpoint is written to the cluster's shared checkpoint folder
+    (``spark.checkpoint.dir``) and cuts the lineage, so a lost executor costs
+    a re-read of the checkpoint, not a rescoring.
+    """
+    shared_folder(spark)
+    holdout = read_table(spark, folder, "conn_holdout")
+    scored = load_detector(spark, folder).flag(holdout, holdout.columns)
+    return scored.checkpoint(eager=True)

@@ -106,3 +106,11 @@ def test_run_metrics_are_appended(spark, small, scratch):
     assert len(first) == len(second) == spark.read.parquet(scratch).count() / 2
     assert first[0]["run_at"] != second[0]["run_at"]
     assert np.isclose(first[0]["total_distance"], second[0]["total_distance"])
+
+
+def test_materialized_scores_equal_fresh_scores(spark, small):
+    materialized = saved_models.materialize_scores(spark, small)
+    fresh = saved_models.anomaly_flag(spark, small)
+    cols = ["model_id", "conn_id", "prediction", "dist", "threshold", "anomaly"]
+    assert Counter(map(tuple, materialized.select(*cols).collect())) == Counter(map(tuple, fresh.collect()))
+    assert "Scan parquet" not in materialized._jdf.queryExecution().executedPlan().toString()
