@@ -68,3 +68,41 @@ def test_one_hot_detection_skips_unencodable_rows_and_flags_above_threshold(spar
     assert all(r["dist"] > r["threshold"] for r in rows)
     assert result.skipped_rows > 0
     assert clustering.onehot_detect(spark, train, train).flagged.count() == 0
+
+
+def test_csv_records_train_save_load_and_detect_end_to_end(spark, tmp_path, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml import PipelineModel as Loaded
+
+    from farpoint.operators.pipeline import kmeans_stage, preprocessing_stages
+    from farpoint.schema import NUMERIC_COLUMNS, RECORD_FIELDS
+    from farpoint.sources.files import read_records_csv
+
+    # Connection records made up for the test: two tight groups and one constant column.
+    rng = np.random.default_rng(3)
+    lines = []
+    for n in range(60):
+        group = n % 2
+        values = []
+        for name, kind in RECORD_FIELDS:
+            if name == "label":
+                values.append("normal.")
+            elif kind == "string":
+                values.append(["tcp", "udp"][group] if name == "protocol_type" else "x")
+            elif name == "num_outbound_cmds":
+                values.append("0")
+            elif kind == "int":
+                values.append(str(int(rng.integers(0, 5)) + 100 * group))
+            else:
+                values.append(f"{rng.random():.2f}")
+        lines.append(",".join(values))
+    path = tmp_path / "records.csv"
+    path.write_text("\n".join(lines) + "\n")
+    records = read_records_csv(spark, str(path)).drop("label")
+    model = Pipeline(stages=preprocessing_stages() + [kmeans_stage(2)]).fit(records)
+    model.write().save(f"{scratch}/model")
+    reloaded = Loaded.load(f"{scratch}/model")
+    before = [r["prediction"] for r in model.transform(records).select("prediction").collect()]
+    after = [r["prediction"] for r in reloaded.transform(records).select("prediction").collect()]
+    assert before == after and len(set(before)) == 2
+    assert len(NUMERIC_COLUMNS) == 38
