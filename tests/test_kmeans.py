@@ -106,3 +106,99 @@ def test_csv_records_train_save_load_and_detect_end_to_end(spark, tmp_path, scra
     after = [r["prediction"] for r in reloaded.transform(records).select("prediction").collect()]
     assert before == after and len(set(before)) == 2
     assert len(NUMERIC_COLUMNS) == 38
+
+
+def numpy_replay(folder, ks, rounds):
+    """Reproducible k-means replayed in numpy on the stored training log."""
+    import pandas as pd
+
+    log = pd.read_parquet(f"{folder}/conn_log.parquet")
+    features = list(clustering.SWEEP_FEATURES)
+    kept = log.dropna(subset=features)
+    values = kept[features].to_numpy(dtype=float)
+    deviation = values.std(axis=0, ddof=1)
+    scaled = np.where(deviation > 0, values / np.where(deviation > 0, deviation, 1.0), 0.0)
+    first = kept.assign(_row=range(len(kept))).sort_values(["conn_id", "received_at"]).drop_duplicates("conn_id")
+    digests = sorted(first.conn_id, key=lambda key: hashlib.md5(str(key).encode()).hexdigest())
+    start_rows = first.set_index("conn_id")["_row"]
+    results = {}
+    for k in ks:
+        centres = np.array([scaled[start_rows[key]] for key in digests[:k]])
+        sizes = None
+        for _ in range(rounds):
+            nearest = ((scaled[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+            sizes = np.bincount(nearest, minlength=k)
+            for c in range(k):
+                if sizes[c]:
+                    centres[c] = scaled[nearest == c].mean(axis=0)
+        d = np.sqrt(((scaled[:, None, :] - centres[None]) ** 2).sum(axis=2))
+        final = d.argmin(axis=1)
+        dist = d[np.arange(len(d)), final]
+        means = [dist[final == c].mean() if (final == c).any() else 0.0 for c in range(k)]
+        results[k] = (centres, sizes, float(np.mean(means)), float(dist.sum()), int(sum(not (final == c).any() for c in range(k))))
+    return results
+
+
+def test_reproducible_fit_and_sweep_match_numpy_replay(spark, medium):
+    replay = numpy_replay(medium, (2, 4, 8, 16), 3)
+    fit = sorted(clustering.kmeans_fit_deterministic(spark, medium).collect(), key=lambda r: r["cluster_id"])
+    centres, sizes, _, _, _ = replay[8]
+    assert [r["size"] for r in fit] == list(sizes)
+    assert np.allclose([r["center"] for r in fit], centres, rtol=1e-9, atol=1e-12)
+    for row in clustering.k_sweep_deterministic(spark, medium).collect():
+        _, _, quality, total, empty = replay[row["k"]]
+        assert row["score"] == pytest.approx(quality, rel=1e-9)
+        assert row["total_distance"] == pytest.approx(total, rel=1e-9)
+        assert row["empty_clusters"] == empty
+
+
+def test_one_hot_detector_matches_numpy_replay(spark, medium):
+    import pandas as pd
+
+    from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+
+    log = pd.read_parquet(f"{medium}/conn_log.parquet")
+    held = pd.read_parquet(f"{medium}/conn_holdout.parquet")
+    inputs = list(NUMERIC_COLUMNS) + list(CATEGORICAL_COLUMNS)
+    kept = log.dropna(subset=inputs).reset_index(drop=True)
+    vocab = {}
+    for column in CATEGORICAL_COLUMNS:
+        counts = kept[column].value_counts()
+        vocab[column] = sorted(counts.index, key=lambda v: (-counts[v], v.encode()))
+
+    def encode(frame):
+        parts = [frame[list(NUMERIC_COLUMNS)].to_numpy(dtype=float)]
+        for column in CATEGORICAL_COLUMNS:
+            parts.append(np.array([[1.0 if v == w else 0.0 for w in vocab[column]] for v in frame[column]]))
+        return np.hstack(parts)
+
+    raw = encode(kept)
+    deviation = raw.std(axis=0, ddof=1)
+    scale = np.where(deviation > 0, 1.0 / np.where(deviation > 0, deviation, 1.0), 0.0)
+    x = raw * scale
+    first = kept.assign(_row=range(len(kept))).sort_values(["conn_id", "received_at"]).drop_duplicates("conn_id")
+    digests = sorted(first.conn_id, key=lambda key: hashlib.md5(str(key).encode()).hexdigest())[:8]
+    centres = np.array([x[first.set_index("conn_id")["_row"][key]] for key in digests])
+    for _ in range(3):
+        nearest = ((x[:, None, :] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+        for c in range(8):
+            if (nearest == c).any():
+                centres[c] = x[nearest == c].mean(axis=0)
+    d = np.sqrt(((x[:, None, :] - centres[None]) ** 2).sum(axis=2))
+    final = d.argmin(axis=1)
+    threshold = {c: d[final == c, c].max() if (final == c).any() else 0.0 for c in range(8)}
+    usable = held.dropna(subset=inputs)
+    usable = usable[np.logical_and.reduce([usable[c].isin(vocab[c]) for c in CATEGORICAL_COLUMNS])]
+    y = encode(usable) * scale
+    hd = np.sqrt(((y[:, None, :] - centres[None]) ** 2).sum(axis=2))
+    pred = hd.argmin(axis=1)
+    dist = hd[np.arange(len(hd)), pred]
+    expected = sorted(
+        (int(i), int(p), float(v)) for i, p, v in zip(usable.conn_id, pred, dist) if v > threshold[int(p)]
+    )
+    got = sorted(
+        (r["conn_id"], r["prediction"], r["dist"])
+        for r in clustering.onehot_detect_deterministic(spark, medium).collect()
+    )
+    assert [g[:2] for g in got] == [e[:2] for e in expected]
+    assert np.allclose([g[2] for g in got], [e[2] for e in expected], rtol=1e-9)
