@@ -1,10 +1,13 @@
-"""Nearest-centre search for wide models, as an Arrow-batched Pandas UDF.
+"""Nearest-centre search in numpy, as an Arrow-batched Pandas UDF.
 
-Narrow models unroll into column arithmetic (see ``vectors``).  When a model
-has too many centre values for generated code to stay small, the search runs
-in numpy over Arrow batches instead: for each batch the squared distance to
-one centre at a time is a vectorised pass, and the first smallest wins, so
-ties go to the lowest position exactly as in the unrolled form.
+Narrow models unroll into column arithmetic (see ``vectors``), compiled once
+per plan.  The numpy search serves the cases where that is a poor fit: models
+with too many centre values for small generated code, and iterative fits,
+whose centres change every round and would otherwise recompile each time.
+For each batch the squared distance to one centre at a time is a vectorised
+pass; the first smallest wins, so ties go to the lowest position exactly as
+in the unrolled form.  One-hot blocks are read through their category index:
+over a block, sum((x - c)^2) = sum(c^2) - c_i^2 + (on_i - c_i)^2.
 """
 
 from __future__ import annotations
@@ -19,22 +22,45 @@ from pyspark.sql import functions as F
 NEAREST_SCHEMA = "position int, squared double"
 
 
-def nearest_centre_udf(centres: Sequence[Sequence[float]]):
-    """A Pandas UDF taking one column per slot and returning (position, squared distance).
+def nearest_centre_udf(
+    centres: Sequence[Sequence[float]],
+    dense_positions: Sequence[int] | None = None,
+    blocks: Sequence = (),
+):
+    """A Pandas UDF taking the dense slot columns, then one category-index column per block.
 
-    The position is 1-based in the order the centres are given.  Centres are
-    model-sized and travel with the function.
+    Returns (position, squared distance), the position 1-based in the order
+    the centres are given.  Centres are model-sized and travel with the function.
     """
     matrix = np.asarray(centres, dtype=np.float64)
+    dense = list(range(matrix.shape[1])) if dense_positions is None else list(dense_positions)
+    dense_centres = matrix[:, dense]
+    tables = []
+    for block in blocks:
+        part = matrix[:, block.start:block.stop]
+        on = np.asarray(block.on_values, dtype=np.float64)
+        tables.append(((part * part).sum(axis=1), (on[None, :] - part) ** 2 - part * part))
 
     @F.pandas_udf(NEAREST_SCHEMA)
-    def nearest(*slots: pd.Series) -> pd.DataFrame:
-        values = np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in slots])
-        best = np.full(values.shape[0], np.inf)
-        position = np.zeros(values.shape[0], dtype=np.int32)
-        for i, centre in enumerate(matrix):
+    def nearest(*columns: pd.Series) -> pd.DataFrame:
+        rows = len(columns[0])
+        slots = columns[: len(dense)]
+        values = (
+            np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in slots])
+            if slots
+            else np.zeros((rows, 0))
+        )
+        indexes = []
+        for series in columns[len(dense):]:
+            known = series.notna().to_numpy()
+            indexes.append((known, np.where(known, series.fillna(0).to_numpy(dtype=np.int64), 0)))
+        best = np.full(rows, np.inf)
+        position = np.zeros(rows, dtype=np.int32)
+        for i, centre in enumerate(dense_centres):
             diff = values - centre
             squared = np.einsum("ij,ij->i", diff, diff)
+            for (all_off, swaps), (known, index) in zip(tables, indexes):
+                squared = squared + all_off[i] + np.where(known, swaps[i][index], 0.0)
             closer = squared < best
             best = np.where(closer, squared, best)
             position = np.where(closer, i, position)
@@ -47,6 +73,12 @@ def nearest_centre_udf(centres: Sequence[Sequence[float]]):
     return nearest
 
 
-def nearest_centre(values: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+def nearest_centre(
+    values: Sequence[Column],
+    centres: Sequence[Sequence[float]],
+    dense_positions: Sequence[int] | None = None,
+    blocks: Sequence = (),
+    indexes: Sequence[Column] = (),
+) -> Column:
     """Struct column (position, squared) of the nearest centre, computed in numpy."""
-    return nearest_centre_udf(centres)(*values)
+    return nearest_centre_udf(centres, dense_positions, blocks)(*values, *indexes)

@@ -147,7 +147,8 @@ def lloyd(
     for _ in range(rounds):
         models = [fit.model(key, width, blocks) for key, fit in fits.items()]
         dense = models[0].dense_positions()
-        scored = score(slots, models, scaling, keep=[names[j] for j in dense] + index_columns)
+        # Centres change every round, so the numpy search avoids recompiling code per round.
+        scored = score(slots, models, scaling, keep=[names[j] for j in dense] + index_columns, search="numpy")
         means = (
             scored.groupBy("model_id", "prediction")
             .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(names[j]).alias(names[j]) for j in dense])

@@ -205,6 +205,7 @@ def score(
     scaling: Scaling,
     keep: Sequence[str] = (),
     thresholds: dict[int, dict[int, float]] | None = None,
+    search: str = "auto",
 ) -> DataFrame:
     """Score a table against every model in one scan.
 
@@ -213,6 +214,11 @@ def score(
     ``thresholds`` (per model, per cluster) it adds ``threshold`` and
     ``anomaly``, 1 when dist is strictly greater than the threshold.
 
+    ``search`` is ``auto`` (unrolled generated code within a size budget,
+    numpy beyond it) or ``numpy`` (always numpy, for centres that change
+    every round of an iterative fit).  Compare distances only within one
+    search: the two sum in different orders.
+
     The work is three narrow projections: squared distances to every centre,
     then the nearest centre, then the outputs.  Staging them keeps each
     distance array computed once per row and the generated code small.
@@ -244,7 +250,7 @@ def score(
     staged = rows.select(*keep_cols, *[F.col(c) for c in index_columns], *slots)
     # Stage 2: squared distances from each row to each centre of each model.
     # Narrow models unroll into generated code; wide ones search in numpy.
-    budget = UNROLLED_TERMS
+    budget = UNROLLED_TERMS if search == "auto" else 0
     distances = []
     wide = set()
     for i, model in enumerate(models):
@@ -257,7 +263,14 @@ def score(
             distances.append(F.expr(f"CASE WHEN _c{n} THEN {squared} END").alias(f"_d{i}"))
         else:
             wide.add(i)
-            found = nearest_centre([F.col(v) for v in values], model.centres)
+            dense = model.dense_positions()
+            found = nearest_centre(
+                [F.col(values[j]) for j in dense],
+                model.centres,
+                dense,
+                model.blocks,
+                [F.col(b.index_column) for b in model.blocks],
+            )
             distances.append(F.when(F.col(f"_c{n}"), found).alias(f"_d{i}"))
     staged = staged.select(*keep_cols, *distances)
     # Stage 3: the nearest centre; the first smallest, lowest id, wins ties.
@@ -316,8 +329,14 @@ def _centre_distance_sql(model: CentreModel, values: Sequence[str], centre: Sequ
         block_centre = centre[block.start:block.stop]
         all_off = sum(c * c for c in block_centre)
         swaps = [(u - c) * (u - c) - c * c for u, c in zip(block.on_values, block_centre)]
-        lookup = f"element_at(array({', '.join(double_literal(v) for v in swaps)}), {quoted(block.index_column)} + 1)"
-        parts.append(f"({double_literal(all_off)} + coalesce({lookup}, 0.0D))" if swaps else double_literal(all_off))
+        index = quoted(block.index_column)
+        # The null test is explicit: element_at on a constant array does not
+        # return null for a null index.
+        lookup = (
+            f"CASE WHEN {index} IS NULL THEN 0.0D "
+            f"ELSE element_at(array({', '.join(double_literal(v) for v in swaps)}), {index} + 1) END"
+        )
+        parts.append(f"({double_literal(all_off)} + {lookup})" if swaps else double_literal(all_off))
     return " + ".join(parts) if parts else "0.0D"
 
 

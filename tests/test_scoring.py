@@ -115,3 +115,28 @@ def test_model_table_is_checked(spark):
     )
     with pytest.raises(ValueError, match="values for 2 features"):
         read_models(bad)
+
+
+def test_one_hot_blocks_score_like_dense_slots(spark):
+    from farpoint.operators.scoring import OneHotBlock
+
+    # Slots: one numeric, then a 3-value one-hot block read through "_idx".
+    on = (2.0, 0.5, 1.5)
+    centres = ((0.0, 2.0, 0.0, 0.0), (1.0, 0.0, 0.25, 1.0), (4.0, 0.5, 0.5, 0.5))
+    block = OneHotBlock("_idx", 1, on)
+    features = ("x", "s1", "s2", "s3")
+    sparse = CentreModel(3, 3, features, (0, 1, 2), centres, (block,))
+    dense = CentreModel(3, 3, features, (0, 1, 2), centres)
+    rows = [(i, float(x), idx) for i, (x, idx) in enumerate([(0, 0), (1, 1), (4, 2), (2, None), (3, 2)])]
+    df = spark.createDataFrame(rows, "rid int, x double, _idx int")
+    dense_df = df.selectExpr(
+        "rid", "x", *[f"CASE WHEN _idx = {j} THEN {on[j]}D ELSE 0.0D END AS s{j + 1}" for j in range(3)]
+    )
+    scaling = Scaling({features: {f: 1.0 for f in features}})
+    expected = {r["rid"]: (r["prediction"], r["dist"]) for r in score(dense_df, [dense], scaling, ["rid"]).collect()}
+    for search in ("auto", "numpy"):
+        got = {r["rid"]: (r["prediction"], r["dist"]) for r in score(df, [sparse], scaling, ["rid"], search=search).collect()}
+        assert got.keys() == expected.keys()
+        for rid in got:
+            assert got[rid][0] == expected[rid][0]
+            assert got[rid][1] == pytest.approx(expected[rid][1], rel=1e-12, abs=1e-12)
