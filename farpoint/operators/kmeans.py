@@ -149,21 +149,16 @@ def lloyd(
         dense = models[0].dense_positions()
         # Centres change every round, so the numpy search avoids recompiling code per round.
         scored = score(slots, models, scaling, keep=[names[j] for j in dense] + index_columns, search="numpy")
-        means = (
-            scored.groupBy("model_id", "prediction")
-            .agg(F.count(F.lit(1)).alias("_n"), *[F.avg(names[j]).alias(names[j]) for j in dense])
-            .collect()
-        )
-        block_counts = _block_counts(scored, blocks) if blocks else []
+        numeric, block_counts = _round_statistics(scored, [names[j] for j in dense], blocks)
         sizes = {key: [0] * len(fit.centres) for key, fit in fits.items()}
         moved: dict[tuple[int, int], list[float]] = {}
-        for row in means:
+        for row in numeric:
             key, cluster = int(row["model_id"]), int(row["prediction"])
             centre = [0.0] * width
             for j in dense:
                 centre[j] = float(row[names[j]])
             moved[(key, cluster)] = centre
-            sizes[key][cluster] = int(row["_n"])
+            sizes[key][cluster] = int(row["n"])
         for row in block_counts:
             key, cluster = int(row["model_id"]), int(row["prediction"])
             block = blocks[int(row["block"])]
@@ -177,19 +172,28 @@ def lloyd(
     return fits
 
 
-def _block_counts(scored: DataFrame, blocks: Sequence[OneHotBlock]) -> list:
-    """Rows per (model, cluster, one-hot block, category index): the block means' numerators."""
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(b).alias("block"), F.col(block.index_column).alias("idx"))
-                  for b, block in enumerate(blocks)])
-    )
-    return (
-        scored.select("model_id", "prediction", pairs.alias("_p"))
-        .where(F.col("_p.idx").isNotNull())
-        .groupBy("model_id", "prediction", "_p.block", "_p.idx")
-        .agg(F.count(F.lit(1)).alias("n"))
+def _round_statistics(scored: DataFrame, dense: Sequence[str], blocks: Sequence[OneHotBlock]) -> tuple[list, list]:
+    """One grouped aggregate per round: per (model, cluster) row counts and dense means,
+    and per (model, cluster, block, category index) row counts.
+
+    Each scored row becomes one numeric entry (block -1) plus one entry per
+    one-hot block, so both kinds of statistic come from a single pass that
+    combines per task before the shuffle.
+    """
+    entries = [F.struct(F.lit(-1).alias("block"), F.lit(None).cast("int").alias("idx"))] + [
+        F.struct(F.lit(b).alias("block"), F.col(block.index_column).alias("idx")) for b, block in enumerate(blocks)
+    ]
+    numeric_entry = F.col("_e.block") == -1
+    rows = (
+        scored.select("model_id", "prediction", *dense, F.explode(F.array(*entries)).alias("_e"))
+        .where(numeric_entry | F.col("_e.idx").isNotNull())
+        .groupBy("model_id", "prediction", F.col("_e.block").alias("block"), F.col("_e.idx").alias("idx"))
+        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.when(numeric_entry, F.col(c))).alias(c) for c in dense])
         .collect()
     )
+    numeric = [r for r in rows if r["block"] == -1]
+    counts = [r for r in rows if r["block"] != -1]
+    return numeric, counts
 
 
 def fit_deterministic(
