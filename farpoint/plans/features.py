@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.operators.features import (
+    MAX_VOCABULARY,
     category_counts,
     fit_encoding,
     index_categories,
@@ -96,18 +97,28 @@ def feature_deviation_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unseen_category_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Held-out (row, column) pairs whose category never occurs in training, or is null."""
+    """Held-out (row, column) pairs whose category never occurs in training, or is null.
+
+    The training values of each column are vocabulary-sized, so they are
+    gathered once (behind a size limit) and tested as a literal set: no join,
+    and no shuffle keyed on a value that may dominate the table.
+    """
     train = read_table(spark, folder, "conn_log")
     holdout = read_table(spark, folder, "conn_holdout")
-    seen = category_counts(train).where(F.col("value").isNotNull()).select("column_name", "value")
+    seen = category_counts(train).where(F.col("value").isNotNull()).limit(MAX_VOCABULARY + 1).collect()
+    if len(seen) > MAX_VOCABULARY:
+        raise ValueError(f"category values exceed the vocabulary limit of {MAX_VOCABULARY}")
     pairs = F.explode(
         F.array(
             *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICAL_COLUMNS]
         )
     )
     held = holdout.select("conn_id", pairs.alias("_p")).select("conn_id", "_p.column_name", "_p.value")
-    # A null value never matches, so the anti join keeps it as unseen.
-    return held.join(seen, ["column_name", "value"], "left_anti").select("conn_id", "column_name", "value")
+    known = F.lit(False)
+    for column in CATEGORICAL_COLUMNS:
+        values = sorted(r["value"] for r in seen if r["column_name"] == column)
+        known = known | ((F.col("column_name") == column) & F.col("value").isin(values))
+    return held.where(F.col("value").isNull() | ~known)
 
 
 def null_columns(columns=FEATURE_INPUT_COLUMNS):

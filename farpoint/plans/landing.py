@@ -88,8 +88,11 @@ def audit_files(lines: DataFrame) -> DataFrame:
         F.when(F.col("file_name") == F.col("_first"), F.col("_second")).otherwise(F.col("_first")),
     )
     pairs = ranked.where(F.col("_candidate").isNotNull()).select("file_name", "_candidate")
-    mine = lines.select("file_name", "line_no", F.col("line").alias("_mine"))
-    theirs = lines.select(F.col("file_name").alias("_candidate"), "line_no", F.col("line").alias("_theirs"))
+    # Only files with a fingerprint twin take part in the line-by-line check.
+    involved = pairs.select("file_name").union(pairs.select(F.col("_candidate").alias("file_name"))).distinct()
+    candidate_lines = lines.join(involved, "file_name", "left_semi")
+    mine = candidate_lines.select("file_name", "line_no", F.col("line").alias("_mine"))
+    theirs = candidate_lines.select(F.col("file_name").alias("_candidate"), "line_no", F.col("line").alias("_theirs"))
     mismatches = (
         pairs.join(mine, "file_name")
         .join(theirs, ["_candidate", "line_no"], "left")
