@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from farpoint.plans.landing import audit_files, daily_window_detect, trailing_days_scan
-from farpoint.schema import RECORD_COLUMNS
+from farpoint.schema import RECORD_COLUMNS, RECORD_FIELDS
 from farpoint.sources.files import read_day_folders, read_records_csv
 from farpoint.sources.landing import parse_lines
 
@@ -90,3 +90,58 @@ def test_day_folders_on_disk(spark, scratch):
 def test_window_detection_flags_only_complete_rows_above_threshold(spark, medium):
     rows = daily_window_detect(spark, medium).collect()
     assert all(r["dist"] > r["threshold"] for r in rows)
+
+
+def python_parse(line):
+    """Parse one landing line with the csv module and Python's own number parsing."""
+    import csv
+    import math
+
+    text = line[:-1] if line.endswith("\r") else line
+    if text == "":
+        return None
+    fields = next(csv.reader([text]))
+    row, malformed = [], len(fields) != len(RECORD_COLUMNS)
+    for position, (name, kind) in enumerate(RECORD_FIELDS):
+        raw = fields[position] if position < len(fields) else None
+        if raw is None or raw == "":
+            row.append(None)
+            continue
+        if kind == "string":
+            row.append(raw)
+            continue
+        try:
+            value = int(raw) if kind == "int" else float(raw)
+            if kind == "int" and not -(2**31) <= value < 2**31:
+                raise ValueError(raw)
+            if kind == "double" and math.isinf(value):
+                raise ValueError(raw)
+        except ValueError:
+            value, malformed = None, True
+        row.append(value)
+    return row, malformed
+
+
+def test_ingest_matches_a_plain_python_parser(spark, medium):
+    from farpoint.plans.landing import ingest_connection_files, landing_file_audit
+
+    lines = spark.read.parquet(f"{medium}/conn_lines.parquet").collect()
+    expected = {r["line_id"]: python_parse(r["line"]) for r in lines}
+    expected = {k: v for k, v in expected.items() if v is not None}
+    got = {r["line_id"]: r for r in ingest_connection_files(spark, medium).collect()}
+    assert got.keys() == expected.keys()
+    for line_id, (values, _) in expected.items():
+        row = got[line_id]
+        for name, value in zip(RECORD_COLUMNS, values):
+            actual = row[name]
+            if isinstance(value, float) and value != value:
+                assert actual != actual
+            else:
+                assert actual == value, (line_id, name, actual, value)
+    malformed = {}
+    for r in lines:
+        parsed = python_parse(r["line"])
+        if parsed and parsed[1]:
+            malformed[r["file_name"]] = malformed.get(r["file_name"], 0) + 1
+    audit = {r["file_name"]: r["malformed_lines"] for r in landing_file_audit(spark, medium).collect()}
+    assert audit == {name: malformed.get(name, 0) for name in audit}
