@@ -70,3 +70,48 @@ def test_euclidean_distance_is_symmetric_and_zero_on_itself(spark, a, b):
     ).first()
     assert row["ab"] == row["ba"] and row["aa"] == 0.0
     assert row["ab"] == pytest.approx(float(np.linalg.norm(np.array(a) - np.array(b))), rel=1e-9, abs=1e-9)
+
+
+def test_approximate_quantiles_fall_within_their_rank_error(spark, medium):
+    from farpoint.plans import saved_models
+
+    dists = {}
+    for r in saved_models.distance_to_centroid(spark, medium).collect():
+        dists.setdefault((r["model_id"], r["prediction"]), []).append(r["dist"])
+    rows = saved_models.approx_distance_quantiles(spark, medium).collect()
+    assert {(r["model_id"], r["cluster_id"]) for r in rows} == set(dists)
+    for r in rows:
+        values = sorted(dists[(r["model_id"], r["cluster_id"])])
+        n = len(values)
+        assert r["rows"] == n
+        low = sum(v < r["value"] for v in values)
+        high = sum(v <= r["value"] for v in values)
+        target = r["q"] * n
+        assert low - 0.01 * n - 1 <= target <= high + 0.01 * n + 1
+
+
+def test_mllib_fit_invariants(spark, medium):
+    from farpoint.plans import clustering
+
+    rows = clustering.kmeans_fit(spark, medium).collect()
+    kept = clustering._complete_training(spark.read.parquet(f"{medium}/conn_log.parquet")).count()
+    assert 1 < len(rows) <= 20
+    assert sum(r["size"] for r in rows) == kept
+    assert len({len(r["center"]) for r in rows}) == 1
+
+
+def test_deviation_profile_matches_numpy(spark, medium):
+    import pandas as pd
+
+    from farpoint.plans import features
+    from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+
+    log = pd.read_parquet(f"{medium}/conn_log.parquet").dropna(subset=list(NUMERIC_COLUMNS) + list(CATEGORICAL_COLUMNS))
+    profile = sorted(features.feature_deviation_profile(spark, medium).collect(), key=lambda r: r["slot"])
+    for r in profile[: len(NUMERIC_COLUMNS)]:
+        assert r["stddev"] == pytest.approx(log[r["feature"]].astype(float).std(ddof=1), rel=1e-9, abs=1e-12)
+    for r in profile[len(NUMERIC_COLUMNS):]:
+        column, value = r["feature"].split("=", 1)
+        indicator = (log[column] == value).astype(float)
+        assert r["stddev"] == pytest.approx(indicator.std(ddof=1), rel=1e-9, abs=1e-12)
+        assert r["constant"] == (r["stddev"] == 0.0)
