@@ -8,6 +8,7 @@ same centres on any engine and any partitioning, which makes it checkable.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,6 +32,8 @@ from farpoint.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
 from farpoint.session import path_exists, save_mode, work_folder
 from farpoint.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Numeric features of the reproducible fits.
 SWEEP_FEATURES = (
     "duration", "src_bytes", "dst_bytes", "count", "srv_count", "serror_rate", "rerror_rate",
@@ -146,6 +149,7 @@ def onehot_detect(
 def onehot_detect_deterministic(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out connections flagged by the reproducible one-hot detector (k 8, 3 rounds)."""
     result = onehot_detect(spark, read_table(spark, folder, "conn_log"), read_table(spark, folder, "conn_holdout"))
+    log.info("skipped %d held-out rows with a null input or an unseen category", result.skipped_rows)
     return result.flagged
 
 
@@ -207,6 +211,7 @@ def train_kmeans_sweep(
     out = out or work_folder(spark, "kmeans-sweep")
     raw = read_table(spark, folder, "conn_log")
     sampled = raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    log.info("training log: %d rows, %d after sampling", raw.count(), sampled.count())
     train = _complete_training(sampled)
     prep = Pipeline(stages=preprocessing_stages()).fit(train)
     features = spread_for_iterations(prep.transform(train).select("features"))

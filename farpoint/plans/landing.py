@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -15,6 +16,8 @@ from farpoint.session import work_folder
 from farpoint.sources.landing import clean_line, folder_day, lines_in_window, parse_lines
 from farpoint.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Ingested:
@@ -57,6 +60,10 @@ def ingest_lines(spark: SparkSession, lines: DataFrame, out: str) -> Ingested:
 def ingest_connection_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Typed connection rows parsed from the landing lines, read back from the written table."""
     result = ingest_lines(spark, read_table(spark, folder, "conn_lines"), out or work_folder(spark, "ingest"))
+    log.info(
+        "ingested %d lines into %s; quarantined %d malformed lines in %s",
+        result.parsed_lines, result.typed_path, result.quarantined_lines, result.quarantine_path,
+    )
     return spark.read.parquet(result.typed_path)
 
 
@@ -129,7 +136,9 @@ def landing_file_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Days without any landing file between the first and last day that have one."""
-    return missing_days(landing_file_audit(spark, folder))
+    gaps = missing_days(landing_file_audit(spark, folder))
+    log.info("landing days without a file: %s", [str(r["day"]) for r in gaps.collect()])
+    return gaps
 
 
 def trailing_days_scan(
