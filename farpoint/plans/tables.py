@@ -46,17 +46,24 @@ def seeded_sample(spark: SparkSession, folder: str, fraction: float = 0.1, seed:
 
 
 def dataset_counts(spark: SparkSession, folder: str, fraction: float = 1.0, seed: int = 42) -> DataFrame:
-    """Rows of each connection table before and after the seeded sample."""
-    rows = []
+    """Rows of each connection table before and after the seeded sample.
+
+    Each table's rows and sampled rows are tagged and summed in one aggregate.
+    """
+    parts = []
     for name in ("conn_log", "conn_holdout"):
         table = read_table(spark, folder, name)
         sampled = table.sample(withReplacement=False, fraction=fraction, seed=seed)
-        rows.append(
-            table.agg(F.count(F.lit(1)).alias("total_rows"))
-            .crossJoin(sampled.agg(F.count(F.lit(1)).alias("sampled_rows")))
-            .select(F.lit(name).alias("table_name"), "total_rows", "sampled_rows")
+        tagged = table.select(F.lit(1).alias("_total"), F.lit(0).alias("_sampled")).unionByName(
+            sampled.select(F.lit(0).alias("_total"), F.lit(1).alias("_sampled"))
+        )
+        parts.append(
+            tagged.agg(
+                F.coalesce(F.sum("_total"), F.lit(0)).cast("bigint").alias("total_rows"),
+                F.coalesce(F.sum("_sampled"), F.lit(0)).cast("bigint").alias("sampled_rows"),
+            ).select(F.lit(name).alias("table_name"), "total_rows", "sampled_rows")
         )
-    return rows[0].unionByName(rows[1])
+    return parts[0].unionByName(parts[1])
 
 
 def dedupe_connections(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,8 +111,8 @@ def late_arrival_profile(
         F.expr(f"(rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
         .cast("bigint").alias("_rank"),
     )
-    # One row per day: the summary is as small as the calendar it covers.
-    bracketed = delays.join(F.broadcast(summary.select("day", "_lo", "_hi")), "day")
+    # One row per day; adaptive execution broadcasts it once its measured size is known.
+    bracketed = delays.join(summary.select("day", "_lo", "_hi"), "day")
     below = bracketed.groupBy("day").agg(F.count(F.when(F.col("delay") < F.col("_lo"), 1)).alias("_below"))
     inside = bracketed.where((F.col("delay") >= F.col("_lo")) & (F.col("delay") <= F.col("_hi")))
     position = F.row_number().over(Window.partitionBy("day").orderBy("delay"))
