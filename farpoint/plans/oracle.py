@@ -58,6 +58,7 @@ PLAIN_QUERIES = (
     "feature_columns",
     "category_index",
     "incomplete_feature_rows",
+    "kmeans_fit_deterministic",
 )
 
 
