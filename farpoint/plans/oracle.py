@@ -59,6 +59,7 @@ PLAIN_QUERIES = (
     "category_index",
     "incomplete_feature_rows",
     "kmeans_fit_deterministic",
+    "k_sweep_deterministic",
 )
 
 
