@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.session import made_here, work_folder
+
+# Largest number of per-day rows broadcast to every task (over 270 years of days).
+MAX_BROADCAST_DAYS = 100_000
 from farpoint.sources.files import read_delimited, read_path, read_paths, write_delimited, write_table
 from farpoint.sources.tables import read_table, table_path
 
@@ -111,8 +114,13 @@ def late_arrival_profile(
         F.expr(f"(rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
         .cast("bigint").alias("_rank"),
     )
-    # One row per day; adaptive execution broadcasts it once its measured size is known.
-    bracketed = delays.join(summary.select("day", "_lo", "_hi"), "day")
+    # One bracket per day: gathered behind a row limit and broadcast when within
+    # it, otherwise joined by a shuffle.
+    brackets = summary.select("day", "_lo", "_hi")
+    gathered = brackets.limit(MAX_BROADCAST_DAYS + 1).collect()
+    if len(gathered) <= MAX_BROADCAST_DAYS:
+        brackets = F.broadcast(spark.createDataFrame(gathered, "day date, _lo double, _hi double"))
+    bracketed = delays.join(brackets, "day")
     below = bracketed.groupBy("day").agg(F.count(F.when(F.col("delay") < F.col("_lo"), 1)).alias("_below"))
     inside = bracketed.where((F.col("delay") >= F.col("_lo")) & (F.col("delay") <= F.col("_hi")))
     position = F.row_number().over(Window.partitionBy("day").orderBy("delay"))
