@@ -118,14 +118,14 @@ def read_models(model_centers: DataFrame, max_values: int = MAX_MODEL_VALUES) ->
     differs from its feature list is an error, never truncated.
     """
     # One bounded job: at most MAX_MODEL_ROWS + 1 rows ever reach the driver.
-    rows = (
+    gathered = (
         model_centers.select("model_id", "k", "cluster_id", "feature_names", "center")
-        .dropDuplicates(["model_id", "cluster_id"])
         .limit(MAX_MODEL_ROWS + 1)
         .collect()
     )
-    values = sum(len(r["center"] or ()) + len(r["feature_names"] or ()) for r in rows)
-    if len(rows) > MAX_MODEL_ROWS or values > max_values:
+    rows = list({(r["model_id"], r["cluster_id"]): r for r in gathered}.values())
+    values = sum(len(r["center"] or ()) + len(r["feature_names"] or ()) for r in gathered)
+    if len(gathered) > MAX_MODEL_ROWS or values > max_values:
         raise ValueError(
             f"model table exceeds {MAX_MODEL_ROWS} centres or {max_values} values; "
             "score it in parts"
