@@ -95,3 +95,13 @@ def test_landing_stream_ingests_each_line_once(spark, small):
     batch = ingest_connection_files(spark, small)
     assert streamed.count() == batch.count()
     assert streamed.exceptAll(batch).count() == 0
+
+
+def test_a_replayed_batch_is_written_once(spark, scratch):
+    from farpoint.streaming.detection import write_batch_once
+
+    batch = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
+    target = f"{scratch}/batch_id=7"
+    write_batch_once(batch, target)
+    write_batch_once(batch, target)  # the same batch delivered again after a restart
+    assert spark.read.parquet(target).count() == 2
