@@ -26,7 +26,7 @@ from farpoint.operators.kmeans import (
     slot_table,
     spread_for_iterations,
 )
-from farpoint.operators.pipeline import kmeans_stage, preprocessing_stages
+from farpoint.operators.mllib_stages import kmeans_stage, preprocessing_stages
 from farpoint.operators.scoring import complete, score
 from farpoint.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
 from farpoint.session import path_exists, save_mode, work_folder

@@ -18,7 +18,7 @@ from farpoint.operators.features import (
     index_categories,
     kept_rows,
 )
-from farpoint.operators.pipeline import fit_preprocessing
+from farpoint.operators.mllib_stages import fit_preprocessing
 from farpoint.operators.scoring import complete
 from farpoint.schema import CATEGORICAL_COLUMNS, FEATURE_INPUT_COLUMNS, LABEL, NUMERIC_COLUMNS
 from farpoint.session import work_folder

@@ -5,7 +5,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from farpoint.operators.features import fit_encoding, fit_vocabularies, indicator_deviation
-from farpoint.operators.pipeline import fit_preprocessing
+from farpoint.operators.mllib_stages import fit_preprocessing
 from farpoint.plans import features
 
 

@@ -74,7 +74,7 @@ def test_csv_records_train_save_load_and_detect_end_to_end(spark, tmp_path, scra
     from pyspark.ml import Pipeline
     from pyspark.ml import PipelineModel as Loaded
 
-    from farpoint.operators.pipeline import kmeans_stage, preprocessing_stages
+    from farpoint.operators.mllib_stages import kmeans_stage, preprocessing_stages
     from farpoint.schema import NUMERIC_COLUMNS, RECORD_FIELDS
     from farpoint.sources.files import read_records_csv
 
