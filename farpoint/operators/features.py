@@ -170,18 +170,43 @@ def fit_encoding(
     train: DataFrame,
     numeric: Sequence[str] = NUMERIC_COLUMNS,
     categorical: Sequence[str] = CATEGORICAL_COLUMNS,
+    max_size: int = MAX_VOCABULARY,
 ) -> Encoding:
-    """Fit vocabularies and slot deviations on the training rows with no null input."""
+    """Fit vocabularies and slot deviations on the training rows with no null input.
+
+    One grouped aggregate does both: each row contributes one entry per
+    categorical column (counted per value) and one numeric entry (feeding
+    the deviations).  The per-value counts are vocabulary-sized and gathered
+    behind a limit; their order is settled on the driver.
+    """
     kept = train.where(complete(list(numeric) + list(categorical)))
-    vocabularies = fit_vocabularies(kept, categorical)
-    stats = kept.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.stddev_samp(F.col(c).cast("double")).alias(f"_s{j}") for j, c in enumerate(numeric)],
-    ).first()
-    rows = int(stats["_rows"])
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in categorical]
+    entries.append(F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value")))
+    numeric_entry = F.col("_e.column_name").isNull()
+    rows = (
+        kept.select(*[F.col(c) for c in numeric], F.explode(F.array(*entries)).alias("_e"))
+        .groupBy(F.col("_e.column_name").alias("column_name"), F.col("_e.value").alias("value"))
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.stddev_samp(F.when(numeric_entry, F.col(c).cast("double"))).alias(f"_s{j}") for j, c in enumerate(numeric)],
+        )
+        .limit(max_size + 2)
+        .collect()
+    )
+    if len(rows) > max_size + 1:
+        raise ValueError(f"category values exceed the vocabulary limit of {max_size}")
+    totals = [r for r in rows if r["column_name"] is None]
+    total_rows = int(totals[0]["_n"]) if totals else 0
     deviations: list[float | None] = [
-        None if stats[f"_s{j}"] is None else float(stats[f"_s{j}"]) for j in range(len(numeric))
+        None if not totals or totals[0][f"_s{j}"] is None else float(totals[0][f"_s{j}"])
+        for j in range(len(numeric))
     ]
-    for vocab in vocabularies:
-        deviations += [indicator_deviation(c, rows) for c in vocab.counts]
-    return Encoding(tuple(numeric), tuple(vocabularies), rows, tuple(deviations))
+    vocabularies = []
+    for column in categorical:
+        members = sorted(
+            (r for r in rows if r["column_name"] == column), key=lambda r: (-r["_n"], r["value"].encode("utf-8"))
+        )
+        vocab = Vocabulary(column, tuple(r["value"] for r in members), tuple(int(r["_n"]) for r in members))
+        vocabularies.append(vocab)
+        deviations += [indicator_deviation(c, total_rows) for c in vocab.counts]
+    return Encoding(tuple(numeric), tuple(vocabularies), total_rows, tuple(deviations))
