@@ -7,7 +7,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farpoint.llm import encoding, mixing, nearest_vectors, ngram_join, packing, quality, token_files, warc
+from farpoint.llm import (
+    encoding,
+    mixing,
+    nearest_vectors,
+    ngram_join,
+    packing,
+    quality,
+    repeated_passages,
+    token_files,
+    toxicity,
+    warc,
+)
 from farpoint.session import work_folder
 from farpoint.sources.tables import read_table
 
@@ -76,3 +87,18 @@ def archive_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document with the smallest document it is connected to by similar shingle sets."""
     return ngram_join.link_documents(read_table(spark, sf_dir, "documents"))
+
+
+def score_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document; a quarter of the labels, by a checksum of the id, is held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.train(docs, read_table(spark, sf_dir, "labels").filter(~held_out))
+    scored = toxicity.score_documents(docs, model)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "sentences")
+
+
+def find_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every occurrence of a passage of 50 words and more that several documents have."""
+    return repeated_passages.repeated_passages(read_table(spark, sf_dir, "documents"))

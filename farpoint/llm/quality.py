@@ -79,6 +79,9 @@ def add_quality_metrics(docs: DataFrame) -> DataFrame:
     covered = F.transform(
         "_repeats", lambda p, i: F.least(F.lit(3), F.coalesce(F.get("_repeats", i + 1) - p, F.lit(3)))
     )
+    # Always true, but not deterministic, so a later filter isn't moved below these columns.
+    # There it would repeat their whole expressions for every word.
+    once = F.spark_partition_id() >= 0
     counted = (
         docs.withColumns({"_words": F.filter(F.split(text, SPACE), lambda w: w != ""), "_lines": lines})
         .withColumns({
@@ -93,7 +96,7 @@ def add_quality_metrics(docs: DataFrame) -> DataFrame:
         })
         .withColumn("_keys", repeated_windows(F.col("_hashes"), F.col("_span")))
         .withColumn("_repeats", positions_of_repeats(F.col("_keys"), F.col("_hashes"), F.col("_span")))
-        .withColumn("n_repeat_words", F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x))
+        .withColumn("n_repeat_words", F.when(once, F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)))
     )
     words = F.greatest("n_words", F.lit(1))
     return counted.withColumns({

@@ -53,6 +53,12 @@ def test_rules_name_what_failed(spark):
     assert [(r.failed_rules, r.kept) for r in judged] == [(["low"], False), (["high"], False), ([], True)]
 
 
+def test_filters_stay_above_the_counts(spark, small):
+    judged = apply_rules(add_quality_metrics(spark.read.parquet(f"{small}/documents.parquet")))
+    plan = judged.filter("kept").select("doc_id", "text")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64") == 2
+
+
 def test_plan_has_no_python_and_no_shuffle(spark, small):
     plan = jobs.judge_quality(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan and "Exchange" not in plan
