@@ -60,17 +60,11 @@ def digest(key: str = "conn_id") -> Column:
 def smallest_digests(df: DataFrame, k: int, key: str = "conn_id") -> list[str]:
     """The k smallest distinct key digests, exactly.
 
-    Each attempt is a top-n (per-task top n, then a merge); n grows until it
-    holds k distinct digests or the whole table, so repeated keys cannot
-    crowd out later ones.
+    Repeated keys are combined first, so however many rows one key has, no
+    more than k digests leave the executors.
     """
-    n = max(k, 1)
-    while True:
-        top = [r[0] for r in df.select(digest(key).alias("_d")).orderBy("_d").limit(n).collect()]
-        distinct = sorted(set(top))
-        if len(distinct) >= k or len(top) < n:
-            return distinct[:k]
-        n *= 4
+    distinct = df.select(digest(key).alias("_d")).distinct()
+    return [r[0] for r in distinct.orderBy("_d").limit(k).collect()]
 
 
 def initial_centres(

@@ -72,6 +72,9 @@ def parse_lines(lines: DataFrame, keep=("line_id", "file_name"), line: str = "li
         if kind != "string":
             text_value = F.col(f"_text_{name}")
             bad_field = bad_field | (text_value.isNotNull() & (text_value != "") & F.col(name).isNull())
+        if kind == "double":
+            # The cast also takes a type suffix, as in 1.5d, which is no number in a landing file.
+            bad_field = bad_field | F.coalesce(text_value.rlike(r"[0-9.][dDfF]\s*$"), F.lit(False))
     malformed = (F.col("_fields") != len(RECORD_COLUMNS)) | bad_field
     staged = staged.select(*keep, *RECORD_COLUMNS, malformed.alias("malformed"))
     # The typed columns come out of a generator: later filters on them stay

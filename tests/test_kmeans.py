@@ -202,3 +202,13 @@ def test_one_hot_detector_matches_numpy_replay(spark, medium):
     )
     assert [g[:2] for g in got] == [e[:2] for e in expected]
     assert np.allclose([g[2] for g in got], [e[2] for e in expected], rtol=1e-9)
+
+
+def test_start_collects_no_more_than_k_digests(spark):
+    from farpoint.operators.kmeans import digest, smallest_digests
+
+    # One key fills nearly the whole table.
+    keys = spark.range(50_000).selectExpr("if(id < 49900, 7, id) as conn_id")
+    expected = sorted(r[0] for r in keys.distinct().select(digest()).collect())
+    assert smallest_digests(keys, 5) == expected[:5]
+    assert smallest_digests(keys, 500) == expected

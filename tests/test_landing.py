@@ -145,3 +145,15 @@ def test_ingest_matches_a_plain_python_parser(spark, medium):
             malformed[r["file_name"]] = malformed.get(r["file_name"], 0) + 1
     audit = {r["file_name"]: r["malformed_lines"] for r in landing_file_audit(spark, medium).collect()}
     assert audit == {name: malformed.get(name, 0) for name in audit}
+
+
+def test_number_with_type_suffix_is_malformed(spark):
+    from farpoint.schema import RECORD_FIELDS
+    from farpoint.sources.landing import parse_lines
+
+    def line(rate):
+        return ",".join("x" if kind == "string" else "1" if kind != "double" else rate for _, kind in RECORD_FIELDS)
+
+    rows = [(1, "f", line("1.5")), (2, "f", line("1.5d")), (3, "f", line("2F")), (4, "f", line("NaN"))]
+    parsed = parse_lines(spark.createDataFrame(rows, "line_id long, file_name string, line string"))
+    assert {r.line_id for r in parsed.collect() if r.malformed} == {2, 3}
