@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,6 +14,13 @@ from farpoint.llm.ragged import gather, offsets_of
 SHINGLE = 5
 
 
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to bound the arrays a task holds for their words."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """(words in each text, all words): runs of characters other than ASCII white space."""
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
