@@ -8,8 +8,8 @@ enough for a passage, and two documents that share a passage have windows
 with the same smallest shingle, whatever surrounds it.
 
 Windows are computed for several hash functions.  Those whose smallest
-shingle another document also has are laid over each other, and stretches
-that enough functions agree on are candidates.  Their shingles are then
+shingle another document also has are laid over each other, and the shortest
+passages that enough functions agree on are candidates.  Their shingles are then
 compared exactly: a passage is a run of shingles that other documents have
 too, long enough and with few enough gaps for edited words.
 
@@ -29,10 +29,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.saving import bit_map, in_bit_map, saved
-from farpoint.llm.words import SHINGLE, mixed, shingle_hashes, word_hashes
+from farpoint.llm.words import SHINGLE, few_rows, mixed, shingle_hashes, word_hashes
 
 FUNCTIONS = 4
-AGREEING = 2
+AGREEING = 3
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -87,11 +87,17 @@ def signatures(shingles: np.ndarray, function: int) -> np.ndarray:
     return np.where(shingles == 0, np.uint64(0), values)
 
 
+def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
+    """How many of the given stretches each of n places lies in."""
+    change = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
+    return np.cumsum(change)[:n]
+
+
 def shared_signatures(docs: DataFrame, width: int, bits: int) -> np.ndarray:
     """A bit map of the smallest shingles of windows in two documents or more."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             starts, _, shingles = read_shingles(batch.column(1))
             for f in range(FUNCTIONS):
                 values = signatures(shingles, f)
@@ -110,17 +116,19 @@ def candidate_shingles(docs: DataFrame, width: int, bits: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(shared_signatures(docs, width, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_rows(batches):
             starts, _, shingles = read_shingles(batch.column(1))
             agreeing = np.zeros(len(shingles), dtype=np.int8)
             for f in range(FUNCTIONS):
                 values = signatures(shingles, f)
                 places, first, last = compact_windows(values, width)
                 known = in_bit_map(shared.value, mixed(values[places]))
-                change = np.bincount(first[known], minlength=len(shingles) + 1)
-                change -= np.bincount(last[known] + 1, minlength=len(shingles) + 1)
-                agreeing += np.cumsum(change)[:-1] > 0
-            places = np.flatnonzero((agreeing >= AGREEING) & (shingles != 0))
+                place, first, last = places[known], first[known], last[known]
+                # The shortest passages of this window, by where they start.
+                earliest, latest = np.maximum(first, place - width + 1), np.minimum(place, last - width + 1)
+                agreeing += covered(earliest, latest + 1, len(shingles)) > 0
+            passages = np.flatnonzero(agreeing >= AGREEING)
+            places = np.flatnonzero(covered(passages, passages + width, len(shingles)))
             owner = np.searchsorted(starts, places, side="right") - 1
             columns = [batch.column(0).take(pa.array(owner)), pa.array(places - starts[owner]), pa.array(shingles[places].view(np.int64))]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pos", "shingle"])

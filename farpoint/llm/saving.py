@@ -15,7 +15,7 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     Lost executors don't lose it, and the planner knows its size.
     """
     folder = work_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.parquet(folder, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
