@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from farpoint.llm.encoding import append_end, encoder_for, tokenizer_definition
 from farpoint.llm.ragged import offsets_of
+from farpoint.llm.saving import saved
 
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -91,4 +92,4 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
     start = (F.col("part_base") + F.col("part_start")).alias("start")
     kept = [c for c in rows.columns if c not in ("doc_id", "part", "part_start")]
-    return rows.join(parts, "part").select("doc_id", start, *kept)
+    return rows.join(saved(parts, "token-parts"), "part").select("doc_id", start, *kept)
