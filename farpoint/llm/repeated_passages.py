@@ -9,9 +9,11 @@ with the same smallest shingle, whatever surrounds it.
 
 Windows are computed for several hash functions.  Those whose smallest
 shingle another document also has are laid over each other, and the shortest
-passages that enough functions agree on are candidates.  Their shingles are then
-compared exactly: a passage is a run of shingles that other documents have
-too, long enough and with few enough gaps for edited words.
+passages that enough functions agree on are candidates.  Candidates are cut into
+pieces at places that their text decides, so copies have equal pieces, and the
+shingles of each distinct piece are compared exactly: a passage is a run of
+shingles that other documents have too, long enough and with few enough gaps
+for edited words.
 
 Null, empty and short texts have no passages.  A passage repeated only inside
 one document doesn't count, nor do rows with the same doc_id repeat each
@@ -28,11 +30,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farpoint.llm.ragged import offsets_of
 from farpoint.llm.saving import bit_map, in_bit_map, saved
 from farpoint.llm.words import SHINGLE, few_rows, mixed, shingle_hashes, word_hashes
 
 FUNCTIONS = 4
 AGREEING = 3
+PIECE = 16  # shingles in a piece of a candidate passage, on average
+LONGEST = 64
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -111,8 +116,27 @@ def shared_signatures(docs: DataFrame, width: int, bits: int) -> np.ndarray:
     return bit_map(found.filter("first < last"), "signature", bits)
 
 
-def candidate_shingles(docs: DataFrame, width: int, bits: int) -> DataFrame:
-    """doc_id, position and hash of shingles in windows that enough hash functions share."""
+def cut_pieces(places: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    """Where pieces of the given places start.
+
+    A piece ends at a gap, before about one shingle in ``PIECE``, chosen by its
+    hash so that equal passages are cut alike, and after ``LONGEST`` shingles.
+    """
+    new = np.ones(len(places), dtype=bool)
+    new[1:] = (np.diff(places) > 1) | ((shingles[1:] >> np.uint64(32)) % np.uint64(PIECE) == 0)
+    return np.flatnonzero(places_since(np.flatnonzero(new), len(places)) % LONGEST == 0)
+
+
+def places_since(starts: np.ndarray, n: int) -> np.ndarray:
+    """For each of n places, how far behind the last start it lies."""
+    return np.arange(n) - np.repeat(starts, np.diff(starts, append=n))
+
+
+def candidate_pieces(docs: DataFrame, width: int, bits: int) -> DataFrame:
+    """Pieces of the passages that enough hash functions share: doc_id, pos, piece (a hash) and shingles.
+
+    Equal pieces of one batch list their shingles only once.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(shared_signatures(docs, width, bits))
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,11 +153,45 @@ def candidate_shingles(docs: DataFrame, width: int, bits: int) -> DataFrame:
                 agreeing += covered(earliest, latest + 1, len(shingles)) > 0
             passages = np.flatnonzero(agreeing >= AGREEING)
             places = np.flatnonzero(covered(passages, passages + width, len(shingles)))
-            owner = np.searchsorted(starts, places, side="right") - 1
-            columns = [batch.column(0).take(pa.array(owner)), pa.array(places - starts[owner]), pa.array(shingles[places].view(np.int64))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pos", "shingle"])
-
-    return docs.mapInArrow(candidates, "doc_id long, pos long, shingle long")
+            if not len(places):
+                continue
+            found = shingles[places]
+            cuts = cut_pieces(places, found)
+            pieces = np.add.reduceat(mixed(found + mixed(places_since(cuts, len(places)).astype(np.uint64) + np.uint64(1))), cuts)
+            listed = np.zeros(len(cuts), dtype=bool)
+            listed[np.unique(pieces, return_index=True)[1]] = True
+            lengths = np.diff(cuts, append=len(places))
+            lists = pa.ListArray.from_arrays(
+                pa.array(offsets_of(lengths * listed), pa.int32()),
+                pa.array(found[np.repeat(listed, lengths)].view(np.int64)),
+                mask=pa.array(~listed),
+            )
+            owner = np.searchsorted(starts, places[cuts], side="right") - 1
+            columns = [batch.column(0).take(pa.array(owner)), pa.array(places[cuts] - starts[owner]), pa.array(pieces.view(np.int64)), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pos", "piece", "shingles"])
+
+    return docs.mapInArrow(candidates, "doc_id long, pos long, piece long, shingles array<long>")
+
+
+def shared_stretches(pieces: DataFrame) -> DataFrame:
+    """The parts of each distinct piece that several documents have: piece, start, n, first_doc_id.
+
+    Shingles are compared once for each distinct piece, however many documents
+    hold it.  ``first_doc_id`` is the smallest document with these shingles.
+    """
+    distinct = pieces.groupBy("piece").agg(
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.first("shingles", ignorenulls=True).alias("shingles")
+    )
+    entries = saved(distinct, "distinct-pieces").select("piece", "least", "most", F.posexplode("shingles").alias("start", "shingle"))
+    holders = entries.groupBy("shingle").agg(F.min("least").alias("first_doc_id"), F.max("most").alias("last"))
+    shared = entries.join(holders.filter("first_doc_id < last"), "shingle").select("piece", "start", "first_doc_id")
+    order = Window.partitionBy("piece", "first_doc_id").orderBy("start")
+    return (
+        shared.withColumn("stretch", F.col("start") - F.row_number().over(order))
+        .groupBy("piece", "first_doc_id", "stretch")
+        .agg(F.min("start").alias("start"), F.count("*").alias("n"))
+        .drop("stretch")
+    )
 
 
 def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80, bits: int = 26) -> DataFrame:
@@ -146,24 +204,33 @@ def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80,
     lets through more candidates, never fewer.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
-    width = least_words - SHINGLE + 1
-    found = saved(candidate_shingles(docs, width, bits), "candidate-shingles")
-    holders = found.groupBy("shingle").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    shared = found.join(holders.filter("first_doc_id < last").drop("last"), "shingle")
+    pieces = saved(candidate_pieces(docs, least_words - SHINGLE + 1, bits), "candidate-pieces")
+    stretches = saved(shared_stretches(pieces), "shared-stretches")
+    first = F.col("pos") + F.col("start")
+    shared = pieces.drop("shingles").join(stretches, "piece").select(
+        "doc_id", "first_doc_id", first.alias("first"), (first + F.col("n") - 1).alias("last")
+    )
     shared = shared.withColumn("is_first", F.col("doc_id") == F.col("first_doc_id"))
-    order = Window.partitionBy("doc_id").orderBy("pos")
+    order = Window.partitionBy("doc_id").orderBy("first", "last", "first_doc_id")
+    shared = shared.withColumns(
+        {
+            "reached": F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+            "turns": F.col("is_first") != F.lag("is_first").over(order),
+        }
+    )
     # One edited word changes five shingles.
-    far = F.col("pos") - F.lag("pos").over(order) > SHINGLE + 1
-    turns = F.col("is_first") != F.lag("is_first").over(order)
-    runs = shared.withColumn("starts", F.coalesce(far | turns, F.lit(True)).cast("int")).withColumn("run", F.sum("starts").over(order))
-    length = F.max("pos") - F.min("pos") + 1
+    starts = F.coalesce((F.col("first") - F.col("reached") > SHINGLE + 1) | F.col("turns"), F.lit(True))
+    runs = shared.withColumn("run", F.sum(starts.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    # Rows with the same doc_id may cover the same places, which count once.
+    added = F.greatest(F.col("last") - F.greatest(F.col("first") - 1, F.col("reached")), F.lit(0))
+    length = F.max("last") - F.min("first") + 1
     return (
         runs.groupBy("doc_id", "run", "is_first")
         .agg(
-            F.min("pos").alias("start_word"),
+            F.min("first").alias("start_word"),
             (length + SHINGLE - 1).alias("n_words"),
             F.min("first_doc_id").alias("first_doc_id"),
-            (F.count_distinct("pos") * 100 >= length * percent).alias("similar"),
+            (F.sum(added) * 100 >= length * percent).alias("similar"),
         )
         .filter(F.col("similar") & (F.col("n_words") >= least_words))
         .select("doc_id", "start_word", "n_words", "first_doc_id", "is_first")
