@@ -62,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Existing paths that match a glob pattern, on the file system that holds them."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or []]
+
+
 # Spark's default ceiling on one generated method's bytecode, and the size
 # above which the JVM will not JIT-compile a method at all.
 DEFAULT_HUGE_METHOD_LIMIT = "65535"

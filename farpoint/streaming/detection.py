@@ -7,20 +7,24 @@ folder, so a stopped query resumes where it left off.
 * Flagged rows go to Spark's file sink, whose commit log makes each batch's
   output visible exactly once, even when a batch is replayed after a failure.
 * Aggregations run in update mode; each batch's changed rows are written to
-  their own ``batch_id=N`` folder, written once even if the batch is
-  replayed, and readers keep the newest version of each key.  The state is one row per key
+  their own ``batch_id=N`` folder, count once even if the batch is replayed,
+  and readers keep the newest version of each key.  The state is one row per key
   (hour window or cluster), bounded by time span and model size.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from farpoint.operators.scoring import CentreModel, Detector, Scaling, cluster_catalog, score
-from farpoint.session import path_exists
+from farpoint.session import matching_paths
+
+FINISHED = "attempt=*/_SUCCESS"
 
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -52,15 +56,20 @@ def start_flagging(
 
 
 def write_batch_once(batch: DataFrame, path: str) -> None:
-    """Write a micro-batch's rows to its own folder exactly once.
+    """Write a micro-batch's rows under its own folder, to be read exactly once.
 
-    A replayed batch whose folder was committed (``_SUCCESS``) is skipped; a
-    failed attempt leaves only hidden temporary files, so appending after it
-    neither deletes nor repeats anything.
+    Each attempt takes a new folder inside it.  A replayed batch with a
+    finished attempt (``_SUCCESS``) is skipped; files of attempts that failed
+    halfway stay where they are and ``read_batches`` passes them over.
     """
-    if path_exists(batch.sparkSession, f"{path}/_SUCCESS"):
-        return
-    batch.write.mode("append").parquet(path)
+    if not matching_paths(batch.sparkSession, f"{path}/{FINISHED}"):
+        batch.write.parquet(f"{path}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, sink: str) -> DataFrame | None:
+    """The rows of all finished batches with their ``batch_id``; None before the first."""
+    finished = [p.rsplit("/", 1)[0] for p in matching_paths(spark, f"{sink}/batch_id=*/{FINISHED}")]
+    return spark.read.option("basePath", sink).parquet(*finished).drop("attempt") if finished else None
 
 
 def _upsert_batches(sink: str):
@@ -74,7 +83,9 @@ def _upsert_batches(sink: str):
 
 def read_latest(spark: SparkSession, sink: str, keys: list[str]) -> DataFrame:
     """The newest version of each key across the batches of an upsert sink."""
-    versions = spark.read.parquet(sink)
+    versions = read_batches(spark, sink)
+    if versions is None:
+        raise FileNotFoundError(f"{sink} has no finished batch yet")
     latest = versions.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
     return versions.join(latest, keys + ["batch_id"]).drop("batch_id")
 
@@ -125,7 +136,7 @@ def start_running_thresholds(
 def read_running_thresholds(spark: SparkSession, sink: str, models: list[CentreModel]) -> DataFrame:
     """Per (model, cluster), empty clusters included: rows seen and their largest distance."""
     catalog = cluster_catalog(spark, models)
-    if path_exists(spark, sink):
+    if read_batches(spark, sink) is not None:
         latest = read_latest(spark, sink, ["model_id", "cluster_id"])
     else:
         latest = spark.createDataFrame([], "model_id bigint, cluster_id int, rows bigint, threshold double")

@@ -2,10 +2,10 @@
 
 Each micro-batch of newly arrived line files is parsed like a batch ingest;
 typed rows and malformed lines go to their own tables.  The file source's
-checkpoint records which files were processed, and each batch writes into
-its own ``batch_id=N`` folder once: a batch replayed after a failure finds
-its committed output and skips it, so no line is ingested twice across stops
-and restarts.
+checkpoint records which files were processed, and each batch writes under
+its own ``batch_id=N`` folder: a batch replayed after a failure finds its
+finished output and skips it, and readers pass over unfinished output, so no
+line is ingested twice across stops and restarts.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farpoint.schema import RECORD_COLUMNS
 from farpoint.sources.landing import parse_lines
-from farpoint.streaming.detection import write_batch_once
+from farpoint.streaming.detection import read_batches, write_batch_once
 
 
 def start_landing_ingest(
@@ -44,9 +44,9 @@ def start_landing_ingest(
 
 def read_ingested(spark: SparkSession, sink: str) -> DataFrame:
     """The typed rows ingested so far."""
-    return spark.read.parquet(f"{sink}/typed").select("line_id", "file_name", *RECORD_COLUMNS)
+    return read_batches(spark, f"{sink}/typed").select("line_id", "file_name", *RECORD_COLUMNS)
 
 
 def read_quarantined(spark: SparkSession, sink: str) -> DataFrame:
     """The malformed lines quarantined so far."""
-    return spark.read.parquet(f"{sink}/quarantine").select("line_id", "file_name", "line")
+    return read_batches(spark, f"{sink}/quarantine").select("line_id", "file_name", "line")

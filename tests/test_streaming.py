@@ -9,12 +9,14 @@ from farpoint.session import work_folder
 from farpoint.sources.landing import folder_day
 from farpoint.sources.tables import read_table
 from farpoint.streaming.detection import (
+    read_batches,
     read_hourly_counts,
     read_running_thresholds,
     read_stream,
     start_flagging,
     start_hourly_counts,
     start_running_thresholds,
+    write_batch_once,
 )
 from farpoint.streaming.landing import read_ingested, start_landing_ingest
 from farpoint.plans.landing import ingest_connection_files
@@ -98,10 +100,12 @@ def test_landing_stream_ingests_each_line_once(spark, small):
 
 
 def test_a_replayed_batch_is_written_once(spark, scratch):
-    from farpoint.streaming.detection import write_batch_once
-
     batch = spark.createDataFrame([(1, "a"), (2, "b")], "id int, v string")
     target = f"{scratch}/batch_id=7"
+    assert read_batches(spark, scratch) is None
+    # An attempt that stopped halfway: some of its files are there, its end mark is not.
+    batch.limit(1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/attempt=0")
+    assert read_batches(spark, scratch) is None
     write_batch_once(batch, target)
     write_batch_once(batch, target)  # the same batch delivered again after a restart
-    assert spark.read.parquet(target).count() == 2
+    assert sorted(map(tuple, read_batches(spark, scratch).collect())) == [(1, "a", 7), (2, "b", 7)]
