@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from farpoint.schema import RECORD_COLUMNS, RECORD_FIELDS
 
-RAW_SCHEMA = ", ".join(f"`{name}` string" for name in RECORD_COLUMNS)
+# The parser fills the last column only for a line with other than 42 fields.
+WRONG_COUNT = "_wrong_count"
+RAW_SCHEMA = ", ".join(f"`{name}` string" for name in (*RECORD_COLUMNS, WRONG_COUNT))
 DAY_PATTERN = r"(\d{4}/\d{2}/\d{2})"
 
 
@@ -28,12 +30,6 @@ def clean_line(line: Column | str = "line") -> Column:
     return F.regexp_replace(line, "\r$", "")
 
 
-def field_count(line: Column) -> Column:
-    """Number of comma-separated fields, commas inside double quotes not counting."""
-    unquoted = F.regexp_replace(line, '"[^"]*"', "")
-    return F.size(F.split(unquoted, ",", -1))
-
-
 def folder_day(file_name: Column | str = "file_name") -> Column:
     """The date of the ``yyyy/MM/dd`` folder segment of a landing file name."""
     file_name = F.col(file_name) if isinstance(file_name, str) else file_name
@@ -50,12 +46,11 @@ def parse_lines(lines: DataFrame, keep=("line_id", "file_name"), line: str = "li
     staged = lines.select(*keep, text.alias("_line")).where(F.col("_line") != "")
     staged = staged.select(
         *keep,
-        F.from_csv(F.col("_line"), RAW_SCHEMA, {"mode": "PERMISSIVE"}).alias("_raw"),
-        field_count(F.col("_line")).alias("_fields"),
+        F.from_csv(F.col("_line"), RAW_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": WRONG_COUNT}).alias("_raw"),
     )
     # Typed values beside their raw text, then the malformed test over both;
     # three separate projections keep each generated method small.
-    staged = staged.select(*keep, "_fields", *[
+    staged = staged.select(*keep, F.col(f"_raw.{WRONG_COUNT}").isNotNull().alias(WRONG_COUNT), *[
         c
         for name, kind in RECORD_FIELDS
         for c in (
@@ -75,7 +70,7 @@ def parse_lines(lines: DataFrame, keep=("line_id", "file_name"), line: str = "li
         if kind == "double":
             # The cast also takes a type suffix, as in 1.5d, which is no number in a landing file.
             bad_field = bad_field | F.coalesce(text_value.rlike(r"[0-9.][dDfF]\s*$"), F.lit(False))
-    malformed = (F.col("_fields") != len(RECORD_COLUMNS)) | bad_field
+    malformed = F.col(WRONG_COUNT) | bad_field
     staged = staged.select(*keep, *RECORD_COLUMNS, malformed.alias("malformed"))
     # The typed columns come out of a generator: later filters on them stay
     # above it instead of being pushed down and re-parsing the line per field.

@@ -157,3 +157,13 @@ def test_number_with_type_suffix_is_malformed(spark):
     rows = [(1, "f", line("1.5")), (2, "f", line("1.5d")), (3, "f", line("2F")), (4, "f", line("NaN"))]
     parsed = parse_lines(spark.createDataFrame(rows, "line_id long, file_name string, line string"))
     assert {r.line_id for r in parsed.collect() if r.malformed} == {2, 3}
+
+
+def test_stray_quotes_hide_no_fields(spark):
+    # Made-up damage: single quotes inside two fields, with commas between them.
+    fields = ["0"] * len(RECORD_COLUMNS)
+    fields[1:4], fields[-1] = ["tcp", 'ht"tp', 'S"F'], "normal."
+    rows = [(1, "f", ",".join(fields)), (2, "f", ",".join(fields[:-1])), (3, "f", ",".join([*fields, "9"]))]
+    parsed = {r.line_id: r for r in parse_lines(spark.createDataFrame(rows, "line_id long, file_name string, line string")).collect()}
+    assert [parsed[i].malformed for i in (1, 2, 3)] == [False, True, True]
+    assert (parsed[1].service, parsed[1].flag, parsed[1].label) == ('ht"tp', 'S"F', "normal.")
