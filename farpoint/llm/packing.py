@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from farpoint.llm.encoding import append_end, encoder_for, tokenizer_definition
 from farpoint.llm.ragged import gather, offsets_of
+from farpoint.llm.words import few_rows
 
 SCHEMA = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -92,7 +93,7 @@ def pack_documents(
 
     def blocks(batches, encoder):
         held, size = [], 0
-        for batch in batches:
+        for batch in few_rows(batches):
             held.append((batch.column(0), *append_end(*encoder.encode(batch.column(1)), end_id)))
             size += len(held[-1][2])
             if size >= block_tokens:
