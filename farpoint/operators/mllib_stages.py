@@ -8,14 +8,16 @@ matching the column-expression encoding in ``farpoint.operators.features``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
+from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, RECORD_FIELDS
 
 
 def preprocessing_stages(
@@ -50,6 +52,20 @@ def preprocessing_stages(
     return [indexer, encoder, assembler, scaler]
 
 
+def without_undefined(train: DataFrame) -> DataFrame:
+    """Training rows with 0 in every numeric column that holds NaN or an infinity.
+
+    Such a column has no deviation to scale by, so its slot is 0 throughout,
+    as in ``farpoint.operators.features``.  A pipeline fitted on these rows
+    sees a constant column and scales it to 0 in later rows as well.
+    """
+    doubles = [name for name, kind in RECORD_FIELDS if kind == "double" and name in train.columns]
+    # NaN is the largest value in Spark's order.
+    largest = train.agg(*(F.max(F.abs(name)).alias(name) for name in doubles)).first()
+    undefined = [name for name in doubles if not math.isfinite(largest[name] or 0.0)]
+    return train.withColumns({name: F.lit(0.0) for name in undefined}) if undefined else train
+
+
 def fit_preprocessing(train: DataFrame, **options) -> PipelineModel:
     """Fit the preprocessing stages on training rows that have every input."""
     return Pipeline(stages=preprocessing_stages(**options)).fit(train)

@@ -26,7 +26,7 @@ from farpoint.operators.kmeans import (
     slot_table,
     spread_for_iterations,
 )
-from farpoint.operators.mllib_stages import kmeans_stage, preprocessing_stages
+from farpoint.operators.mllib_stages import kmeans_stage, preprocessing_stages, without_undefined
 from farpoint.operators.scoring import complete, score
 from farpoint.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
 from farpoint.session import path_exists, save_mode, work_folder
@@ -154,7 +154,7 @@ def onehot_detect_deterministic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete_training(train: DataFrame) -> DataFrame:
-    return train.drop(LABEL).where(complete(list(NUMERIC_COLUMNS) + list(CATEGORICAL_COLUMNS)))
+    return without_undefined(train.drop(LABEL).where(complete(list(NUMERIC_COLUMNS) + list(CATEGORICAL_COLUMNS))))
 
 
 def _mllib_quality(model: PipelineModel, features: DataFrame, spark: SparkSession) -> tuple[int, float, float]:

@@ -18,7 +18,7 @@ from farpoint.operators.features import (
     index_categories,
     kept_rows,
 )
-from farpoint.operators.mllib_stages import fit_preprocessing
+from farpoint.operators.mllib_stages import fit_preprocessing, without_undefined
 from farpoint.operators.scoring import complete
 from farpoint.schema import CATEGORICAL_COLUMNS, FEATURE_INPUT_COLUMNS, LABEL, NUMERIC_COLUMNS
 from farpoint.session import work_folder
@@ -81,7 +81,7 @@ def densify_features(spark: SparkSession, folder: str) -> DataFrame:
     The vectors come from the MLlib preprocessing pipeline (indexers,
     encoders, assembler, scaler), whose output is often sparse.
     """
-    train = kept_rows(read_table(spark, folder, "conn_log"))
+    train = without_undefined(kept_rows(read_table(spark, folder, "conn_log")))
     model = fit_preprocessing(train)
     return model.transform(train).select("conn_id", vector_to_array("features").alias("dense"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators.features import fit_encoding, fit_vocabularies, indicator_deviation
 from farpoint.operators.mllib_stages import fit_preprocessing
-from farpoint.plans import features
+from farpoint.plans import clustering, features
 
 
 def test_vocabulary_orders_by_count_then_binary_value(spark):
@@ -71,3 +71,15 @@ def test_incomplete_rows_are_quarantined_with_their_null_columns(spark, small):
     log = spark.read.parquet(f"{small}/conn_log.parquet")
     expected = log.where(" OR ".join(f"`{c}` IS NULL" for c in log.columns[5:-1])).count()
     assert sum(1 for r in rows if r["table_name"] == "conn_log") == expected
+
+
+def test_column_with_nan_scales_to_zero_in_both_encodings(spark, small, scratch):
+    log = spark.read.parquet(f"{small}/conn_log.parquet").limit(200)
+    odd = F.when(F.col("conn_id") % 7 == 0, float("nan")).otherwise(F.col("serror_rate"))
+    log.withColumn("serror_rate", odd).write.parquet(f"{scratch}/conn_log.parquet")
+    dense = sorted(map(tuple, features.densify_features(spark, scratch).collect()))
+    scaled = sorted(map(tuple, features.scale_features(spark, scratch).collect()))
+    assert len(dense) > 100
+    for (a, x), (b, y) in zip(dense, scaled, strict=True):
+        assert a == b and x == pytest.approx(y, abs=1e-9)
+    assert clustering.kmeans_fit(spark, scratch, k=3).count() == 3
