@@ -1,19 +1,15 @@
-"""Passages that several documents repeat, found through compact windows.
-
-A document is read as its sequence of five-word shingles.  Under one hash
-function every passage has a smallest shingle, and all passages around a
-shingle in which it stays the smallest form one compact window: a node of the
-Cartesian tree over the hashes.  A document has few windows that are long
-enough for a passage, and two documents that share a passage have windows
-with the same smallest shingle, whatever surrounds it.
-
-Windows are computed for several hash functions.  Those whose smallest
-shingle another document also has are laid over each other, and the shortest
-passages that enough functions agree on are candidates.  Candidates are cut into
-pieces at places that their text decides, so copies have equal pieces, and the
-shingles of each distinct piece are compared exactly: a passage is a run of
-shingles that other documents have too, long enough and with few enough gaps
-for edited words.
+"""Passages that several documents repeat, edited copies included.
+
+A document is read as its sequence of five-word shingles.  A passage is a
+stretch of shingles, long enough, of which other documents have a large enough
+share.  Stretches are as long as that share allows, so it alone decides how
+many words may be edited and how close together.
+
+Which shingles several documents have is first noted in a bit map of fixed
+size.  It may name too many but never misses one, so the stretches that
+reach the share by it hold every passage.  They are cut into pieces at places
+that their text decides, so copies have equal pieces, and the shingles of each
+distinct piece are compared exactly.
 
 Null, empty and short texts have no passages.  A passage repeated only inside
 one document doesn't count, nor do rows with the same doc_id repeat each
@@ -27,56 +23,44 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.llm.ragged import offsets_of
-from farpoint.llm.saving import bit_map, in_bit_map, saved
+from farpoint.llm.saving import in_bit_map, saved
 from farpoint.llm.words import SHINGLE, few_rows, mixed, shingle_hashes, word_hashes
 
-FUNCTIONS = 4
-AGREEING = 3
 PIECE = 16  # shingles in a piece of a candidate passage, on average
 LONGEST = 64
+GROUPS = 12  # leading bits of a shingle that name its group
+REST = 24  # bits after them that tell shingles of a group apart
+HELD = 4 << 20  # shingles a task gathers before it passes them on
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def sliding(values: np.ndarray, width: int, best: np.ufunc, filler: int) -> np.ndarray:
-    """``best`` over every ``width`` consecutive values, from running bests of fixed blocks."""
-    n = len(values)
-    blocks = np.full(-(-n // width) * width, filler, dtype=values.dtype)
-    blocks[:n] = values
-    blocks = blocks.reshape(-1, width)
-    forward = best.accumulate(blocks, axis=1).ravel()
-    backward = best.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return best(backward[: n - width + 1], forward[width - 1 : n])
-
+def stretches(shared: np.ndarray, starts: np.ndarray, width: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(first, last) of the longest stretches of ``width`` places or more with ``percent`` of them shared.
 
-def compact_windows(values: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(place, first, last) of every value that is smallest in ``width`` values or more around it.
-
-    ``first`` to ``last`` is the longest such stretch.  A value of 0 parts
-    texts; no window reaches over it.
+    They start and end at shared places, and none lies inside another, though
+    two may overlap.  ``starts`` are the texts' first places; an unshared place
+    parts each text from the next.
     """
-    if len(values) < width:
-        return (np.zeros(0, dtype=np.int64),) * 3
-    least = sliding(values, width, np.minimum, np.iinfo(np.uint64).max)
-    edge = np.zeros(width - 1, dtype=np.uint64)
-    highest = sliding(np.concatenate((edge, least, edge)), width, np.maximum, 0)
-    places = np.flatnonzero((highest == values) | (values == 0))
-    # A window's neighbours in the tree are long enough as well, so these suffice to find its ends.
-    heights = values[places].tolist()
-    before, after, path = [-1] * len(heights), [len(heights)] * len(heights), []
-    for i, height in enumerate(heights):
-        while path and heights[path[-1]] > height:
-            after[path.pop()] = i
-        if path:
-            before[i] = path[-1]
-        path.append(i)
-    bounds = np.concatenate((places, [len(values), -1]))
-    first, last = bounds[before] + 1, bounds[after] - 1
-    kept = values[places] != 0
-    return places[kept], first[kept], last[kept]
+    edges = np.flatnonzero(np.diff(shared, prepend=False, append=False))
+    first, end = edges[::2], edges[1::2]
+    if not len(first):
+        return first, end
+    # A stretch has the share if the surplus isn't lower at its end than at its start.
+    # Between texts it falls by more than all shared places can make up.
+    before = offsets_of(end - first)
+    fall = (100 * before[-1] + 1) * np.searchsorted(starts, first, side="right")
+    low, high = 100 * before[:-1] - percent * first - fall, 100 * before[1:] - percent * end - fall
+    later = np.maximum.accumulate(high[::-1])[::-1]
+    farthest = np.searchsorted(-later, -low, side="right") - 1
+    kept = np.diff(np.maximum.accumulate(farthest), prepend=-1) > 0
+    first, last = first[kept], end[farthest[kept]] - 1
+    long = last - first + 1 >= width
+    return first[long], last[long]
 
 
 def read_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,34 +70,61 @@ def read_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return ends - kept + np.arange(len(kept)), kept, np.insert(shingles | np.uint64(1), ends, 0)
 
 
-def signatures(shingles: np.ndarray, function: int) -> np.ndarray:
-    """One hash function's values; 0 stays 0, and no two functions share a value."""
-    values = mixed(shingles + np.uint64(function + 1)) & ~np.uint64(7) | np.uint64(2 * function + 1)
-    return np.where(shingles == 0, np.uint64(0), values)
-
-
 def covered(starts: np.ndarray, ends: np.ndarray, n: int) -> np.ndarray:
     """How many of the given stretches each of n places lies in."""
     change = np.bincount(starts, minlength=n + 1) - np.bincount(ends, minlength=n + 1)
     return np.cumsum(change)[:n]
 
 
-def shared_signatures(docs: DataFrame, width: int, bits: int) -> np.ndarray:
-    """A bit map of the smallest shingles of windows in two documents or more."""
+def at_most_twice(values: np.ndarray) -> np.ndarray:
+    """Sorted values without further repeats of those that occur twice."""
+    return values[np.concatenate((np.ones(min(2, len(values)), dtype=bool), values[2:] != values[:-2]))]
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in few_rows(batches):
-            starts, _, shingles = read_shingles(batch.column(1))
-            for f in range(FUNCTIONS):
-                values = signatures(shingles, f)
-                places, *_ = compact_windows(values, width)
-                owner = pa.array(np.searchsorted(starts, places, side="right") - 1)
-                found = pa.array(mixed(values[places]).view(np.int64))
-                yield pa.RecordBatch.from_arrays([found, batch.column(0).take(owner)], ["signature", "doc_id"])
 
-    found = docs.mapInArrow(windows, "signature long, doc_id long").groupBy("signature")
-    found = found.agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return bit_map(found.filter("first < last"), "signature", bits)
+def shared_shingles(docs: DataFrame, bits: int) -> np.ndarray:
+    """A bit map, by their leading ``bits``, of the shingles in two documents or more.
+
+    Shingles move in sorted groups of three bytes each, listed twice if a task
+    saw them in several documents.
+    """
+
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in few_rows(batches):
+            kept, shingles = shingle_hashes(*word_hashes(batch.column(1)))
+            # The low bits tell the texts of a batch apart, so each text lists a shingle once.
+            low = np.uint64(12)
+            owned = np.unique(shingles >> low << low | np.repeat(np.arange(len(kept), dtype=np.uint64), kept))
+            held.append(at_most_twice(owned >> np.uint64(64 - GROUPS - REST)))
+            size += len(held[-1])
+            if size >= HELD:
+                yield packed(held)
+                held, size = [], 0
+        if size:
+            yield packed(held)
+
+    def packed(held: list[np.ndarray]) -> pa.RecordBatch:
+        values = at_most_twice(np.sort(np.concatenate(held)))
+        groups, first = np.unique(values >> np.uint64(REST), return_index=True)
+        raw = values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : REST // 8].tobytes()
+        bounds = REST // 8 * np.append(first, len(values))
+        lists = pa.Array.from_buffers(pa.binary(), len(groups), [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(raw)])
+        return pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int32)), lists], ["part", "shingles"])
+
+    def mapped(table: pa.Table) -> pa.Table:
+        raw = np.frombuffer(b"".join(table["shingles"].to_pylist()), dtype=np.uint8).reshape(-1, REST // 8)
+        values = np.zeros((len(raw), 4), dtype=np.uint8)
+        values[:, : REST // 8] = raw
+        values = np.sort(values.view("<u4").ravel())
+        found = np.zeros(1 << (bits - GROUPS), dtype=bool)
+        found[values[1:][values[1:] == values[:-1]] >> np.uint32(GROUPS + REST - bits)] = True
+        return pa.table({"part": table["part"][:1], "found": [np.packbits(found, bitorder="little").tobytes()]})
+
+    maps = docs.mapInArrow(grouped, "part int, shingles binary").groupBy("part").applyInArrow(mapped, "part int, found binary").toArrow()
+    shared = np.zeros((1 << GROUPS, 1 << (bits - GROUPS - 6)), dtype=np.uint64)
+    for part, found in zip(maps["part"].to_pylist(), maps["found"].to_pylist(), strict=True):
+        shared[part] = np.frombuffer(found, dtype="<u8")
+    return shared.ravel()
 
 
 def cut_pieces(places: np.ndarray, shingles: np.ndarray) -> np.ndarray:
@@ -132,27 +143,27 @@ def places_since(starts: np.ndarray, n: int) -> np.ndarray:
     return np.arange(n) - np.repeat(starts, np.diff(starts, append=n))
 
 
-def candidate_pieces(docs: DataFrame, width: int, bits: int) -> DataFrame:
-    """Pieces of the passages that enough hash functions share: doc_id, pos, piece (a hash) and shingles.
+def candidate_pieces(docs: DataFrame, width: int, percent: int, bits: int) -> DataFrame:
+    """Pieces of all stretches that may be passages: doc_id, pos, piece (a hash) and shingles.
 
-    Equal pieces of one batch list their shingles only once.
+    Equal pieces of one batch list their shingles only once.  Shingles that a
+    document may share outside such stretches count for other documents'
+    passages; they are one row without pos and piece.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(shared_signatures(docs, width, bits))
+    shared = docs.sparkSession.sparkContext.broadcast(shared_shingles(docs, bits))
+    names = ["doc_id", "pos", "piece", "shingles"]
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in few_rows(batches):
             starts, _, shingles = read_shingles(batch.column(1))
-            agreeing = np.zeros(len(shingles), dtype=np.int8)
-            for f in range(FUNCTIONS):
-                values = signatures(shingles, f)
-                places, first, last = compact_windows(values, width)
-                known = in_bit_map(shared.value, mixed(values[places]))
-                place, first, last = places[known], first[known], last[known]
-                # The shortest passages of this window, by where they start.
-                earliest, latest = np.maximum(first, place - width + 1), np.minimum(place, last - width + 1)
-                agreeing += covered(earliest, latest + 1, len(shingles)) > 0
-            passages = np.flatnonzero(agreeing >= AGREEING)
-            places = np.flatnonzero(covered(passages, passages + width, len(shingles)))
+            known = in_bit_map(shared.value, shingles >> np.uint64(64 - bits)) & (shingles != 0)
+            first, last = stretches(known, starts, width, percent)
+            inside = covered(first, last + 1, len(shingles)) > 0
+            places, outside = np.flatnonzero(known & inside), np.flatnonzero(known & ~inside)
+            counts = np.bincount(np.searchsorted(starts, outside, side="right") - 1, minlength=len(starts))
+            lists = pa.ListArray.from_arrays(pa.array(offsets_of(counts), pa.int32()), pa.array(shingles[outside].view(np.int64)))
+            none = pa.nulls(len(starts), pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), none, none, lists], names).filter(pa.array(counts > 0))
             if not len(places):
                 continue
             found = shingles[places]
@@ -168,7 +179,7 @@ def candidate_pieces(docs: DataFrame, width: int, bits: int) -> DataFrame:
             )
             owner = np.searchsorted(starts, places[cuts], side="right") - 1
             columns = [batch.column(0).take(pa.array(owner)), pa.array(places[cuts] - starts[owner]), pa.array(pieces.view(np.int64)), lists]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "pos", "piece", "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     return docs.mapInArrow(candidates, "doc_id long, pos long, piece long, shingles array<long>")
 
@@ -179,11 +190,12 @@ def shared_stretches(pieces: DataFrame) -> DataFrame:
     Shingles are compared once for each distinct piece, however many documents
     hold it.  ``first_doc_id`` is the smallest document with these shingles.
     """
-    distinct = pieces.groupBy("piece").agg(
+    distinct = pieces.filter("piece is not null").groupBy("piece").agg(
         F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.first("shingles", ignorenulls=True).alias("shingles")
     )
     entries = saved(distinct, "distinct-pieces").select("piece", "least", "most", F.posexplode("shingles").alias("start", "shingle"))
-    holders = entries.groupBy("shingle").agg(F.min("least").alias("first_doc_id"), F.max("most").alias("last"))
+    single = pieces.filter("piece is null").select(F.col("doc_id").alias("least"), F.col("doc_id").alias("most"), F.explode("shingles").alias("shingle"))
+    holders = entries.select(single.columns).unionByName(single).groupBy("shingle").agg(F.min("least").alias("first_doc_id"), F.max("most").alias("last"))
     shared = entries.join(holders.filter("first_doc_id < last"), "shingle").select("piece", "start", "first_doc_id")
     order = Window.partitionBy("piece", "first_doc_id").orderBy("start")
     return (
@@ -194,47 +206,70 @@ def shared_stretches(pieces: DataFrame) -> DataFrame:
     )
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80, bits: int = 26) -> DataFrame:
+def occurrences(ids: np.ndarray, counts: np.ndarray, runs: pa.StructArray, width: int, percent: int) -> pa.RecordBatch:
+    """The passages of some documents, from the runs of shingles that several documents have.
+
+    ``counts`` is the number of runs of each document, one at least.
+    """
+    first, last, holder = (runs.field(name).to_numpy() for name in ("first", "last", "first_doc_id"))
+    sizes = np.maximum.reduceat(last, offsets_of(counts)[:-1]) + 2
+    starts, n = offsets_of(sizes)[:-1], int(sizes.sum())
+    first, last = first + np.repeat(starts, counts), last + np.repeat(starts, counts)
+    shared = covered(first, last + 1, n) > 0
+    known = holder < np.repeat(ids, counts)
+    order = np.flatnonzero(known)[np.argsort(first[known], kind="stable")]
+    begins, holders = first[order], np.append(holder[order], np.iinfo(np.int64).max)
+    later = stretches(covered(begins, last[order] + 1, n) > 0, starts, width, percent)
+    bounds = np.column_stack((np.searchsorted(begins, later[0]), np.searchsorted(begins, later[1], side="right"))).ravel()
+    sources = np.minimum.reduceat(holders, bounds)[::2] if len(bounds) else holders[:0]
+
+    repeated = covered(later[0], later[1] + 1, n) > 0
+    new, parts = offsets_of(shared & ~repeated), offsets_of(repeated)
+    own = []
+    for a, b in zip(*(x.tolist() for x in stretches(shared, starts, width, percent)), strict=True):
+        if parts[a] == parts[b + 1]:
+            own.append((a, b))
+        elif new[a] < new[b + 1]:
+            places = a + np.flatnonzero(np.diff(new[a : b + 2]))
+            cuts = np.flatnonzero(np.diff(parts[places])) + 1
+            for rest in np.split(places, cuts):
+                start = max(a, min(int(rest[0]), int(rest[-1]) - width + 1))
+                own.append((start, max(int(rest[-1]), start + width - 1)))
+    own = np.unique(np.array(own, dtype=np.int64).reshape(-1, 2), axis=0)
+    begin, end = np.append(later[0], own[:, 0]), np.append(later[1], own[:, 1])
+    owner = np.searchsorted(starts, begin, side="right") - 1
+    is_first = np.arange(len(begin)) >= len(sources)
+    columns = [ids[owner], begin - starts[owner], end - begin + SHINGLE, np.append(sources, ids[owner[len(sources) :]]), is_first]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["doc_id", "start_word", "n_words", "first_doc_id", "is_first"])
+
+
+def repeated_passages(docs: DataFrame, least_words: int = 50, percent: int = 80, bits: int = 28) -> DataFrame:
     """Passages of at least ``least_words`` words of which other documents have ``percent`` or more.
 
     One row for each occurrence: doc_id, the first word's position, the number
     of words, ``first_doc_id`` (the smallest document that has a part of it)
-    and ``is_first``, true where this document is the first to have it.
-    ``bits`` sets the size of the filter for shared windows; a fuller filter
-    lets through more candidates, never fewer.
+    and ``is_first``, true where this document is the first to have it.  If
+    earlier documents have only a part that is a passage itself, that part and
+    the rest are separate rows; a rest of fewer words is given with words next
+    to it.  ``bits`` (18 to 36) sets the size of the filter for
+    shared shingles; a fuller filter lets through more candidates, never fewer.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).filter("doc_id is not null")
-    pieces = saved(candidate_pieces(docs, least_words - SHINGLE + 1, bits), "candidate-pieces")
-    stretches = saved(shared_stretches(pieces), "shared-stretches")
+    width = least_words - SHINGLE + 1
+    pieces = saved(candidate_pieces(docs, width, percent, bits), "candidate-pieces")
+    shared = pieces.drop("shingles").join(saved(shared_stretches(pieces), "shared-stretches"), "piece")
     first = F.col("pos") + F.col("start")
-    shared = pieces.drop("shingles").join(stretches, "piece").select(
-        "doc_id", "first_doc_id", first.alias("first"), (first + F.col("n") - 1).alias("last")
-    )
-    shared = shared.withColumn("is_first", F.col("doc_id") == F.col("first_doc_id"))
-    order = Window.partitionBy("doc_id").orderBy("first", "last", "first_doc_id")
-    shared = shared.withColumns(
-        {
-            "reached": F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-            "turns": F.col("is_first") != F.lag("is_first").over(order),
-        }
-    )
-    # One edited word changes five shingles.
-    starts = F.coalesce((F.col("first") - F.col("reached") > SHINGLE + 1) | F.col("turns"), F.lit(True))
-    runs = shared.withColumn("run", F.sum(starts.cast("int")).over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    # Rows with the same doc_id may cover the same places, which count once.
-    added = F.greatest(F.col("last") - F.greatest(F.col("first") - 1, F.col("reached")), F.lit(0))
-    length = F.max("last") - F.min("first") + 1
-    return (
-        runs.groupBy("doc_id", "run", "is_first")
-        .agg(
-            F.min("first").alias("start_word"),
-            (length + SHINGLE - 1).alias("n_words"),
-            F.min("first_doc_id").alias("first_doc_id"),
-            (F.sum(added) * 100 >= length * percent).alias("similar"),
-        )
-        .filter(F.col("similar") & (F.col("n_words") >= least_words))
-        .select("doc_id", "start_word", "n_words", "first_doc_id", "is_first")
-    )
+    run = F.struct(first.alias("first"), (first + F.col("n") - 1).alias("last"), "first_doc_id")
+    runs = shared.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in few_rows(batches):
+            lists = batch.column(1)
+            counts = pc.list_value_length(lists).to_numpy()
+            if len(counts):
+                yield occurrences(batch.column(0).to_numpy(), counts, lists.flatten(), width, percent)
+
+    return runs.mapInArrow(found, "doc_id long, start_word long, n_words long, first_doc_id long, is_first boolean")
 
 
 def without_words(text: str | None, spans: list[dict] | None) -> str | None:

@@ -1,4 +1,4 @@
-"""Repeated passages against plantings and a plain search for compact windows."""
+"""Repeated passages against plantings and a plain search for stretches."""
 
 import random
 
@@ -6,24 +6,23 @@ import numpy as np
 import pytest
 
 from farpoint.llm import jobs
-from farpoint.llm.repeated_passages import compact_windows, remove_repeats, repeated_passages, without_words
+from farpoint.llm.repeated_passages import remove_repeats, repeated_passages, stretches, without_words
 
 
 @pytest.mark.parametrize("seed", range(5))
-def test_compact_windows(seed):
+def test_stretches(seed):
     rng = np.random.default_rng(seed)
-    values = rng.permutation(np.arange(1, 301)).astype(np.uint64)
-    values[[0, 40, 41, 200, 299]] = 0
-    width, expected = 7, set()
-    for c in np.flatnonzero(values):
-        a = b = c
-        while a > 0 and values[a - 1] > values[c]:
-            a -= 1
-        while b < 299 and values[b + 1] > values[c]:
-            b += 1
-        if b - a + 1 >= width:
-            expected.add((c, a, b))
-    assert set(zip(*(x.tolist() for x in compact_windows(values, width)), strict=True)) == expected
+    starts, shared = np.array([0, 41, 120]), rng.random(300) < np.repeat(rng.random(30), 10)
+    shared[[40, 119, 299]] = False
+    reached = [
+        (a, b)
+        for start, end in ((0, 40), (41, 119), (120, 299))
+        for a in range(start, end)
+        for b in range(a + 6, end)
+        if shared[a] and shared[b] and shared[a : b + 1].mean() >= 0.8
+    ]
+    longest = {(a, b) for a, b in reached if not any((c, d) != (a, b) and c <= a and b <= d for c, d in reached)}
+    assert longest and set(zip(*(x.tolist() for x in stretches(shared, starts, 7, 80)), strict=True)) == longest
 
 
 # Made-up texts: random words with planted passages.
@@ -64,6 +63,36 @@ def test_planted_passages(spark):
     assert repeated_passages(docs.limit(0)).count() == 0
 
 
+def found_in(spark, texts):
+    """The passages of made-up texts, by document."""
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(4)
+    found = {}
+    for r in repeated_passages(docs).orderBy("doc_id", "start_word").collect():
+        found.setdefault(r.doc_id, []).append((r.start_word, r.n_words, r.first_doc_id, r.is_first))
+    return found
+
+
+def edited(passage, places):
+    return [f"new{rng.randrange(10**6)}" if i in places else w for i, w in enumerate(passage)]
+
+
+def test_every_edited_copy_is_found(spark):
+    texts = []
+    for i in range(300):
+        passage = words(55 if i % 2 else 60)
+        places = [rng.randrange(5, 50)] if i % 2 else [rng.randrange(5, 25), rng.randrange(30, 55)]
+        texts += [words(30) + passage + words(30), words(40) + edited(passage, places) + words(20)]
+    assert set(found_in(spark, texts)) == set(range(600))
+
+
+def test_words_that_others_have_far_apart(spark):
+    passage = words(60)
+    spread = [w for i in range(0, 60, 15) for w in passage[i : i + 15] + words(20)]
+    assert found_in(spark, [words(50), passage, spread]) == {}
+    spread = [w for i in range(0, 56, 14) for w in passage[i : i + 18] + words(20)]
+    assert found_in(spark, [words(50), passage, spread]) == {1: [(0, 60, 1, True)]}
+
+
 def test_cutting_words():
     spans = [{"start_word": 3, "n_words": 9}, {"start_word": 0, "n_words": 1}]
     assert without_words(" a  b\nc d e", spans) == " b\nc "
