@@ -85,6 +85,13 @@ def test_every_edited_copy_is_found(spark):
     assert set(found_in(spark, texts)) == set(range(600))
 
 
+def test_neighbouring_edits_do_not_part_a_passage(spark):
+    passage = words(90)
+    copies = [edited(passage, places) for places in ([44, 45], [42, 46], [40, 44, 48])]
+    found = found_in(spark, [words(20) + p + words(20) for p in (passage, *copies)])
+    assert found == {0: [(20, 90, 0, True)], **{i: [(20, 90, 0, False)] for i in (1, 2, 3)}}
+
+
 def test_words_that_others_have_far_apart(spark):
     passage = words(60)
     spread = [w for i in range(0, 60, 15) for w in passage[i : i + 15] + words(20)]
