@@ -92,6 +92,16 @@ def test_neighbouring_edits_do_not_part_a_passage(spark):
     assert found == {0: [(20, 90, 0, True)], **{i: [(20, 90, 0, False)] for i in (1, 2, 3)}}
 
 
+def test_verbatim_passage_before_partly_alike_text(spark):
+    texts = []
+    for i in range(40):
+        passage = words(202)
+        texts += [passage, edited(passage, range(52 + i % 8, 202, 8))]
+    found = found_in(spark, texts)
+    assert set(found) == set(range(80))
+    assert all(start == 0 and n >= 52 for (start, n, *_), *_ in found.values())
+
+
 def test_words_that_others_have_far_apart(spark):
     passage = words(60)
     spread = [w for i in range(0, 60, 15) for w in passage[i : i + 15] + words(20)]
