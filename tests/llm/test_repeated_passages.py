@@ -110,6 +110,16 @@ def test_words_that_others_have_far_apart(spark):
     assert found_in(spark, [words(50), passage, spread]) == {1: [(0, 60, 1, True)]}
 
 
+def test_documents_that_quote_overlapping_parts(spark):
+    text = words(200)
+    quotes = [words(10), text[:100], text[:100], text[70:130], text[70:130], text[:170], text[120:170]]
+    found = found_in(spark, quotes)
+    assert found[1] == [(0, 100, 1, True)] and found[2] == [(0, 100, 1, False)]
+    assert found[3] == [(0, 60, 3, True)] and found[4] == [(0, 60, 1, False)]
+    # Documents 1 and 3 have the first 130 words of document 5; the rest is new there, and document 6 has it.
+    assert found[5] == [(0, 130, 1, False), (120, 50, 5, True)] and found[6] == [(0, 50, 3, False)]
+
+
 def test_cutting_words():
     spans = [{"start_word": 3, "n_words": 9}, {"start_word": 0, "n_words": 1}]
     assert without_words(" a  b\nc d e", spans) == " b\nc "
