@@ -35,12 +35,13 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Nine tenths of the words, taken evenly from all sources of each language.
+    """Nine tenths of the tokens, taken evenly from all sources of each language.
 
     Small sources stay whole, so what goes comes from the largest ones.  No
     document is read twice.
     """
-    mixed = mixing.mix_sources(docs, jobs.word_count(), ["lang", "source"], {"en": 3.0}, budget_share=0.9)
+    counted = saved(encoding.count_tokens(docs, jobs.tokenizer_file(), docs.columns), "token-counts")
+    mixed = mixing.mix_sources(counted, F.col("n_tokens"), ["lang", "source"], {"en": 3.0}, budget_share=0.9)
     return mixed.select(docs.columns)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farpoint.llm.ragged import gather, offsets_of
+from farpoint.llm.words import few_rows
 
 CUT = "\x00"
 # A full stop or comma ends a piece only after a letter or digit, and a space or
@@ -135,6 +136,21 @@ def append_end(lengths: np.ndarray, ids: np.ndarray, end_id: int) -> tuple[np.nd
     return lengths + 1, np.insert(ids, ends, end_id)
 
 
+def count_tokens(docs: DataFrame, tokenizer: str, kept: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns of every row and ``n_tokens``, the number of ids of its ``text``."""
+    definition = tokenizer_definition(docs.sparkSession, tokenizer)
+    read = docs.select(*dict.fromkeys((*kept, "text")))
+    place = read.columns.index("text")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(definition)
+        for batch in few_rows(batches):
+            lengths, _ = encoder.encode(batch.column(place))
+            yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], pa.array(lengths, pa.int64())], [*kept, "n_tokens"])
+
+    return read.mapInArrow(count, read.select(*kept, F.lit(0).cast("long").alias("n_tokens")).schema)
+
+
 def add_checksums(tokens: DataFrame, column: str = "tokens", name: str = "ids_crc32") -> DataFrame:
     """Replace a token list by the CRC-32 of its ids as little-endian unsigned 32-bit integers."""
     kept = [c for c in tokens.columns if c != column]

@@ -19,6 +19,7 @@ from farpoint.llm import (
     toxicity,
     warc,
 )
+from farpoint.llm.saving import saved
 from farpoint.session import work_folder
 from farpoint.sources.tables import read_table
 
@@ -53,11 +54,6 @@ def pack_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoding.add_checksums(packing.pack_documents(read_table(spark, sf_dir, "documents"), tokenizer_file()))
 
 
-def word_count(text: str = "text") -> Column:
-    """Number of runs of characters other than ASCII white space."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"[^\x20\x09-\x0D]+"))
-
-
 def text_form(text: str = "text") -> Column:
     """``long`` for texts of 2,000 characters and more, else ``short``: the domains of the mix."""
     return F.when(F.length(text) >= 2000, "long").otherwise("short")
@@ -66,10 +62,12 @@ def text_form(text: str = "text") -> Column:
 def mix_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents mixed by form, language and source, small sources read up to four times."""
     docs = read_table(spark, sf_dir, "documents").withColumn("domain", text_form())
+    levels = ["domain", "lang", "source"]
+    counted = saved(encoding.count_tokens(docs, tokenizer_file(), ["doc_id", *levels]), "token-counts")
     mixed = mixing.mix_sources(
-        docs,
-        word_count(),
-        ["domain", "lang", "source"],
+        counted,
+        F.col("n_tokens"),
+        levels,
         weights={"long": 3.0, "short": 1.0, "long/en": 2.0, "short/en": 2.0},
         max_epochs=4,
     )

@@ -2,10 +2,12 @@
 
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from farpoint.llm import jobs
+from farpoint.llm.encoding import TextEncoder
 from farpoint.llm.mixing import leaf_budgets, mix_sources
 
 
@@ -45,6 +47,15 @@ def test_leaves_read_a_prefix_of_seeded_epochs(spark, share, epochs):
     assert all(0 <= got[s] - want[s] + 1e-6 < 9 for s in have)
 
 
+def test_job_counts_tokens(spark, small):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{small}/documents.parquet").collect()}
+    with open(jobs.tokenizer_file(), encoding="utf-8") as file:
+        lengths, _ = TextEncoder(file.read()).encode(pa.array(texts.values(), pa.string()))
+    expected = dict(zip(texts, lengths.tolist(), strict=True))
+    mixed = jobs.mix_documents(spark, small).collect()
+    assert mixed and all(r.n_tokens == expected[r.doc_id] for r in mixed)
+
+
 def test_job_and_empty_table(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     mixed = jobs.mix_documents(spark, small).collect()
