@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.llm import (
+    bpe,
     encoding,
     mixing,
     nearest_vectors,
@@ -29,6 +30,23 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def rank_file(folder: str | None = None) -> str:
+    """The same vocabulary as a list of ranked tokens."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def encode_and_decode(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode all documents by ranked merges, decode the ids again, and report digests of both."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    decoded = bpe.decode_ids(bpe.encode_texts(docs, rank_file()), rank_file())
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def write_and_read_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode all documents to token files and report each document's place and checksum from them."""
     folder = work_folder(spark, "tokens")
