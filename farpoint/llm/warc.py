@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.llm.saving import saved
 from farpoint.session import work_folder
 
 VERSION = "WARC/1.1\r\n"
@@ -91,7 +92,7 @@ def record_id(value: Column) -> Column:
 
 
 def link_records(candidates: pd.DataFrame) -> pd.DataFrame:
-    """For one file's candidates: the record each belongs to, and the number of its pieces.
+    """One file's candidates that are no whole record: the record each is a piece of, or -1 for none.
 
     The first row is what stands before the first version line, normally nothing.
     """
@@ -110,10 +111,10 @@ def link_records(candidates: pd.DataFrame) -> pd.DataFrame:
         reached[jump[reached]] = True
         jump = jump[jump]
     true = reached[:n] & (linked | (after == end))
-    record = np.cumsum(true) - 1
-    pieces = np.bincount(record[record >= 0], minlength=1) if n else np.zeros(1, int)
-    found = c.iloc[1:].assign(record=record, pieces=pieces[record] if n else [])
-    return found.loc[found["record"] >= 0, ["file", "block", "row", "record", "pieces"]]
+    record = np.append(-1, np.cumsum(true) - 1)
+    pieces = np.bincount(record + 1)[record + 1]
+    apart = np.where(record < 0, c["bytes"] > 0, pieces > 1)
+    return c.assign(record=record).loc[apart, ["file", "block", "row", "record"]]
 
 
 def parse_records(rows: DataFrame) -> DataFrame:
@@ -149,14 +150,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     )
     head = F.substring_index("value", BLANK, 1)
     length = F.octet_length(head) + 8 + F.coalesce(header(head, "Content-Length").try_cast("long"), F.lit(0))
-    links = (
+    # Few candidates are anything but whole records.  Saved, their number is known, and the texts of
+    # all others stay where they are read.
+    apart = saved(
         candidates.select(*place, F.octet_length("value").cast("long").alias("bytes"), length.alias("length"))
         .groupBy("file")
-        .applyInPandas(link_records, "file string, block long, row long, record long, pieces long")
+        .applyInPandas(link_records, "file string, block long, row long, record long"),
+        "record-pieces",
     )
-    whole = parse_records(candidates).join(links.filter("pieces = 1"), place)
+    whole = parse_records(candidates.filter("value != ''").join(apart, place, "left_anti"))
     split = (
-        candidates.join(links.filter("pieces > 1"), place)
+        candidates.join(apart.filter("record >= 0"), place)
         .groupBy("file", "record")
         .agg(F.sort_array(F.collect_list(F.struct("block", "row", "value"))).alias("parts"))
         .select(F.array_join(F.transform("parts", lambda p: p["value"]), VERSION).alias("value"))
