@@ -29,7 +29,7 @@ CUT = "\x00"
 # A full stop or comma ends a piece only after a letter or digit, and a space or
 # line feed starts one only after something that is not white space.
 UNCERTAIN = r"[^\pL\pN][.,]|[\s\x0b\x{85}\pZ][ \n]|\x00"
-CACHED_PIECES = 300_000
+CACHED_PIECES = 150_000
 
 
 def byte_symbols() -> dict[int, str]:

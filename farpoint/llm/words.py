@@ -14,11 +14,15 @@ from farpoint.llm.ragged import gather, offsets_of
 SHINGLE = 5
 
 
-def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
-    """The same rows in smaller batches, to bound the arrays a task holds for their words."""
+def few_rows(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, to bound the arrays a task holds for their words.
+
+    Free memory goes back to the system in the end, as the worker may wait long for its next task.
+    """
     for batch in batches:
         for start in range(0, len(batch), rows):
             yield batch.slice(start, rows)
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
