@@ -1,13 +1,14 @@
-"""Nearest-centre search in numpy, as an Arrow-batched Pandas UDF.
+"""Nearest-centre search, one Arrow batch at a time.
 
-Narrow models unroll into column arithmetic (see ``vectors``), compiled once
-per plan.  The numpy search serves the cases where that is a poor fit: models
-with too many centre values for small generated code, and iterative fits,
-whose centres change every round and would otherwise recompile each time.
-For each batch the squared distance to one centre at a time is a vectorised
-pass; the first smallest wins, so ties go to the lowest position exactly as
-in the unrolled form.  One-hot blocks are read through their category index:
-over a block, sum((x - c)^2) = sum(c^2) - c_i^2 + (on_i - c_i)^2.
+Every model is searched the same way, whatever its size and whichever other
+models are scored beside it: squared differences are added feature by feature,
+for a block of centres at once, and each row keeps the smallest sum so far.
+The first smallest one wins, so ties go to the lowest position.  A row's
+distance is therefore the same to the last bit wherever it is computed, which
+lets a training row at its cluster's threshold compare equal to it.
+
+One-hot slots are read through a row's category index: over such a block,
+sum((x - c)^2) = sum(c^2) - c_i^2 + (on_i - c_i)^2.
 """
 
 from __future__ import annotations
@@ -15,70 +16,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+import pyarrow as pa
+
+# Distances held at once: rows of a batch times centres of a block.
+BLOCK_ENTRIES = 1 << 19
+
 
-NEAREST_SCHEMA = "position int, squared double"
+class CentreSearch:
+    """A model's centres, ready to be searched: dense values first, then those of the one-hot blocks."""
 
+    def __init__(self, centres: np.ndarray, dense: int, on_values: Sequence[np.ndarray] = ()):
+        self.dense = np.ascontiguousarray(centres[:, :dense].T)
+        self.blocks = []
+        start = dense
+        for on in on_values:
+            part = centres[:, start : start + len(on)]
+            # For each category and centre; the last row is for a value that has no slot.
+            swaps = np.vstack(((on[:, None] - part.T) ** 2 - part.T**2, np.zeros(len(centres))))
+            self.blocks.append((part**2).sum(axis=1) + swaps)
+            start += len(on)
+        self.size = len(centres)
 
-def nearest_centre_udf(
-    centres: Sequence[Sequence[float]],
-    dense_positions: Sequence[int] | None = None,
-    blocks: Sequence = (),
-):
-    """A Pandas UDF taking the dense slot columns, then one category-index column per block.
+    def nearest(self, values: Sequence[np.ndarray], indexes: Sequence[np.ndarray] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """(position, distance) for rows given by column; an index of -1 is a value without a slot.
 
-    Returns (position, squared distance), the position 1-based in the order
-    the centres are given.  Centres are model-sized and travel with the function.
-    """
-    matrix = np.asarray(centres, dtype=np.float64)
-    dense = list(range(matrix.shape[1])) if dense_positions is None else list(dense_positions)
-    dense_centres = matrix[:, dense]
-    tables = []
-    for block in blocks:
-        part = matrix[:, block.start:block.stop]
-        on = np.asarray(block.on_values, dtype=np.float64)
-        tables.append(((part * part).sum(axis=1), (on[None, :] - part) ** 2 - part * part))
+        A row with an undefined value has no defined distance: it gets NaN and position 0.
+        """
+        rows = len((*values, *indexes)[0])
+        best, position = np.full(rows, np.inf), np.zeros(rows, dtype=np.int64)
+        step = max(1, BLOCK_ENTRIES // max(rows, 1))
+        for start in range(0, self.size, step):
+            block = slice(start, start + step)
+            total = np.zeros((rows, len(range(self.size)[block])))
+            for x, centre in zip(values, self.dense, strict=True):
+                difference = x[:, None] - centre[block]
+                total += difference * difference
+            for table, index in zip(self.blocks, indexes, strict=True):
+                total += table[index, block]
+            found = total.argmin(axis=1)
+            smallest = total[np.arange(rows), found]
+            closer = ~(smallest >= best)
+            best[closer], position[closer] = smallest[closer], found[closer] + start
+        position[np.isnan(best)] = 0
+        return position, np.sqrt(np.maximum(best, 0.0))
 
-    @F.pandas_udf(NEAREST_SCHEMA)
-    def nearest(*columns: pd.Series) -> pd.DataFrame:
-        rows = len(columns[0])
-        slots = columns[: len(dense)]
-        values = (
-            np.column_stack([s.to_numpy(dtype=np.float64, na_value=np.nan) for s in slots])
-            if slots
-            else np.zeros((rows, 0))
-        )
-        indexes = []
-        for series in columns[len(dense):]:
-            known = series.notna().to_numpy()
-            indexes.append((known, np.where(known, series.fillna(0).to_numpy(dtype=np.int64), 0)))
-        best = np.full(rows, np.inf)
-        position = np.zeros(rows, dtype=np.int32)
-        for i, centre in enumerate(dense_centres):
-            diff = values - centre
-            squared = np.einsum("ij,ij->i", diff, diff)
-            for (all_off, swaps), (known, index) in zip(tables, indexes):
-                squared = squared + all_off[i] + np.where(known, swaps[i][index], 0.0)
-            closer = squared < best
-            best = np.where(closer, squared, best)
-            position = np.where(closer, i, position)
-        # A row with a NaN slot has no defined distance; report it as NaN, position 1.
-        undefined = np.isnan(values).any(axis=1)
-        best = np.where(undefined, np.nan, best)
-        position = np.where(undefined, 0, position)
-        return pd.DataFrame({"position": position + 1, "squared": best})
 
-    return nearest
+def numbers(column: pa.Array, missing: float = np.nan) -> np.ndarray:
+    """A numeric Arrow column as doubles."""
+    return column.fill_null(missing).to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
 
 
-def nearest_centre(
-    values: Sequence[Column],
-    centres: Sequence[Sequence[float]],
-    dense_positions: Sequence[int] | None = None,
-    blocks: Sequence = (),
-    indexes: Sequence[Column] = (),
-) -> Column:
-    """Struct column (position, squared) of the nearest centre, computed in numpy."""
-    return nearest_centre_udf(centres, dense_positions, blocks)(*values, *indexes)
+def category_indexes(column: pa.Array) -> np.ndarray:
+    """A column of category indexes, -1 where there is none."""
+    return column.fill_null(-1).to_numpy(zero_copy_only=False).astype(np.int64, copy=False)

@@ -7,26 +7,24 @@ order, so index 0 is the most frequent value.  Every slot, indicators
 included, is divided by its sample standard deviation over the training rows,
 without centring; a slot whose deviation is 0 or undefined becomes 0.
 
-Fitting is two small aggregates over the training rows (category counts and
-numeric deviations); the results are model-sized and become literal
-expressions, so encoding a table is a narrow projection.
+A vocabulary is a table, numbered where it is sorted, and rows find the index
+of their value by joining it.  It may have any number of values: Spark sends a
+small one to every task and shuffles a large one.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farpoint.functions.vectors import scaled
-from farpoint.operators.scoring import complete
+from farpoint.operators.scoring import OneHotBlock, complete
 from farpoint.schema import CATEGORICAL_COLUMNS, FEATURE_INPUT_COLUMNS, NUMERIC_COLUMNS
-
-# Largest vocabulary kept as literals in the encoding expressions.
-MAX_VOCABULARY = 100_000
+from farpoint.session import stored
 
 
 def kept_rows(df: DataFrame, columns: Sequence[str] = FEATURE_INPUT_COLUMNS) -> DataFrame:
@@ -34,179 +32,140 @@ def kept_rows(df: DataFrame, columns: Sequence[str] = FEATURE_INPUT_COLUMNS) ->
     return df.where(complete(columns))
 
 
+def category_values(columns: Sequence[str] = CATEGORICAL_COLUMNS) -> Column:
+    """One (column_name, value) entry per categorical column of a row."""
+    return F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns]))
+
+
 def category_counts(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Row count of each (column_name, value) over several columns, in one shuffle.
 
-    Each row contributes one (column, value) pair per column; the grouped
-    count combines map-side, so a dominant value costs one partial count per task.
+    The grouped count combines per task, so a dominant value costs one partial
+    count per task.
     """
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
-    )
-    return (
-        df.select(pairs.alias("_p"))
-        .select("_p.column_name", "_p.value")
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
+    return df.select(category_values(columns).alias("_p")).groupBy("_p.column_name", "_p.value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def index_categories(counts: DataFrame) -> DataFrame:
     """Add ``idx``: position by descending count, ties by ascending binary value.
 
-    Runs on the per-value counts, whose size is the vocabulary's, not the data's.
+    The values are range-partitioned by that order.  Each part numbers its own,
+    and the parts' sizes, one row for each, say where a part starts.
     """
-    from pyspark.sql import Window
-
-    order = Window.partitionBy("column_name").orderBy(
-        F.col("n").desc(), F.col("value").cast("binary").asc()
-    )
-    return counts.withColumn("idx", (F.row_number().over(order) - 1).cast("int"))
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """Training values of one categorical column, in index order, with counts."""
+    order = ["column_name", F.desc("n"), F.col("value").cast("binary")]
+    placed = stored(counts.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "vocabulary-order")
+    part = F.shiftright("_id", 33)
+    parts = placed.groupBy("column_name", part.alias("_part")).agg(F.min("_id").alias("_first"), F.count("*").alias("_size"))
+    earlier = Window.partitionBy("column_name").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("column_name", "_part", (F.coalesce(F.sum("_size").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    numbered = placed.withColumn("_part", part).join(F.broadcast(parts), ["column_name", "_part"])
+    return numbered.select(*counts.columns, (F.col("_id") + F.col("_shift")).cast("int").alias("idx"))
 
-    column: str
-    values: tuple[str, ...]
-    counts: tuple[int, ...]
 
-    def indicators(self) -> list[Column]:
-        """One 0/1 double per value, 1.0 at the row's value."""
-        col = F.col(self.column)
-        return [(col == F.lit(v)).cast("double") for v in self.values]
-
-    def index(self) -> Column:
-        """Index of the row's value; null when the value is outside the vocabulary."""
-        if not self.values:
-            return F.lit(None).cast("int")
-        lookup = F.create_map(*[x for i, v in enumerate(self.values) for x in (F.lit(v), F.lit(i))])
-        return lookup[F.col(self.column)]
-
-    def known(self) -> Column:
-        """True when the row's value is in the vocabulary."""
-        return F.col(self.column).isin(list(self.values)) if self.values else F.lit(False)
+def indicator_deviation(count: Column, rows: int) -> Column:
+    """Sample standard deviation of a 0/1 slot that is 1 on ``count`` of ``rows`` rows; null below two rows."""
+    n = count.cast("double")
+    return F.sqrt(n * (rows - n) / (float(rows) * (rows - 1))) if rows > 1 else F.lit(None).cast("double")
 
 
 @dataclass(frozen=True)
 class Encoding:
-    """A fitted one-hot encoding with scaling statistics."""
+    """A fitted one-hot encoding with scaling statistics.
+
+    ``vocabulary`` has ``column_name``, ``value``, ``n``, ``idx``, ``deviation``
+    and ``on_value``, what the value's slot holds after scaling.
+    """
 
     numeric: tuple[str, ...]
-    vocabularies: tuple[Vocabulary, ...]
-    rows: int
     deviations: tuple[float | None, ...]
+    rows: int
+    sizes: dict[str, int]
+    vocabulary: DataFrame
 
     @property
     def categorical(self) -> tuple[str, ...]:
-        return tuple(v.column for v in self.vocabularies)
-
-    def slot_names(self) -> list[str]:
-        names = list(self.numeric)
-        for vocab in self.vocabularies:
-            names += [f"{vocab.column}={v}" for v in vocab.values]
-        return names
-
-    def raw_slots(self) -> list[Column]:
-        slots = [F.col(c).cast("double") for c in self.numeric]
-        for vocab in self.vocabularies:
-            slots += vocab.indicators()
-        return slots
-
-    def scaled_slots(self) -> list[Column]:
-        return [scaled(slot, s) for slot, s in zip(self.raw_slots(), self.deviations)]
+        return tuple(self.sizes)
 
     def input_columns(self) -> tuple[str, ...]:
         return self.numeric + self.categorical
 
-    def one_hot_blocks(self) -> list:
-        """The indicator slot runs of each categorical column, for sparse distances."""
-        from farpoint.operators.scoring import OneHotBlock
+    def indexed(self, df: DataFrame) -> DataFrame:
+        """Add each categorical value's index and scaled value; both are null for a value unseen in training."""
+        for column in self.sizes:
+            values = self.vocabulary.where(F.col("column_name") == column).select(
+                F.col("value").alias(f"_value_{column}"),
+                F.col("idx").alias(index_column(column)),
+                F.col("on_value").alias(f"_on_{column}"),
+            )
+            df = df.join(values, F.col(column) == F.col(f"_value_{column}"), "left").drop(f"_value_{column}")
+        return df
 
+    def known(self) -> Column:
+        """True when every categorical value of an indexed row occurs in training."""
+        return complete(index_column(c) for c in self.sizes)
+
+    def indicators(self, column: str, on: Column | None = None) -> Column:
+        """An indexed row's slots of one categorical column: ``on`` (1.0 unless given) at its value's index, else 0."""
+        index, size, zero = F.col(index_column(column)), self.sizes[column], F.lit(0.0)
+        one = F.array(F.lit(1.0) if on is None else on)
+        marked = F.concat(F.array_repeat(zero, index), one, F.array_repeat(zero, size - index - 1))
+        return F.when(index.isNull(), F.array_repeat(zero, size)).otherwise(marked)
+
+    def raw_slots(self) -> Column:
+        """All slots of an indexed row as one array."""
+        return F.concat(F.array(*[F.col(c).cast("double") for c in self.numeric]), *[self.indicators(c) for c in self.sizes])
+
+    def scaled_numeric(self) -> list[Column]:
+        return [scaled(F.col(c), s) for c, s in zip(self.numeric, self.deviations)]
+
+    def scaled_slots(self) -> Column:
+        """All slots of an indexed row, divided by their deviations, as one array."""
+        return F.concat(F.array(*self.scaled_numeric()), *[self.indicators(c, F.col(f"_on_{c}")) for c in self.sizes])
+
+    def one_hot_blocks(self) -> list[OneHotBlock]:
+        """The indicator slots of each categorical column, as a model's centres list them."""
+        table = self.vocabulary.select("column_name", "idx", "on_value").toArrow()
+        names, index, on = (table[c].to_numpy() for c in table.column_names)
         blocks = []
+        for column, size in self.sizes.items():
+            values = np.zeros(size)
+            values[index[names == column]] = on[names == column]
+            blocks.append(OneHotBlock(index_column(column), tuple(values.tolist())))
+        return blocks
+
+    def profile(self) -> DataFrame:
+        """``slot``, ``feature`` and ``stddev`` of every slot in order."""
+        rows = [(i, name, s) for i, (name, s) in enumerate(zip(self.numeric, self.deviations))]
+        profile = self.vocabulary.sparkSession.createDataFrame(rows, "slot int, feature string, stddev double")
         start = len(self.numeric)
-        for vocab in self.vocabularies:
-            size = len(vocab.values)
-            on_values = tuple(
-                0.0 if not s else 1.0 / s for s in self.deviations[start:start + size]
+        for column, size in self.sizes.items():
+            profile = profile.unionByName(
+                self.vocabulary.where(F.col("column_name") == column).select(
+                    (F.col("idx") + start).alias("slot"),
+                    F.concat(F.lit(f"{column}="), "value").alias("feature"),
+                    F.col("deviation").alias("stddev"),
+                )
             )
-            blocks.append(OneHotBlock(f"_index_{vocab.column}", start, on_values))
             start += size
-        return blocks
+        return profile
 
-    def known(self) -> Column:
-        """True when every categorical value of the row is in its vocabulary."""
-        condition = F.lit(True)
-        for vocab in self.vocabularies:
-            condition = condition & vocab.known()
-        return condition
-
-
-def fit_vocabularies(train: DataFrame, columns: Sequence[str], max_size: int = MAX_VOCABULARY) -> list[Vocabulary]:
-    """Vocabularies of several columns from one grouped count over the training rows."""
-    indexed = index_categories(category_counts(train.where(complete(columns)), columns))
-    # One bounded job: at most max_size + 1 values ever reach the driver.
-    rows = indexed.limit(max_size + 1).collect()
-    if len(rows) > max_size:
-        raise ValueError(f"category values exceed the vocabulary limit of {max_size}")
-    vocabularies = []
-    for column in columns:
-        members = sorted((r for r in rows if r["column_name"] == column), key=lambda r: r["idx"])
-        vocabularies.append(
-            Vocabulary(column, tuple(r["value"] for r in members), tuple(int(r["n"]) for r in members))
-        )
-    return vocabularies
-
-
-def indicator_deviation(count: int, rows: int) -> float | None:
-    """Sample standard deviation of a 0/1 slot that is 1 on ``count`` of ``rows`` rows."""
-    if rows < 2:
-        return None
-    return math.sqrt(count * (rows - count) / (rows * (rows - 1.0)))
+
+def index_column(column: str) -> str:
+    """Name of the column that holds a categorical column's value index."""
+    return f"_index_{column}"
 
 
 def fit_encoding(
     train: DataFrame,
     numeric: Sequence[str] = NUMERIC_COLUMNS,
     categorical: Sequence[str] = CATEGORICAL_COLUMNS,
-    max_size: int = MAX_VOCABULARY,
 ) -> Encoding:
-    """Fit vocabularies and slot deviations on the training rows with no null input.
-
-    One grouped aggregate does both: each row contributes one entry per
-    categorical column (counted per value) and one numeric entry (feeding
-    the deviations).  The per-value counts are vocabulary-sized and gathered
-    behind a limit; their order is settled on the driver.
-    """
-    kept = train.where(complete(list(numeric) + list(categorical)))
-    entries = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in categorical]
-    entries.append(F.struct(F.lit(None).cast("string").alias("column_name"), F.lit(None).cast("string").alias("value")))
-    numeric_entry = F.col("_e.column_name").isNull()
-    rows = (
-        kept.select(*[F.col(c) for c in numeric], F.explode(F.array(*entries)).alias("_e"))
-        .groupBy(F.col("_e.column_name").alias("column_name"), F.col("_e.value").alias("value"))
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.stddev_samp(F.when(numeric_entry, F.col(c).cast("double"))).alias(f"_s{j}") for j, c in enumerate(numeric)],
-        )
-        .limit(max_size + 2)
-        .collect()
-    )
-    if len(rows) > max_size + 1:
-        raise ValueError(f"category values exceed the vocabulary limit of {max_size}")
-    totals = [r for r in rows if r["column_name"] is None]
-    total_rows = int(totals[0]["_n"]) if totals else 0
-    deviations: list[float | None] = [
-        None if not totals or totals[0][f"_s{j}"] is None else float(totals[0][f"_s{j}"])
-        for j in range(len(numeric))
-    ]
-    vocabularies = []
-    for column in categorical:
-        members = sorted(
-            (r for r in rows if r["column_name"] == column), key=lambda r: (-r["_n"], r["value"].encode("utf-8"))
-        )
-        vocab = Vocabulary(column, tuple(r["value"] for r in members), tuple(int(r["_n"]) for r in members))
-        vocabularies.append(vocab)
-        deviations += [indicator_deviation(c, total_rows) for c in vocab.counts]
-    return Encoding(tuple(numeric), tuple(vocabularies), total_rows, tuple(deviations))
+    """Fit vocabularies and slot deviations on the training rows with no null input."""
+    kept = train.where(complete([*numeric, *categorical]))
+    totals = kept.agg(F.count("*").alias("_rows"), *[F.stddev_samp(F.col(c).cast("double")).alias(c) for c in numeric]).first()
+    rows = totals["_rows"]
+    indexed = index_categories(category_counts(kept, categorical)).withColumn("deviation", indicator_deviation(F.col("n"), rows))
+    on_value = F.when(F.col("deviation") > 0, 1 / F.col("deviation")).otherwise(0.0)
+    vocabulary = stored(indexed.withColumn("on_value", on_value), "vocabulary")
+    sizes = {r["column_name"]: r["count"] for r in vocabulary.groupBy("column_name").count().collect()}
+    return Encoding(tuple(numeric), tuple(totals[c] for c in numeric), rows, {c: sizes.get(c, 0) for c in categorical}, vocabulary)

@@ -6,20 +6,23 @@ text (the earliest received copy of that id); each round assigns every row to
 its nearest centre (ties to the lowest id) and moves each centre to the mean
 of its rows, an empty centre staying where it is.
 
-Each round is one scan with a grouped aggregate of k rows per model, partial
-per task, so the data never gathers in one place.  Several cluster counts fit
-side by side: every model is scored in the same scan.
+Each round is one scan.  A task adds up its own rows per cluster and returns
+only these sums, so the data never gathers in one place.  Several cluster
+counts fit side by side: every model is searched in the same scan.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.operators.scoring import CentreModel, OneHotBlock, Scaling, score
+from farpoint.functions.nearest import category_indexes, numbers
+from farpoint.operators.scoring import CentreModel, OneHotBlock, Scaling
 
 SLOT_PREFIX = "_slot"
 
@@ -33,23 +36,18 @@ def identity_scaling(width: int) -> Scaling:
     return Scaling({names: {n: 1.0 for n in names}})
 
 
-def slot_table(
-    df: DataFrame, slots: Sequence[Column], keep: Sequence[str] = (), blocks: Sequence[OneHotBlock] = ()
-) -> DataFrame:
+def slot_table(df: DataFrame, slots: Sequence[Column], keep: Sequence[str] = ()) -> DataFrame:
     """Project rows onto their feature slots, one double column per slot.
 
-    Slots inside one-hot ``blocks`` are left out: they are read through the
-    block's category index column, which ``keep`` should carry.
+    One-hot slots are not among them: they are read through category index
+    columns, which ``keep`` should carry.
     """
-    covered = {j for b in blocks for j in range(b.start, b.stop)}
-    named = [(s, n) for j, (s, n) in enumerate(zip(slots, slot_names(len(slots)))) if j not in covered]
-    return df.select(*keep, *[s.alias(n) for s, n in named])
+    return df.select(*keep, *[s.alias(n) for s, n in zip(slots, slot_names(len(slots)))])
 
 
-def slot_width(df: DataFrame, blocks: Sequence[OneHotBlock] = ()) -> int:
-    """Number of slots a slot table describes, one-hot block slots included."""
-    positions = [int(c[len(SLOT_PREFIX):]) for c in df.columns if c.startswith(SLOT_PREFIX)]
-    return max(positions + [b.stop - 1 for b in blocks] + [-1]) + 1
+def slot_columns(df: DataFrame) -> list[str]:
+    """The slot columns of a slot table, in order."""
+    return slot_names(sum(c.startswith(SLOT_PREFIX) for c in df.columns))
 
 
 def digest(key: str = "conn_id") -> Column:
@@ -80,25 +78,22 @@ def initial_centres(
     slots are rebuilt from the row's category index.
     """
     chosen = smallest_digests(slots, k, key)
-    width = slot_width(slots, blocks)
-    dense = [c for c in slots.columns if c.startswith(SLOT_PREFIX)]
-    fields = dense + [b.index_column for b in blocks]
+    dense = slot_columns(slots)
     firsts = (
         slots.where(digest(key).isin(chosen))
         .groupBy(digest(key).alias("_d"))
-        .agg(F.min(F.struct(F.col(order), *[F.col(n) for n in fields])).alias("_first"))
+        .agg(F.min(F.struct(order, *dense, *(b.index_column for b in blocks))).alias("_first"))
         .collect()
     )
     by_digest = {}
     for row in firsts:
-        first = row["_first"]
-        centre = [0.0] * width
-        for name in dense:
-            centre[int(name[len(SLOT_PREFIX):])] = float(first[name])
+        centre = [float(row["_first"][name]) for name in dense]
         for block in blocks:
-            index = first[block.index_column]
+            on = [0.0] * len(block.on_values)
+            index = row["_first"][block.index_column]
             if index is not None:
-                centre[block.start + index] = block.on_values[index]
+                on[index] = block.on_values[index]
+            centre += on
         by_digest[row["_d"]] = tuple(centre)
     return [by_digest[d] for d in chosen]
 
@@ -130,64 +125,64 @@ def lloyd(
     """Run Lloyd rounds for several models at once over a slot table.
 
     ``starts`` maps a model key (for example k) to its starting centres.
-    Every round scores all models in one scan and averages per (model,
-    cluster) in one grouped aggregate.
     """
-    width = slot_width(slots, blocks)
-    names = slot_names(width)
-    scaling = identity_scaling(width)
+    width = len(slot_columns(slots))
     fits = {key: LloydFit(list(centres), [0] * len(centres)) for key, centres in starts.items()}
-    index_columns = [b.index_column for b in blocks]
     for _ in range(rounds):
         models = [fit.model(key, width, blocks) for key, fit in fits.items()]
-        dense = models[0].dense_positions()
-        # Centres change every round, so the numpy search avoids recompiling code per round.
-        scored = score(slots, models, scaling, keep=[names[j] for j in dense] + index_columns, search="numpy")
-        numeric, block_counts = _round_statistics(scored, [names[j] for j in dense], blocks)
-        sizes = {key: [0] * len(fit.centres) for key, fit in fits.items()}
-        moved: dict[tuple[int, int], list[float]] = {}
-        for row in numeric:
-            key, cluster = int(row["model_id"]), int(row["prediction"])
-            centre = [0.0] * width
-            for j in dense:
-                centre[j] = float(row[names[j]])
-            moved[(key, cluster)] = centre
-            sizes[key][cluster] = int(row["n"])
-        for row in block_counts:
-            key, cluster = int(row["model_id"]), int(row["prediction"])
-            block = blocks[int(row["block"])]
-            position = int(row["idx"])
-            share = int(row["n"]) / sizes[key][cluster]
-            moved[(key, cluster)][block.start + position] = block.on_values[position] * share
-        for (key, cluster), centre in moved.items():
-            fits[key].centres[cluster] = tuple(centre)
-        for key in fits:
-            fits[key].sizes = sizes[key]
+        for key, (sizes, centres) in cluster_means(slots, models).items():
+            fits[key].sizes = sizes.tolist()
+            moved = zip(fits[key].centres, centres, sizes, strict=True)
+            fits[key].centres = [tuple(new.tolist()) if n else old for old, new, n in moved]
     return fits
 
 
-def _round_statistics(scored: DataFrame, dense: Sequence[str], blocks: Sequence[OneHotBlock]) -> tuple[list, list]:
-    """One grouped aggregate per round: per (model, cluster) row counts and dense means,
-    and per (model, cluster, block, category index) row counts.
+def cluster_means(slots: DataFrame, models: Sequence[CentreModel]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each model the rows nearest to every centre: how many there are, and their mean slot values.
 
-    Each scored row becomes one numeric entry (block -1) plus one entry per
-    one-hot block, so both kinds of statistic come from a single pass that
-    combines per task before the shuffle.
+    The models share their features and one-hot blocks.  A task returns one sum
+    per model, centre and slot, and none for slots that are 0 in all its rows.
     """
-    entries = [F.struct(F.lit(-1).alias("block"), F.lit(None).cast("int").alias("idx"))] + [
-        F.struct(F.lit(b).alias("block"), F.col(block.index_column).alias("idx")) for b, block in enumerate(blocks)
-    ]
-    numeric_entry = F.col("_e.block") == -1
-    rows = (
-        scored.select("model_id", "prediction", *dense, F.explode(F.array(*entries)).alias("_e"))
-        .where(numeric_entry | F.col("_e.idx").isNotNull())
-        .groupBy("model_id", "prediction", F.col("_e.block").alias("block"), F.col("_e.idx").alias("idx"))
-        .agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.when(numeric_entry, F.col(c))).alias(c) for c in dense])
-        .collect()
+    features, blocks = models[0].features, models[0].blocks
+    searches = [(m.model_id, m.search()) for m in models]
+    width = len(features) + sum(len(b.on_values) for b in blocks)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last column counts rows.
+        totals = [np.zeros((search.size, width + 1)) for _, search in searches]
+        for batch in batches:
+            values = [numbers(batch.column(i)) for i in range(len(features))]
+            indexes = [category_indexes(batch.column(len(features) + i)) for i in range(len(blocks))]
+            for (_, search), total in zip(searches, totals, strict=True):
+                position, _ = search.nearest(values, indexes)
+                total[:, width] += np.bincount(position, minlength=search.size)
+                for j, x in enumerate(values):
+                    total[:, j] += np.bincount(position, weights=x, minlength=search.size)
+                start = len(features)
+                for block, index in zip(blocks, indexes, strict=True):
+                    np.add.at(total, (position[index >= 0], start + index[index >= 0]), 1.0)
+                    start += len(block.on_values)
+        for (key, _), total in zip(searches, totals, strict=True):
+            centre, slot = np.nonzero(total)
+            columns = [np.full(len(centre), key), centre, slot, total[centre, slot]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["model_id", "centre", "slot", "total"])
+
+    rows = slots.select(*features, *(b.index_column for b in blocks))
+    found = (
+        rows.mapInArrow(sums, "model_id long, centre long, slot long, total double")
+        .groupBy("model_id", "centre", "slot")
+        .agg(F.sum("total").alias("total"))
+        .toArrow()
     )
-    numeric = [r for r in rows if r["block"] == -1]
-    counts = [r for r in rows if r["block"] != -1]
-    return numeric, counts
+    model_id, centre, slot, total = (found[c].to_numpy() for c in found.column_names)
+    on = np.concatenate(([1.0] * len(features), *(b.on_values for b in blocks)))
+    means = {}
+    for key, search in searches:
+        table, own = np.zeros((search.size, width + 1)), model_id == key
+        table[centre[own], slot[own]] = total[own]
+        sizes = table[:, width].astype(np.int64)
+        means[key] = sizes, table[:, :width] * on / np.maximum(sizes, 1)[:, None]
+    return means
 
 
 def fit_deterministic(

@@ -5,71 +5,49 @@ in scaled units: slot j of a row is its column ``features[j]`` divided by that
 column's sample standard deviation over the training rows that have no null
 in any of the model's features (0 when the deviation is 0 or undefined).
 
-Models are model-sized, never data-sized: they are read once, checked against
-a size bound, and compiled into column expressions.  Every model then scores a
-table in one scan, without joins; a row yields one output row per model whose
-features it has in full.  Thresholds and other per-cluster statistics are
-grouped aggregates with map-side combining, so a hot cluster costs one partial
-aggregate per task rather than a skewed shuffle.
+Models are read once and travel to the tasks with the search (see
+``farpoint.functions.nearest``); a model has to fit in a worker's memory.
+Every model then scores a table in one scan, without joins; a row yields one
+output row per model whose features it has in full.  Thresholds and other
+per-cluster statistics are grouped aggregates that combine per task, so a hot
+cluster costs one partial aggregate per task rather than a skewed shuffle.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from farpoint.functions.nearest import nearest_centre
-from farpoint.functions.vectors import (
-    complete_sql,
-    double_literal,
-    pick_sql,
-    quoted,
-    scaled,
-    scaled_sql,
-    squared_distance_sql,
-)
-from farpoint.session import prefer_jit_sized_code
-
-# Largest model table (centres, and total centre values) compiled into
-# expressions; a larger one is refused rather than built into an unbounded plan.
-MAX_MODEL_ROWS = 100_000
-MAX_MODEL_VALUES = 2_000_000
-# Centre values (centres times features) unrolled into generated code per
-# scan; models beyond this budget use the numpy search, keeping each
-# generated method well under the JVM's 64 KB limit.
-UNROLLED_TERMS = 600
+from farpoint.functions.nearest import CentreSearch, category_indexes, numbers
+from farpoint.functions.vectors import scaled
 
 
 @dataclass(frozen=True)
 class OneHotBlock:
     """A run of one-hot slots that a row's category index selects.
 
-    ``start`` is the first slot of the block among the model's features,
-    ``on_values`` the scaled value each slot takes when its category is the
-    row's, and ``index_column`` holds the row's 0-based category index (null
+    ``on_values`` holds the scaled value that each slot takes when its category
+    is the row's, and ``index_column`` the row's 0-based category index (null
     for a value outside the vocabulary, whose block is all zeros).
     """
 
     index_column: str
-    start: int
     on_values: tuple[float, ...]
 
-    @property
-    def stop(self) -> int:
-        return self.start + len(self.on_values)
-
 
 @dataclass(frozen=True)
 class CentreModel:
     """One stored k-means model: its features and centres, by cluster id.
 
-    With ``blocks``, the listed slot runs are one-hot: distances read the
-    row's category index instead of every slot, an exact rewrite of
-    sum((x - c)^2) over the block as sum(c^2) - c_i^2 + (on_i - c_i)^2.
+    A centre lists its values for ``features``, then those of each one-hot
+    block.
     """
 
     model_id: int
@@ -79,21 +57,14 @@ class CentreModel:
     centres: tuple[tuple[float, ...], ...]
     blocks: tuple[OneHotBlock, ...] = ()
 
-    def dense_positions(self) -> list[int]:
-        """Feature positions read slot by slot (those outside one-hot blocks)."""
-        covered = {j for b in self.blocks for j in range(b.start, b.stop)}
-        return [j for j in range(len(self.features)) if j not in covered]
-
-    def required(self) -> tuple[str, ...]:
-        """Features a row must have to be scored: those the distance reads slot by slot."""
-        return tuple(self.features[j] for j in self.dense_positions())
-
-    def unrolled_terms(self) -> int:
-        return len(self.centres) * (len(self.dense_positions()) + len(self.blocks))
-
     def centre(self, cluster_id: int) -> tuple[float, ...]:
         return self.centres[self.cluster_ids.index(cluster_id)]
 
+    def search(self) -> CentreSearch:
+        width = len(self.features) + sum(len(b.on_values) for b in self.blocks)
+        centres = np.array(self.centres, dtype=np.float64).reshape(-1, width)
+        return CentreSearch(centres, len(self.features), [np.array(b.on_values) for b in self.blocks])
+
 
 @dataclass(frozen=True)
 class Scaling:
@@ -109,27 +80,16 @@ class Scaling:
         return self.per_set[tuple(features)]
 
 
-def read_models(model_centers: DataFrame, max_values: int = MAX_MODEL_VALUES) -> list[CentreModel]:
-    """Read a table of stored centres into models, after checking its size.
+def read_models(model_centers: DataFrame) -> list[CentreModel]:
+    """Read a table of stored centres into models.
 
     The table has one row per model and centre: ``model_id``, ``k``,
     ``cluster_id``, ``feature_names`` and ``center``.  Repeated rows of one
     (model_id, cluster_id) are copies and count once.  A centre whose length
     differs from its feature list is an error, never truncated.
     """
-    # One bounded job: at most MAX_MODEL_ROWS + 1 rows ever reach the driver.
-    gathered = (
-        model_centers.select("model_id", "k", "cluster_id", "feature_names", "center")
-        .limit(MAX_MODEL_ROWS + 1)
-        .collect()
-    )
+    gathered = model_centers.select("model_id", "k", "cluster_id", "feature_names", "center").toArrow().to_pylist()
     rows = list({(r["model_id"], r["cluster_id"]): r for r in gathered}.values())
-    values = sum(len(r["center"] or ()) + len(r["feature_names"] or ()) for r in gathered)
-    if len(gathered) > MAX_MODEL_ROWS or values > max_values:
-        raise ValueError(
-            f"model table exceeds {MAX_MODEL_ROWS} centres or {max_values} values; "
-            "score it in parts"
-        )
     grouped: dict[int, list] = {}
     for row in rows:
         grouped.setdefault(int(row["model_id"]), []).append(row)
@@ -205,139 +165,74 @@ def score(
     scaling: Scaling,
     keep: Sequence[str] = (),
     thresholds: dict[int, dict[int, float]] | None = None,
-    search: str = "auto",
 ) -> DataFrame:
     """Score a table against every model in one scan.
 
     Returns ``keep`` columns plus ``model_id``, ``prediction`` and ``dist``:
     one row per input row and model whose features are all present.  With
     ``thresholds`` (per model, per cluster) it adds ``threshold`` and
-    ``anomaly``, 1 when dist is strictly greater than the threshold.
-
-    ``search`` is ``auto`` (unrolled generated code within a size budget,
-    numpy beyond it) or ``numpy`` (always numpy, for centres that change
-    every round of an iterative fit).  Compare distances only within one
-    search: the two sum in different orders.
+    ``anomaly``, 1 when dist is strictly greater than the threshold.  A dist
+    that is not a number is no anomaly.
 
-    The work is three narrow projections: squared distances to every centre,
-    then the nearest centre, then the outputs.  Staging them keeps each
-    distance array computed once per row and the generated code small.
+    Only feature columns go to Python.  The results leave through a generator,
+    so a later filter on them stays above it and no distance is computed twice.
     """
     if not models:
         raise ValueError("no models to score against")
-    prefer_jit_sized_code(df.sparkSession)
-    keep_cols = [F.col(c) for c in keep]
-    feature_sets = sorted({m.features for m in models})
-    set_of = {features: n for n, features in enumerate(feature_sets)}
-    required = {m.features: m.required() for m in models}
-    rows = df.where(F.expr(" OR ".join(complete_sql(required[f]) for f in feature_sets)))
-    # Stage 1: scaled slots, once per feature list, and whether the list is complete.
-    # Only slots some model reads one by one are projected (one-hot blocks are
-    # read through their category index).
-    read = {f: set() for f in feature_sets}
-    for model in models:
-        read[model.features].update(model.dense_positions())
-    slots = []
-    for n, features in enumerate(feature_sets):
-        deviations = scaling.deviations(features)
-        slots += [
-            F.expr(scaled_sql(f, deviations.get(f))).alias(f"_x{n}_{j}")
-            for j, f in enumerate(features)
-            if j in read[features]
-        ]
-        slots.append(F.expr(complete_sql(required[features])).alias(f"_c{n}"))
-    index_columns = sorted({b.index_column for m in models for b in m.blocks} - set(keep))
-    staged = rows.select(*keep_cols, *[F.col(c) for c in index_columns], *slots)
-    # Stage 2: squared distances from each row to each centre of each model.
-    # Narrow models unroll into generated code; wide ones search in numpy.
-    budget = UNROLLED_TERMS if search == "auto" else 0
-    distances = []
-    wide = set()
-    for i, model in enumerate(models):
-        n = set_of[model.features]
-        values = [f"_x{n}_{j}" for j in range(len(model.features))]
-        terms = model.unrolled_terms()
-        if terms <= budget:
-            budget -= terms
-            squared = "array(" + ", ".join(_centre_distance_sql(model, values, c) for c in model.centres) + ")"
-            distances.append(F.expr(f"CASE WHEN _c{n} THEN {squared} END").alias(f"_d{i}"))
-        else:
-            wide.add(i)
-            dense = model.dense_positions()
-            found = nearest_centre(
-                [F.col(values[j]) for j in dense],
-                model.centres,
-                dense,
-                model.blocks,
-                [F.col(b.index_column) for b in model.blocks],
-            )
-            distances.append(F.when(F.col(f"_c{n}"), found).alias(f"_d{i}"))
-    staged = staged.select(*keep_cols, *distances)
-    # Stage 3: the nearest centre; the first smallest, lowest id, wins ties.
-    nearest = []
-    for i in range(len(models)):
-        if i in wide:
-            nearest.append(F.expr(f"_d{i}.position").alias(f"_p{i}"))
-            nearest.append(F.expr(f"sqrt(_d{i}.squared)").alias(f"_m{i}"))
-        else:
-            nearest.append(F.expr(f"CAST(array_position(_d{i}, array_min(_d{i})) AS INT)").alias(f"_p{i}"))
-            nearest.append(F.expr(f"sqrt(array_min(_d{i}))").alias(f"_m{i}"))
-    staged = staged.select(*keep_cols, *nearest)
-
-    names = ["model_id", "prediction", "dist"]
+    dense = list(dict.fromkeys(f for m in models for f in m.features))
+    indexes = list(dict.fromkeys(b.index_column for m in models for b in m.blocks))
+    fields = "model_id: bigint, prediction: int, dist: double"
     if thresholds is not None:
-        names += ["threshold", "anomaly"]
-
-    def outputs(i: int, model: CentreModel) -> list[str]:
-        position, dist = f"_p{i}", f"_m{i}"
-        ids = [str(int(c)) for c in model.cluster_ids]
-        fields = [
-            f"CAST({int(model.model_id)} AS BIGINT) AS model_id",
-            f"CAST({pick_sql(position, ids)} AS INT) AS prediction",
-            f"{dist} AS dist",
-        ]
+        fields += ", threshold: double, anomaly: int"
+    scorer = _scorer(models, scaling, thresholds, dense, indexes)
+    found = F.arrow_udf(scorer, f"array<struct<{fields}>>")
+    inputs = [F.col(f).cast("double") for f in dense] + [F.col(i) for i in indexes]
+    complete_for_one = F.lit(False)
+    for features in {m.features for m in models}:
+        complete_for_one = complete_for_one | complete(features)
+    rows = df.where(complete_for_one).select(*keep, F.explode(found(*inputs)).alias("_scored"))
+    return rows.select(*keep, "_scored.*")
+
+
+def _scorer(models, scaling, thresholds, dense: list[str], indexes: list[str]):
+    """A function from feature columns to each row's list of results, one per model that can score it."""
+    plans = []
+    for model in models:
+        deviations = scaling.deviations(model.features)
+        limits = (thresholds or {}).get(model.model_id, {})
+        plans.append((
+            model.model_id,
+            np.array(model.cluster_ids, dtype=np.int32),
+            np.array([limits.get(c, 0.0) for c in model.cluster_ids], dtype=np.float64),
+            model.search(),
+            [(dense.index(f), deviations.get(f)) for f in model.features],
+            [len(dense) + indexes.index(b.index_column) for b in model.blocks],
+        ))
+
+    def results(*columns: pa.Array) -> pa.Array:
+        rows = len(columns[0])
+        raw = [numbers(c) for c in columns[: len(dense)]]
+        present = [c.is_valid().to_numpy(zero_copy_only=False) for c in columns[: len(dense)]]
+        scored = np.zeros((rows, len(plans)), dtype=bool)
+        cluster, dist, limit = (np.zeros((rows, len(plans)), dtype=kind) for kind in (np.int32, np.float64, np.float64))
+        for i, (_, ids, limits, search, features, blocks) in enumerate(plans):
+            complete_rows = np.logical_and.reduce([np.ones(rows, dtype=bool), *(present[j] for j, _ in features)])
+            values = [scaled_values(raw[j], deviation) for j, deviation in features]
+            position, dist[:, i] = search.nearest(values, [category_indexes(columns[b]) for b in blocks])
+            scored[:, i], cluster[:, i], limit[:, i] = complete_rows, ids[position], limits[position]
+        model_ids = np.tile(np.array([p[0] for p in plans], dtype=np.int64), (rows, 1))
+        out = {"model_id": model_ids[scored], "prediction": cluster[scored], "dist": dist[scored]}
         if thresholds is not None:
-            limits = thresholds.get(model.model_id, {})
-            threshold = pick_sql(position, [double_literal(limits.get(c, 0.0)) for c in model.cluster_ids])
-            fields += [
-                f"CAST({threshold} AS DOUBLE) AS threshold",
-                f"CAST(({dist} > {threshold} AND NOT isnan({dist})) AS INT) AS anomaly",
-            ]
-        return fields
-
-    # Outputs leave through a generator, even for one model: a later filter on
-    # dist or anomaly then stays above it instead of being pushed into the
-    # scan, where it would compute every distance a second time.
-    per_model = ", ".join(
-        f"CASE WHEN _p{i} IS NOT NULL THEN named_struct("
-        + ", ".join(f"'{f.rsplit(' AS ', 1)[1]}', {f.rsplit(' AS ', 1)[0]}" for f in outputs(i, m))
-        + ") END"
-        for i, m in enumerate(models)
-    )
-    return (
-        staged.select(*keep_cols, F.expr(f"explode(array({per_model}))").alias("_scored"))
-        .where(F.col("_scored").isNotNull())
-        .select(*keep_cols, *[F.col(f"_scored.{n}").alias(n) for n in names])
-    )
+            out |= {"threshold": limit[scored], "anomaly": (dist[scored] > limit[scored]).astype(np.int32)}
+        ends = np.concatenate(([0], np.cumsum(scored.sum(axis=1)))).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([pa.array(v) for v in out.values()], list(out)))
 
+    return results
 
-def _centre_distance_sql(model: CentreModel, values: Sequence[str], centre: Sequence[float]) -> str:
-    """SQL text: squared distance from a row's slots to one centre, one-hot blocks by lookup."""
-    dense = model.dense_positions()
-    parts = [squared_distance_sql([values[j] for j in dense], [centre[j] for j in dense])] if dense else []
-    for block in model.blocks:
-        block_centre = centre[block.start:block.stop]
-        all_off = sum(c * c for c in block_centre)
-        swaps = [(u - c) * (u - c) - c * c for u, c in zip(block.on_values, block_centre)]
-        index = quoted(block.index_column)
-        # The null test is explicit: element_at on a constant array does not
-        # return null for a null index.
-        lookup = (
-            f"CASE WHEN {index} IS NULL THEN 0.0D "
-            f"ELSE element_at(array({', '.join(double_literal(v) for v in swaps)}), {index} + 1) END"
-        )
-        parts.append(f"({double_literal(all_off)} + {lookup})" if swaps else double_literal(all_off))
-    return " + ".join(parts) if parts else "0.0D"
+
+def scaled_values(values: np.ndarray, deviation: float | None) -> np.ndarray:
+    """Values divided by their deviation; 0 when that is 0 or undefined."""
+    return values / deviation if deviation and math.isfinite(deviation) else np.zeros(len(values))
 
 
 def cluster_catalog(spark: SparkSession, models: Sequence[CentreModel]) -> DataFrame:
@@ -382,15 +277,15 @@ class Detector:
 
 
 def train_detector(
-    spark: SparkSession, models: Sequence[CentreModel], train: DataFrame
+    spark: SparkSession, models: Sequence[CentreModel], train: DataFrame, scaling: Scaling | None = None
 ) -> Detector:
-    """Fit scaling and per-cluster thresholds of stored models on a training table.
+    """Fit per-cluster thresholds of models on a training table, and their scaling unless it is given.
 
     Two passes over the training table: one aggregate for the deviations and
     one grouped aggregate (partial per task) for the thresholds.
     """
     models = list(models)
-    scaling = fit_scaling(train, models)
+    scaling = scaling or fit_scaling(train, models)
     grouped = (
         score(train, models, scaling)
         .groupBy("model_id", "prediction")

@@ -26,6 +26,7 @@ from farpoint.operators.kmeans import (
     slot_table,
     spread_for_iterations,
 )
+from farpoint.operators import trained
 from farpoint.operators.mllib_stages import kmeans_stage, preprocessing_stages, without_undefined
 from farpoint.operators.scoring import complete, score
 from farpoint.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
@@ -103,7 +104,7 @@ def k_sweep_deterministic(
 
 @dataclass
 class OneHotDetection:
-    """Flagged held-out rows plus how many held-out rows could not be encoded."""
+    """Flagged held-out rows, and how many had a null category or one unseen in training."""
 
     flagged: DataFrame
     skipped_rows: int
@@ -114,30 +115,29 @@ def onehot_detect(
 ) -> OneHotDetection:
     """Encode, scale, fit reproducible k-means, learn thresholds, flag held-out rows.
 
-    Held-out rows with a null input or a category unseen in training cannot
-    be encoded; they are skipped and counted.
+    Held-out rows with a null category or one unseen in training cannot be
+    encoded; they are skipped and counted.  So are rows with a null number,
+    without being counted.
     """
     encoding = fit_encoding(train)
     inputs = list(encoding.input_columns())
     blocks = encoding.one_hot_blocks()
-    indexes = [v.index().alias(b.index_column) for v, b in zip(encoding.vocabularies, blocks)]
-    kept = train.where(complete(inputs)).select("*", *indexes)
+    kept = encoding.indexed(train.where(complete(inputs)))
     index_names = [b.index_column for b in blocks]
-    slots = slot_table(kept, encoding.scaled_slots(), ["conn_id", "received_at", *index_names], blocks)
+    slots = slot_table(kept, encoding.scaled_numeric(), ["conn_id", "received_at", *index_names])
     slots = spread_for_iterations(slots).persist(StorageLevel.MEMORY_AND_DISK)
-    width = len(encoding.deviations)
+    width = len(encoding.numeric)
     try:
         fits = fit_deterministic(slots, [k], rounds, blocks=blocks)
-        dense = [c for c in slots.columns if c.startswith("_slot")]
-        stats = _final_assignment(slots.select(*index_names, *dense), fits, width, blocks).collect()
+        stats = _final_assignment(slots, fits, width, blocks).collect()
     finally:
         slots.unpersist()
     thresholds = {k: {int(r["prediction"]): float(r["max_dist"]) for r in stats}}
     model = fits[k].model(k, width, blocks)
-    encodable = complete(inputs) & encoding.known()
-    skipped = holdout.where(~encodable).count()
-    held = holdout.where(encodable).select("*", *indexes)
-    held_slots = slot_table(held, encoding.scaled_slots(), ["conn_id", *index_names], blocks)
+    indexed = encoding.indexed(holdout)
+    skipped = indexed.where(~encoding.known()).count()
+    held = indexed.where(complete(inputs) & encoding.known())
+    held_slots = slot_table(held, encoding.scaled_numeric(), ["conn_id", *index_names])
     flagged = (
         score(held_slots, [model], identity_scaling(width), ["conn_id"], thresholds)
         .where(F.col("anomaly") == 1)
@@ -149,10 +149,34 @@ def onehot_detect(
 def onehot_detect_deterministic(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out connections flagged by the reproducible one-hot detector (k 8, 3 rounds)."""
     result = onehot_detect(spark, read_table(spark, folder, "conn_log"), read_table(spark, folder, "conn_holdout"))
-    log.info("skipped %d held-out rows with a null input or an unseen category", result.skipped_rows)
+    log.info("skipped %d held-out rows with a null or unseen category", result.skipped_rows)
     return result.flagged
 
 
+def detect_with_trained_model(
+    spark: SparkSession, folder: str, out: str | None = None, overwrite: bool = False, k: int = 20, seed: int = 1
+) -> DataFrame:
+    """Train the one-hot detector, save it, and flag held-out connections with what is read back.
+
+    ``center`` gives the slots of the nearest centre: the numeric columns, then
+    the indicators of each categorical column.
+    """
+    out = out or work_folder(spark, "trained-detector")
+    if path_exists(spark, out) and not overwrite:
+        raise FileExistsError(f"detector folder {out} exists; pass overwrite=True to replace it")
+    log = read_table(spark, folder, "conn_log")
+    detector = trained.train(spark, log, k=k, seed=seed, partitions=spark.sparkContext.defaultParallelism)
+    trained.save(spark, detector, out, overwrite)
+    return flag_with_saved_model(spark, read_table(spark, folder, "conn_holdout"), out)
+
+
+def flag_with_saved_model(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
+    """Connections that the newest detector saved under ``path`` flags as anomalous."""
+    detector = trained.load(spark, path)
+    flagged = detector.flag(rows, ["conn_id"]).where(F.col("anomaly") == 1)
+    return flagged.join(detector.centres(spark), "prediction").select("conn_id", "prediction", "dist", "threshold", "center")
+
+
 def _complete_training(train: DataFrame) -> DataFrame:
     return without_undefined(train.drop(LABEL).where(complete(list(NUMERIC_COLUMNS) + list(CATEGORICAL_COLUMNS))))
 

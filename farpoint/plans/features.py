@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farpoint.operators.features import (
-    MAX_VOCABULARY,
     category_counts,
+    category_values,
     fit_encoding,
     index_categories,
     kept_rows,
@@ -21,7 +21,7 @@ from farpoint.operators.features import (
 from farpoint.operators.mllib_stages import fit_preprocessing, without_undefined
 from farpoint.operators.scoring import complete
 from farpoint.schema import CATEGORICAL_COLUMNS, FEATURE_INPUT_COLUMNS, LABEL, NUMERIC_COLUMNS
-from farpoint.session import work_folder
+from farpoint.session import stored, work_folder
 from farpoint.sources.tables import read_table
 
 
@@ -55,24 +55,22 @@ def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Indicator arrays of each categorical column over the training vocabulary."""
     train = read_table(spark, folder, "conn_log")
     encoding = fit_encoding(train)
-    return kept_rows(train).select(
-        "conn_id",
-        *[F.array(*v.indicators()).alias(f"{v.column}_vec") for v in encoding.vocabularies],
-    )
+    rows = encoding.indexed(kept_rows(train))
+    return rows.select("conn_id", *[encoding.indicators(c).alias(f"{c}_vec") for c in encoding.categorical])
 
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """Raw feature arrays: numeric columns then the indicator blocks."""
     train = read_table(spark, folder, "conn_log")
     encoding = fit_encoding(train)
-    return kept_rows(train).select("conn_id", F.array(*encoding.raw_slots()).alias("features_raw"))
+    return encoding.indexed(kept_rows(train)).select("conn_id", encoding.raw_slots().alias("features_raw"))
 
 
 def scale_features(spark: SparkSession, folder: str) -> DataFrame:
     """Feature arrays with every slot divided by its training standard deviation."""
     train = read_table(spark, folder, "conn_log")
     encoding = fit_encoding(train)
-    return kept_rows(train).select("conn_id", F.array(*encoding.scaled_slots()).alias("features"))
+    return encoding.indexed(kept_rows(train)).select("conn_id", encoding.scaled_slots().alias("features"))
 
 
 def densify_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,37 +86,23 @@ def densify_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_deviation_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Each slot's sample standard deviation over the training rows."""
-    encoding = fit_encoding(read_table(spark, folder, "conn_log"))
-    rows = [
-        (slot, name, s, None if s is None else s == 0.0)
-        for slot, (name, s) in enumerate(zip(encoding.slot_names(), encoding.deviations))
-    ]
-    return spark.createDataFrame(rows, "slot int, feature string, stddev double, constant boolean")
+    profile = fit_encoding(read_table(spark, folder, "conn_log")).profile()
+    return profile.withColumn("constant", F.col("stddev") == 0.0)
 
 
 def unseen_category_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out (row, column) pairs whose category never occurs in training, or is null.
 
-    The training values of each column are vocabulary-sized, so they are
-    gathered once (behind a size limit) and tested as a literal set: no join,
-    and no shuffle keyed on a value that may dominate the table.
+    Distinct held-out values are compared with the training ones first.  Few of
+    them are left, and rows are then matched with those alone.
     """
-    train = read_table(spark, folder, "conn_log")
+    seen = category_counts(read_table(spark, folder, "conn_log")).select("column_name", "value")
     holdout = read_table(spark, folder, "conn_holdout")
-    seen = category_counts(train).where(F.col("value").isNotNull()).limit(MAX_VOCABULARY + 1).collect()
-    if len(seen) > MAX_VOCABULARY:
-        raise ValueError(f"category values exceed the vocabulary limit of {MAX_VOCABULARY}")
-    pairs = F.explode(
-        F.array(
-            *[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in CATEGORICAL_COLUMNS]
-        )
-    )
-    held = holdout.select("conn_id", pairs.alias("_p")).select("conn_id", "_p.column_name", "_p.value")
-    known = F.lit(False)
-    for column in CATEGORICAL_COLUMNS:
-        values = sorted(r["value"] for r in seen if r["column_name"] == column)
-        known = known | ((F.col("column_name") == column) & F.col("value").isin(values))
-    return held.where(F.col("value").isNull() | ~known)
+    unseen = category_counts(holdout).select("column_name", "value").join(seen, ["column_name", "value"], "left_anti")
+    unseen = stored(unseen.where(F.col("value").isNotNull()).withColumn("_unseen", F.lit(True)), "unseen-categories")
+    held = holdout.select("conn_id", category_values().alias("_p")).select("conn_id", "_p.column_name", "_p.value")
+    matched = held.join(unseen, ["column_name", "value"], "left")
+    return matched.where(F.col("value").isNull() | F.col("_unseen")).select("conn_id", "column_name", "value")
 
 
 def null_columns(columns=FEATURE_INPUT_COLUMNS):

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -69,21 +69,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or []]
 
 
-# Spark's default ceiling on one generated method's bytecode, and the size
-# above which the JVM will not JIT-compile a method at all.
-DEFAULT_HUGE_METHOD_LIMIT = "65535"
-JIT_METHOD_LIMIT = "8000"
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, read from a new table in the shared folder.
 
-
-def prefer_jit_sized_code(spark: SparkSession) -> None:
-    """Let Spark split oversized generated code into methods the JVM compiles.
-
-    Scoring against many centres unrolls into long arithmetic.  When a fused
-    stage's method would exceed the JVM's JIT limit, Spark can fall back to
-    per-expression generated code split into small methods, which is much
-    faster than interpreting one huge method.  Results are unchanged.  A
-    limit the session already sets is left alone.
+    Lost executors don't lose it, and the planner knows its size.
     """
-    key = "spark.sql.codegen.hugeMethodLimit"
-    if spark.conf.get(key, DEFAULT_HUGE_METHOD_LIMIT) == DEFAULT_HUGE_METHOD_LIMIT:
-        spark.conf.set(key, JIT_METHOD_LIMIT)
+    folder = work_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -7,7 +7,6 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-import farpoint.operators.scoring as scoring
 from farpoint.operators.scoring import CentreModel, Scaling, score
 
 small_values = st.integers(min_value=-3, max_value=3).map(float)
@@ -36,12 +35,10 @@ def brute_force(model, row):
     return model.cluster_ids[best], math.sqrt(d[best])
 
 
-@pytest.mark.parametrize("unrolled", [True, False])
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(case=models_and_rows())
-def test_scoring_matches_brute_force(spark, monkeypatch, unrolled, case):
+def test_scoring_matches_brute_force(spark, case):
     width, model, rows = case
-    monkeypatch.setattr(scoring, "UNROLLED_TERMS", 10_000 if unrolled else 0)
     schema = ", ".join(f"f{j} double" for j in range(width))
     df = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], f"rid int, {schema}")
     scaling = Scaling({model.features: {f: 1.0 for f in model.features}})

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,15 +83,36 @@ def test_many_models_in_one_scan_match_one_at_a_time(spark):
     assert {r["prediction"] for r in together if r["model_id"] == 9} <= {0, 5}
 
 
-def test_wide_models_use_the_numpy_search_with_identical_results(spark, monkeypatch):
-    import farpoint.operators.scoring as scoring
+def test_thresholds_do_not_depend_on_the_models_beside(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, *map(float, rng.normal(size=2) * 7)) for i in range(500)]
+    df = spark.createDataFrame(rows, "id int, a double, b double")
+    wide = CentreModel(8, 300, FEATURES, tuple(range(300)), tuple(map(tuple, rng.normal(size=(300, 2)).tolist())))
+    alone, beside = train_detector(spark, [model()], df), train_detector(spark, [wide, model()], df)
+    assert alone.thresholds[7] == beside.thresholds[7]
+    assert alone.flag(df, ["id"]).where("anomaly = 1").count() == 0
 
-    df = spark.createDataFrame(TRAIN + [(h[0], h[1], h[2]) for h in HELD], "id int, a double, b double")
-    narrow = sorted(map(tuple, score(df, [model()], unscaled(), ["id"]).collect()))
-    monkeypatch.setattr(scoring, "UNROLLED_TERMS", 0)
-    wide = sorted(map(tuple, score(df, [model()], unscaled(), ["id"]).collect()))
-    assert [r[:3] for r in wide] == [r[:3] for r in narrow]
-    assert all(math.isclose(a[3], b[3], rel_tol=1e-12, abs_tol=1e-12) for a, b in zip(wide, narrow))
+
+def test_more_centres_than_one_search_block(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.normal(size=(120_000, 2)) * 100
+    stored = spark.createDataFrame(
+        [(1, 120_000, i, ["a", "b"], c) for i, c in enumerate(centres.tolist())],
+        "model_id bigint, k int, cluster_id int, feature_names array<string>, center array<double>",
+    )
+    points = rng.normal(size=(40, 2)) * 100
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(points.tolist())], "id int, a double, b double")
+    found = score(df, read_models(stored), unscaled(), ["id"]).orderBy("id").collect()
+    distances = ((points[:, None] - centres[None]) ** 2).sum(axis=2)
+    assert [r["prediction"] for r in found] == distances.argmin(axis=1).tolist()
+    assert [r["dist"] for r in found] == pytest.approx(np.sqrt(distances.min(axis=1)), rel=1e-12)
+
+
+def test_a_value_that_is_no_number_flags_nothing(spark):
+    df = spark.createDataFrame([(1, float("nan"), 1.0), (2, float("inf"), 1.0)], "id int, a double, b double")
+    rows = {r["id"]: r for r in score(df, [model()], unscaled(), ["id"], {7: {0: 1.0}}).collect()}
+    assert math.isnan(rows[1]["dist"]) and (rows[1]["prediction"], rows[1]["anomaly"]) == (0, 0)
+    assert rows[2]["dist"] == math.inf and rows[2]["anomaly"] == 1
 
 
 def test_euclidean_distance_laws(spark):
@@ -123,20 +145,19 @@ def test_one_hot_blocks_score_like_dense_slots(spark):
     # Slots: one numeric, then a 3-value one-hot block read through "_idx".
     on = (2.0, 0.5, 1.5)
     centres = ((0.0, 2.0, 0.0, 0.0), (1.0, 0.0, 0.25, 1.0), (4.0, 0.5, 0.5, 0.5))
-    block = OneHotBlock("_idx", 1, on)
+    block = OneHotBlock("_idx", on)
     features = ("x", "s1", "s2", "s3")
-    sparse = CentreModel(3, 3, features, (0, 1, 2), centres, (block,))
+    sparse = CentreModel(3, 3, ("x",), (0, 1, 2), centres, (block,))
     dense = CentreModel(3, 3, features, (0, 1, 2), centres)
     rows = [(i, float(x), idx) for i, (x, idx) in enumerate([(0, 0), (1, 1), (4, 2), (2, None), (3, 2)])]
     df = spark.createDataFrame(rows, "rid int, x double, _idx int")
     dense_df = df.selectExpr(
         "rid", "x", *[f"CASE WHEN _idx = {j} THEN {on[j]}D ELSE 0.0D END AS s{j + 1}" for j in range(3)]
     )
-    scaling = Scaling({features: {f: 1.0 for f in features}})
+    scaling = Scaling({features: {f: 1.0 for f in features}, ("x",): {"x": 1.0}})
     expected = {r["rid"]: (r["prediction"], r["dist"]) for r in score(dense_df, [dense], scaling, ["rid"]).collect()}
-    for search in ("auto", "numpy"):
-        got = {r["rid"]: (r["prediction"], r["dist"]) for r in score(df, [sparse], scaling, ["rid"], search=search).collect()}
-        assert got.keys() == expected.keys()
-        for rid in got:
-            assert got[rid][0] == expected[rid][0]
-            assert got[rid][1] == pytest.approx(expected[rid][1], rel=1e-12, abs=1e-12)
+    got = {r["rid"]: (r["prediction"], r["dist"]) for r in score(df, [sparse], scaling, ["rid"]).collect()}
+    assert got.keys() == expected.keys()
+    for rid in got:
+        assert got[rid][0] == expected[rid][0]
+        assert got[rid][1] == pytest.approx(expected[rid][1], rel=1e-12, abs=1e-12)
