@@ -250,7 +250,7 @@ def train_kmeans_sweep(
             kmeans = kmeans_stage(k).fit(features)
             model = PipelineModel(stages=list(prep.stages) + [kmeans])
             writer = model.write()
-            (writer.overwrite() if overwrite and save_mode(path, "overwrite") else writer).save(path)
+            (writer.overwrite() if overwrite and save_mode(spark, path, "overwrite") == "overwrite" else writer).save(path)
             centers, quality, total = _mllib_quality(PipelineModel(stages=[kmeans]), features, spark)
             report.append((k, centers, train_rows, quality, total))
     finally:

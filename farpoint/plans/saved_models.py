@@ -31,7 +31,7 @@ from farpoint.operators.detector_store import save_detector
 from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.sources.files import read_delimited, write_delimited
 from farpoint.sources.tables import read_table
-from farpoint.session import made_here, shared_folder, work_folder
+from farpoint.session import shared_folder, work_folder
 
 # Largest label table joined by broadcast; larger tables use a shuffle join.
 MAX_LABEL_ROWS = 100_000
@@ -447,15 +447,13 @@ def model_center_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_anomalies_delimited(
-    spark: SparkSession, folder: str, out: str | None = None, max_files: int = 200, mode: str | None = None
+    spark: SparkSession, folder: str, out: str | None = None, max_files: int = 200, mode: str = "overwrite"
 ) -> DataFrame:
     """Write each model's flagged held-out rows as headerless pipe-separated text; read it back.
 
-    By default the target is replaced when this run made it and must be new
-    otherwise.
+    Data that this run did not make is never replaced (see ``session.save_mode``).
     """
     out = out or work_folder(spark, "anomalies-text")
-    mode = mode or ("overwrite" if made_here(out) else "errorifexists")
     flagged = (
         _flag_holdout(spark, folder, ["conn_id", "src_host"])
         .where(F.col("anomaly") == 1)

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farpoint.session import made_here, work_folder
+from farpoint.session import work_folder
 
 # Largest number of per-day rows broadcast to every task (over 270 years of days).
 MAX_BROADCAST_DAYS = 100_000
@@ -31,12 +31,11 @@ def table_sink(
 ) -> DataFrame:
     """Write the held-out log with overwrite, then again with append; read the folder back.
 
-    Overwrite applies to a folder this run made (the default); a folder given
-    by the caller must be new.
+    A folder given by the caller must not hold data yet (see ``session.save_mode``).
     """
     out = out or work_folder(spark, "sink")
     holdout = read_table(spark, folder, "conn_holdout")
-    write_table(holdout, out, mode="overwrite" if made_here(out) else "errorifexists", max_files=max_files, fmt=fmt)
+    write_table(holdout, out, mode="overwrite", max_files=max_files, fmt=fmt)
     write_table(holdout, out, mode="append", max_files=max_files, fmt=fmt)
     return spark.read.format(fmt).load(out)
 

@@ -41,17 +41,18 @@ def made_here(path: str) -> bool:
     return any(path == f or path.startswith(f + "/") for f in _MADE_HERE)
 
 
-def save_mode(path: str, requested: str) -> str:
-    """The save mode to use: replacing is allowed only inside folders this run made.
+def save_mode(spark: SparkSession, path: str, requested: str) -> str:
+    """The save mode to use: existing data is replaced only inside folders this run made.
 
-    Any other existing data is never deleted; asking to overwrite it is an
-    error, so the caller removes it deliberately.
+    Other existing data is never deleted; asking to overwrite it is an error,
+    so the caller removes it deliberately.  A folder that doesn't exist yet has
+    nothing to lose.
     """
-    if requested == "overwrite" and not made_here(path):
-        raise PermissionError(
-            f"{path} was not created by this run; remove it first or write to a new folder"
-        )
-    return requested
+    if requested != "overwrite" or made_here(path):
+        return requested
+    if path_exists(spark, path):
+        raise PermissionError(f"{path} holds data that this run did not make; remove it first or write to a new folder")
+    return "errorifexists"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -62,6 +63,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder that this run made; the target must not exist yet."""
+    if not made_here(source) or path_exists(spark, target):
+        raise PermissionError(f"cannot move {source} to {target}")
+    paths = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (source, target)]
+    fs = paths[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(paths[1].getParent())
+    if not fs.rename(*paths):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """Existing paths that match a glob pattern, on the file system that holds them."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)

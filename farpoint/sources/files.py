@@ -10,11 +10,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farpoint.schema import record_schema
-from farpoint.session import save_mode
+from farpoint.session import matching_paths, move, save_mode, work_folder
 from farpoint.sources.landing import day_window
 
 SAVE_MODES = ("overwrite", "append", "ignore", "error", "errorifexists")
@@ -68,18 +69,33 @@ def read_day_folders(
     return spark.read.format(fmt).load(f"{base.rstrip('/')}/{{{days_glob}}}/*")
 
 
+def write_day_folders(rows: DataFrame, base: str, day: Column) -> None:
+    """Write each day's rows to its own folder ``base/yyyy/MM/dd``; rows without a day are left out.
+
+    All days are written in one pass, without a shuffle, so a busy day costs
+    more files and no slower task.  A day folder that
+    exists already is an error.
+    """
+    spark = rows.sparkSession
+    staging = work_folder(spark, "day-folders")
+    rows.withColumn("_day", F.date_format(day, "yyyy-MM-dd")).where("_day IS NOT NULL").write.partitionBy("_day").parquet(staging)
+    for folder in matching_paths(spark, f"{staging}/_day=*"):
+        name = folder.rstrip("/").rsplit("_day=", 1)[1]
+        move(spark, f"{staging}/_day={name}", f"{base.rstrip('/')}/{name.replace('-', '/')}")
+
+
 def write_table(
     df: DataFrame, path: str, mode: str = "errorifexists", max_files: int = 200, fmt: str = "parquet"
 ) -> None:
     """Write a table in at most ``max_files`` files, in any format and save mode.
 
-    ``overwrite`` replaces only a folder this run created (see ``save_mode``).
+    ``overwrite`` replaces data only where this run wrote it (see ``save_mode``).
     """
     if mode not in SAVE_MODES:
         raise ValueError(f"unknown save mode {mode!r}")
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    df.coalesce(max_files).write.format(fmt).mode(save_mode(path, mode)).save(path)
+    df.coalesce(max_files).write.format(fmt).mode(save_mode(df.sparkSession, path, mode)).save(path)
 
 
 def write_delimited(
@@ -97,7 +113,7 @@ def write_delimited(
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    df.coalesce(max_files).write.mode(save_mode(path, mode)).csv(path, sep=delimiter, header=header)
+    df.coalesce(max_files).write.mode(save_mode(df.sparkSession, path, mode)).csv(path, sep=delimiter, header=header)
 
 
 def read_delimited(
