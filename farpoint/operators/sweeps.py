@@ -1,7 +1,7 @@
-"""Counts over a sliding time window, and sessions by time gap, for keys of any size.
+"""Running counts, sliding windows, sessions and exact quantiles for keys of any size.
 
-Rows are range-partitioned by key and time, so a key with many rows spreads
-over many tasks, each holding one slice of its time.  A task sweeps its slice
+Rows are range-partitioned by key and time (or another number to order by), so
+a key with many rows spreads over many tasks, each holding one slice of it.  A task sweeps its slice
 in order and notes what it hands over at its two ends.  These notes, at most
 two for each task, are summed up and joined back to the slices.
 """
@@ -9,6 +9,7 @@ two for each task, are summed up and joined back to the slices.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +43,8 @@ def running_sums(batches: Iterator[pa.RecordBatch], sums: int) -> Iterator[pa.Re
     first = last = None
     carried, first_total = np.zeros(sums, dtype=np.int64), None
 
-    def as_batch(keys, times, kinds, values):
-        columns = [keys, pa.array(times, pa.int64()), pa.array(kinds, pa.int32()), *map(pa.array, values)]
+    def as_batch(keys, times, kind, values):
+        columns = [keys, times, pa.array(np.full(len(keys), kind, dtype=np.int32)), *map(pa.array, values)]
         return pa.RecordBatch.from_arrays([*columns, pa.array(np.full(len(keys), part, dtype=np.int32))], names)
 
     for batch in batches:
@@ -69,32 +70,36 @@ def running_sums(batches: Iterator[pa.RecordBatch], sums: int) -> Iterator[pa.Re
         if first_total is None and starts[1:].any():
             first_total = total[:, begins[begins > 0][0] - 1]
         last, carried = keys[rows - 1].as_py(), total[:, -1].copy()
-        entries = batch.column(2).to_numpy() == 0
-        yield as_batch(keys.filter(pa.array(entries)), batch.column(1).to_numpy()[entries], np.zeros(entries.sum()), total[:, entries])
+        entries, times = batch.column(2).to_numpy() == 0, batch.column(1)
+        yield as_batch(keys.filter(pa.array(entries)), times.filter(pa.array(entries)), 0, total[:, entries])
     if first is not None:
         ends = [(last, carried)] if first_total is None else [(first, first_total), (last, carried)]
-        yield as_batch(pa.array([k for k, _ in ends]), [0] * len(ends), [2] * len(ends), np.stack([v for _, v in ends], axis=1))
+        yield as_batch(pa.array([k for k, _ in ends]), pa.nulls(len(ends), times.type), 2, np.stack([v for _, v in ends], axis=1))
 
 
-def recent_sums(rows: DataFrame, key: Column, time: Column, span: int, sums: dict[str, Column]) -> DataFrame:
+def recent_sums(rows: DataFrame, key: Column, time: Column, span: int | None, sums: dict[str, Column]) -> DataFrame:
     """For each ``key`` and ``time`` that occurs: sums over the key's rows from ``time - span`` to ``time``, both included.
 
-    Times are whole numbers, such as microseconds, and so are the summed
-    values.  Rows enter the sum at their time and leave it after ``span``; the
-    sweep adds up both.
+    The summed values are whole numbers, and so are times, such as
+    microseconds.  Rows enter the sum at their time and leave it after
+    ``span``; the sweep adds up both.  Without a ``span`` they never leave, and
+    ``time`` may be any number to order by.
     """
     columns = [f"s{i}" for i in range(len(sums))]
     entering = rows.groupBy(key.alias("key"), time.alias("time")).agg(
         *(F.sum(value).cast("long").alias(c) for c, value in zip(columns, sums.values(), strict=True))
     )
-    leaving = entering.select("key", (F.col("time") + span).alias("time"), F.lit(1).alias("kind"), *((-F.col(c)).alias(c) for c in columns))
-    events = entering.select("key", "time", F.lit(0).alias("kind"), *columns).unionByName(leaving)
+    events = entering.withColumn("kind", F.lit(0))
+    if span is not None:
+        left = [(-F.col(c)).alias(c) for c in columns]
+        events = events.unionByName(entering.select("key", (F.col("time") + span).alias("time"), *left, F.lit(1).alias("kind")))
+    events = events.select("key", "time", "kind", *columns)
     # Of events at the same time, rows enter before others leave, as both ends of the window count.
     order, count = ["key", "time", "kind"], len(columns)
     swept = stored(
         events.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
             lambda batches: running_sums(batches, count),
-            "key string, time long, kind int, " + "".join(f"{c} long, " for c in columns) + "part int",
+            f"key string, time {events.schema['time'].dataType.simpleString()}, kind int, " + "".join(f"{c} long, " for c in columns) + "part int",
         ),
         "swept-events",
     )
@@ -102,3 +107,21 @@ def recent_sums(rows: DataFrame, key: Column, time: Column, span: int, sums: dic
     carried = swept.where("kind = 2").select("key", "part", *(F.sum(c).over(earlier).alias(f"_{c}") for c in columns))
     found = swept.where("kind = 0").join(F.broadcast(carried), ["key", "part"], "left")
     return found.select("key", "time", *((F.col(c) + F.coalesce(f"_{c}", F.lit(0))).alias(n) for c, n in zip(columns, sums, strict=True)))
+
+
+def session_numbers(rows: DataFrame, key: Column, time: Column, gap: int) -> DataFrame:
+    """``key``, ``time`` and ``session``: a key's times stay in one session while each comes at most ``gap`` after the one before."""
+    times = rows.select(key.alias("key"), time.alias("time")).distinct()
+    near = recent_sums(times, F.col("key"), F.col("time"), gap, {"near": F.lit(1)})
+    starts = (F.col("near") == 1).cast("int")
+    return recent_sums(near, F.col("key"), F.col("time"), None, {"session": starts})
+
+
+def quantiles(rows: DataFrame, key: Column, value: Column, shares: Sequence[Fraction]) -> DataFrame:
+    """Per ``key``: ``values``, for each share the smallest value that at least this share of the key's rows don't exceed."""
+    below = recent_sums(rows, key, value.cast("double"), None, {"rows": F.lit(1)})
+    total = below.groupBy("key").agg(F.max("rows").alias("_total"))
+    # rows / total >= share, in whole numbers
+    enough = [F.col("rows").cast("decimal(38,0)") * s.denominator >= F.col("_total").cast("decimal(38,0)") * s.numerator for s in shares]
+    reached = below.join(total, "key").groupBy("key")
+    return reached.agg(F.array(*(F.min(F.when(e, F.col("time"))) for e in enough)).alias("values"))

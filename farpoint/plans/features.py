@@ -20,6 +20,7 @@ from farpoint.operators.features import (
 )
 from farpoint.operators.mllib_stages import fit_preprocessing, without_undefined
 from farpoint.operators.scoring import complete
+from farpoint.operators.sweeps import recent_sums
 from farpoint.schema import CATEGORICAL_COLUMNS, FEATURE_INPUT_COLUMNS, LABEL, NUMERIC_COLUMNS
 from farpoint.session import stored, work_folder
 from farpoint.sources.tables import read_table
@@ -154,3 +155,37 @@ def heldout_category_drift(spark: SparkSession, folder: str) -> DataFrame:
         F.when(train_total > 0, F.col("train_n") / train_total).alias("train_share"),
         F.when(heldout_total > 0, F.col("heldout_n") / heldout_total).alias("heldout_share"),
     )
+
+
+def numeric_feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each numeric feature's distribution in held-out data has moved from training.
+
+    ``gap`` is the largest difference between the shares of training and
+    held-out values that are at most some number; ``outside`` counts held-out
+    values beyond all training values.  Nulls and NaN are left out.
+    """
+    parts = []
+    for name, is_train in (("conn_log", 1), ("conn_holdout", 0)):
+        values = F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in NUMERIC_COLUMNS])
+        parts.append(read_table(spark, folder, name).select(F.explode(values).alias("_v"), F.lit(is_train).alias("train")))
+    values = parts[0].unionByName(parts[1]).select("_v.*", "train").where("value IS NOT NULL AND NOT isnan(value)")
+    sums = {"train": F.col("train"), "heldout": 1 - F.col("train")}
+    below = recent_sums(values, F.col("feature"), F.col("value"), None, sums)
+    totals = below.groupBy("key").agg(F.max("train").alias("train_n"), F.max("heldout").alias("heldout_n"))
+    share = lambda part: F.try_divide(F.col(part), F.col(f"{part}_n"))
+    # Held-out values up to a number below all training values, and up to the largest training value.
+    under = F.max(F.when(F.col("train") == 0, F.col("heldout")))
+    within = F.min(F.when(F.col("train") == F.col("train_n"), F.col("heldout")))
+    found = below.join(totals, "key").groupBy("key").agg(
+        F.max(F.abs(share("train") - share("heldout"))).alias("gap"),
+        (F.coalesce(under, F.lit(0)) + F.max("heldout_n") - within).alias("outside"),
+    )
+    features = spark.createDataFrame([(c,) for c in NUMERIC_COLUMNS], "key string")
+    both = (F.col("train_n") > 0) & (F.col("heldout_n") > 0)
+    return features.join(totals, "key", "left").join(found, "key", "left").select(
+        F.col("key").alias("feature"),
+        F.coalesce("train_n", F.lit(0)).alias("train_n"),
+        F.coalesce("heldout_n", F.lit(0)).alias("heldout_n"),
+        F.when(both, F.col("gap")).alias("gap"),
+        F.when(both, F.col("outside")).alias("outside"),
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,13 +29,11 @@ from farpoint.operators.scoring import (
 )
 from farpoint.operators.detector_store import load_detector as load_saved_detector
 from farpoint.operators.detector_store import save_detector
+from farpoint.operators.sweeps import key_of, micros, quantiles, session_numbers
 from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.sources.files import read_delimited, write_delimited
 from farpoint.sources.tables import read_table
-from farpoint.session import shared_folder, work_folder
-
-# Largest label table joined by broadcast; larger tables use a shuffle join.
-MAX_LABEL_ROWS = 100_000
+from farpoint.session import shared_folder, stored, work_folder
 
 
 def load_models(spark: SparkSession, folder: str) -> list[CentreModel]:
@@ -256,37 +255,35 @@ def anomaly_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_attack_class(spark: SparkSession, folder: str, df: DataFrame, how: str) -> DataFrame:
+def _counts_by_class(spark: SparkSession, folder: str, flagged: DataFrame, counts: dict) -> DataFrame:
+    """``counts`` of flagged rows per model and attack class of their label; null without a known label.
+
+    Rows are counted per label first, so the join only sees one row for each
+    model and label, however common a label is.
+    """
     classes = read_table(spark, folder, "attack_classes").select("label", "attack_class")
-    if classes.count() <= MAX_LABEL_ROWS:
-        classes = F.broadcast(classes)
-    return df.join(classes, "label", how)
+    per_label = flagged.groupBy("model_id", "label").agg(*(c.alias(n) for n, c in counts.items()))
+    return per_label.join(classes, "label", "left").groupBy("model_id", "attack_class").agg(*(F.sum(n).alias(n) for n in counts))
 
 
 def detection_vs_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Scored and flagged held-out rows per model and attack class of their label."""
-    detector = load_detector(spark, folder)
-    holdout = _with_attack_class(spark, folder, read_table(spark, folder, "conn_holdout"), "left")
-    holdout = holdout.withColumn("attack_class", F.coalesce("attack_class", F.lit("unlabelled")))
-    return (
-        detector.flag(holdout, ["attack_class"])
-        .groupBy("model_id", "attack_class")
-        .agg(F.count(F.lit(1)).alias("scored"), F.sum("anomaly").cast("bigint").alias("flagged"))
-    )
+    counts = {"scored": F.count(F.lit(1)), "flagged": F.sum("anomaly")}
+    counted = _counts_by_class(spark, folder, _flag_holdout(spark, folder, ["label"]), counts)
+    return counted.withColumn("attack_class", F.coalesce("attack_class", F.lit("unlabelled")))
 
 
 def detection_precision_recall(spark: SparkSession, folder: str) -> DataFrame:
     """Precision and recall of each model's flags for attacks, on labelled held-out rows."""
     detector = load_detector(spark, folder)
-    labelled = _with_attack_class(spark, folder, read_table(spark, folder, "conn_holdout"), "inner")
-    labelled = labelled.withColumn("attack", (F.col("attack_class") != "benign").cast("int"))
-    flagged = detector.flag(labelled, ["attack"])
-    a, f = F.col("attack") == 1, F.col("anomaly") == 1
-    counts = flagged.groupBy("model_id").agg(
-        F.count(F.when(a & f, 1)).alias("tp"),
-        F.count(F.when(~a & f, 1)).alias("fp"),
-        F.count(F.when(a & ~f, 1)).alias("fn"),
-        F.count(F.when(~a & ~f, 1)).alias("tn"),
+    flagged = detector.flag(read_table(spark, folder, "conn_holdout"), ["label"])
+    counts = {"flagged": F.sum("anomaly"), "passed": F.sum(1 - F.col("anomaly"))}
+    attack = F.col("attack_class") != "benign"
+    counts = _counts_by_class(spark, folder, flagged, counts).groupBy("model_id").agg(
+        F.sum(F.when(attack, F.col("flagged"))).alias("tp"),
+        F.sum(F.when(~attack, F.col("flagged"))).alias("fp"),
+        F.sum(F.when(attack, F.col("passed"))).alias("fn"),
+        F.sum(F.when(~attack, F.col("passed"))).alias("tn"),
     )
     models = cluster_catalog(spark, detector.models).select("model_id").distinct()
     zero = F.lit(0).cast("bigint")
@@ -525,6 +522,100 @@ def score_and_log_run(
     return spark.read.parquet(metrics_path).where(F.col("run_at") == F.lit(run_at).cast("timestamp_ntz"))
 
 
+def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each feature adds to a flagged held-out row's distance from its nearest centre.
+
+    One row per flagged row and feature: its value, the centre's value in the
+    same unit, and the feature's share of the squared distance.
+    """
+    detector = load_detector(spark, folder)
+    features = list(dict.fromkeys(f for m in detector.models for f in m.features))
+    flagged = detector.flag(read_table(spark, folder, "conn_holdout"), ["conn_id", *features]).where(F.col("anomaly") == 1)
+    centres = [
+        (m.model_id, c, f, detector.scaling.deviations(m.features).get(f) or 0.0, x)
+        for m in detector.models for c in m.cluster_ids for f, x in zip(m.features, m.centre(c))
+    ]
+    centres = spark.createDataFrame(centres, "model_id bigint, prediction int, feature string, _s double, _centre double")
+    per_cluster = centres.groupBy("model_id", "prediction").agg(F.collect_list(F.struct("feature", "_s", "_centre")).alias("_features"))
+    values = F.create_map(*[x for f in features for x in (F.lit(f), F.col(f).cast("double"))])
+    parts = flagged.select("model_id", "conn_id", "prediction", "dist", values.alias("_values")).join(per_cluster, ["model_id", "prediction"])
+    value, s, centre = F.col("_values")[F.col("_f.feature")], F.col("_f._s"), F.col("_f._centre")
+    usable = (s > 0) & (s < float("inf"))
+    apart = F.when(usable, value / s).otherwise(0.0) - centre
+    return parts.withColumn("_f", F.explode("_features")).select(
+        "model_id", "conn_id", F.col("_f.feature").alias("feature"), value.alias("value"),
+        F.when(usable, centre * s).otherwise(0.0).alias("center_value"),
+        (apart * apart / (F.col("dist") * F.col("dist"))).alias("share"),
+    )
+
+
+INCIDENT_GAP = dt.timedelta(hours=24)
+
+
+def alert_incidents(spark: SparkSession, folder: str, gap: dt.timedelta = INCIDENT_GAP) -> DataFrame:
+    """Flagged held-out connections of a source host grouped into incidents.
+
+    Connections belong together while each comes at most ``gap`` after the one
+    before it, so analysts see one alert for a lasting attack.
+    """
+    columns = ["conn_id", "ts", "src_host", "dst_host"]
+    flagged = _flag_holdout(spark, folder, columns).where(F.col("anomaly") == 1)
+    flagged = stored(flagged.select("model_id", *columns, (F.col("dist") - F.col("threshold")).alias("excess")), "flagged")
+    return incidents(flagged, gap)
+
+
+def incidents(flagged: DataFrame, gap: dt.timedelta) -> DataFrame:
+    """One row per incident of flagged connections with ``model_id``, ``src_host``, ``dst_host``, ``conn_id``, ``ts`` and ``excess``."""
+    key = F.concat(F.col("model_id").cast("string"), F.lit("/"), key_of("src_host"))
+    keyed = flagged.select("*", key.alias("key"), micros("ts").alias("time"))
+    sessions = session_numbers(keyed, F.col("key"), F.col("time"), gap // dt.timedelta(microseconds=1))
+    return keyed.join(sessions, ["key", "time"]).groupBy("model_id", "src_host", "session").agg(
+        F.min("ts").alias("started_at"),
+        F.max("ts").alias("ended_at"),
+        F.countDistinct("conn_id").alias("connections"),
+        F.countDistinct("dst_host").alias("dst_hosts"),
+        F.max("excess").alias("max_excess"),
+    ).drop("session")
+
+
+TRADEOFF_SHARES = (0.9, 0.99, 0.999, 1.0)
+
+
+def threshold_tradeoff(spark: SparkSession, folder: str, shares=TRADEOFF_SHARES) -> DataFrame:
+    """What each model would flag if thresholds were lower quantiles of training distance.
+
+    One row per model and quantile: flagged held-out rows, attacks and benign
+    rows among them, and the share of all scored attacks that is flagged.
+    """
+    models, trained = _training_scores(spark, folder, keep=())
+    key = F.concat_ws("/", "model_id", "prediction")
+    exact = [Fraction(str(q)) for q in shares]
+    limits = {r["key"]: r["values"] for r in quantiles(trained, key, F.col("dist"), exact).collect()}
+    levels = [(m.model_id, c, limits.get(f"{m.model_id}/{c}", [0.0] * len(shares))) for m in models for c in m.cluster_ids]
+    levels = spark.createDataFrame(levels, "model_id bigint, prediction int, _limits array<double>")
+    scaling = fit_scaling(read_table(spark, folder, "conn_log"), models)
+    scored = score(read_table(spark, folder, "conn_holdout"), models, scaling, ["label"])
+    counts = {"scored": F.count(F.lit(1))}
+    for i in range(len(shares)):
+        above = (F.col("dist") > F.col("_limits")[i]) & ~F.isnan("dist")
+        counts[f"flagged{i}"] = F.sum(above.cast("int"))
+    counted = _counts_by_class(spark, folder, scored.join(levels, ["model_id", "prediction"]), counts)
+    each = F.explode(F.array(*[F.struct(F.lit(float(q)).alias("q"), F.col(f"flagged{i}").alias("flagged")) for i, q in enumerate(shares)]))
+    attack = F.col("attack_class") != "benign"
+    totals = counted.select("model_id", "attack_class", "scored", each.alias("_e")).groupBy("model_id", "_e.q").agg(
+        F.sum("_e.flagged").alias("flagged"),
+        F.sum(F.when(attack, F.col("_e.flagged"))).alias("attacks_flagged"),
+        F.sum(F.when(~attack, F.col("_e.flagged"))).alias("benign_flagged"),
+        F.sum(F.when(attack, F.col("scored"))).alias("_attacks"),
+    )
+    every = spark.createDataFrame([(m.model_id, float(q)) for m in models for q in shares], "model_id bigint, q double")
+    zero = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return every.join(totals, ["model_id", "q"], "left").select(
+        "model_id", "q", zero("flagged"), zero("attacks_flagged"), zero("benign_flagged"),
+        F.when(F.col("_attacks") > 0, F.col("attacks_flagged") / F.col("_attacks")).alias("recall"),
+    )
+
+
 def materialize_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every scored held-out row, checkpointed so later reports read it instead of rescoring.
 
