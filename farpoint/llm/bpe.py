@@ -26,8 +26,8 @@ from farpoint.llm.words import few_rows
 
 # How byte-level BPE vocabularies of this kind cut a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MOST_STATES = 60_000
-MOST_PIECES = 100_000
+MOST_STATES = 100_000
+MOST_PIECES = 130_000
 LONGEST_KEPT = 40
 
 
