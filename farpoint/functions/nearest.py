@@ -12,7 +12,7 @@ sum((x - c)^2) = sum(c^2) - c_i^2 + (on_i - c_i)^2.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,11 @@ class CentreSearch:
             start += len(on)
         self.size = len(centres)
 
-    def nearest(self, values: Sequence[np.ndarray], indexes: Sequence[np.ndarray] = ()) -> tuple[np.ndarray, np.ndarray]:
-        """(position, distance) for rows given by column; an index of -1 is a value without a slot.
-
-        A row with an undefined value has no defined distance: it gets NaN and position 0.
-        """
+    def squared_distances(
+        self, values: Sequence[np.ndarray], indexes: Sequence[np.ndarray] = ()
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """For each block of centres its first position and the squared distances of all rows to it."""
         rows = len((*values, *indexes)[0])
-        best, position = np.full(rows, np.inf), np.zeros(rows, dtype=np.int64)
         step = max(1, BLOCK_ENTRIES // max(rows, 1))
         for start in range(0, self.size, step):
             block = slice(start, start + step)
@@ -52,6 +50,26 @@ class CentreSearch:
                 total += difference * difference
             for table, index in zip(self.blocks, indexes, strict=True):
                 total += table[index, block]
+            yield start, total
+
+    def own_and_other(self, values: Sequence[np.ndarray], own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances to each row's ``own`` centre and to the nearest other one (infinite if there is none)."""
+        inside, outside = np.zeros(len(own)), np.full(len(own), np.inf)
+        for start, total in self.squared_distances(values):
+            here = np.flatnonzero((own >= start) & (own < start + total.shape[1]))
+            inside[here] = total[here, own[here] - start]
+            total[here, own[here] - start] = np.inf
+            outside = np.minimum(outside, total.min(axis=1))
+        return inside, outside
+
+    def nearest(self, values: Sequence[np.ndarray], indexes: Sequence[np.ndarray] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """(position, distance) for rows given by column; an index of -1 is a value without a slot.
+
+        A row with an undefined value has no defined distance: it gets NaN and position 0.
+        """
+        rows = len((*values, *indexes)[0])
+        best, position = np.full(rows, np.inf), np.zeros(rows, dtype=np.int64)
+        for start, total in self.squared_distances(values, indexes):
             found = total.argmin(axis=1)
             smallest = total[np.arange(rows), found]
             closer = ~(smallest >= best)

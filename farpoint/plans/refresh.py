@@ -11,9 +11,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.operators.daily_statistics import scaling_by_day, update_days
 from farpoint.operators.detector_store import save_detector
 from farpoint.operators.kmeans import lloyd, slot_table
 from farpoint.operators.scoring import CentreModel, Detector, complete, fit_scaling, read_models, scaled_features, train_detector
+from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.session import work_folder
 from farpoint.sources.files import read_day_folders, write_day_folders
 from farpoint.sources.tables import read_table
@@ -68,3 +70,16 @@ def refresh_models_from_day_folders(
     centres = [(m.model_id, c, list(m.centre(c))) for m in detector.models for c in m.cluster_ids]
     table = spark.createDataFrame(centres, "model_id bigint, cluster_id int, center array<double>")
     return detector.threshold_table(spark).join(table, ["model_id", "cluster_id"])
+
+
+def update_scaling_by_day(
+    spark: SparkSession, folder: str, days: Sequence[dt.date] | None = None, out: str | None = None
+) -> DataFrame:
+    """Training scaling as of every day on which connections arrived.
+
+    Only the rows that arrived on ``days`` are read (by default all of them);
+    their statistics are stored under ``out`` and added to those stored before.
+    """
+    out = out or work_folder(spark, "daily-statistics")
+    update_days(read_table(spark, folder, "conn_log"), "received_at", NUMERIC_COLUMNS, out, days)
+    return scaling_by_day(spark, out)

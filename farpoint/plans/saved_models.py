@@ -27,8 +27,10 @@ from farpoint.operators.scoring import (
     score,
     train_detector,
 )
+from farpoint.operators.components import connected_components
 from farpoint.operators.detector_store import load_detector as load_saved_detector
 from farpoint.operators.detector_store import save_detector
+from farpoint.operators.silhouette import row_silhouettes
 from farpoint.operators.sweeps import key_of, micros, quantiles, session_numbers
 from farpoint.schema import NUMERIC_COLUMNS
 from farpoint.sources.files import read_delimited, write_delimited
@@ -578,6 +580,54 @@ def incidents(flagged: DataFrame, gap: dt.timedelta) -> DataFrame:
     ).drop("session")
 
 
+def attack_campaigns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that flagged held-out connections link, directly or through others, as one campaign per group."""
+    columns = ["conn_id", "ts", "src_host", "dst_host"]
+    flagged = _flag_holdout(spark, folder, columns).where(F.col("anomaly") == 1)
+    return campaigns(stored(flagged.select("model_id", *columns), "flagged"))
+
+
+def campaigns(flagged: DataFrame) -> DataFrame:
+    """One row per campaign of flagged connections with ``model_id``, ``conn_id``, ``ts``, ``src_host`` and ``dst_host``.
+
+    A campaign is named after its first host.  Models are kept apart.
+    """
+    host = lambda c: F.struct("model_id", F.col(c).alias("host"))
+    components = connected_components(flagged.select(host("src_host").alias("a"), host("dst_host").alias("b")))
+    components = stored(components, "campaigns")
+
+    def in_campaign(rows: DataFrame) -> DataFrame:
+        return rows.join(components, "node", "left").withColumn("_campaign", F.coalesce("component", "node"))
+
+    nodes = flagged.select(F.explode(F.array(host("src_host"), host("dst_host"))).alias("node")).distinct()
+    sizes = in_campaign(nodes).groupBy("_campaign").agg(F.count(F.lit(1)).alias("hosts"))
+    seen = in_campaign(flagged.withColumn("node", host("src_host"))).groupBy("_campaign").agg(
+        F.countDistinct("conn_id").alias("connections"), F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")
+    )
+    return sizes.join(seen, "_campaign").select(
+        "_campaign.model_id", F.col("_campaign.host").alias("campaign"), "hosts", "connections", "started_at", "ended_at"
+    )
+
+
+def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each stored model separates its clusters on the training log.
+
+    A cluster's silhouette is the mean over its rows, null without rows;
+    ``model_silhouette`` is the mean over all rows of the model.
+    """
+    models, train = load_models(spark, folder), read_table(spark, folder, "conn_log")
+    rows = row_silhouettes(train, models, fit_scaling(train, models))
+    per_cluster = rows.groupBy("model_id", F.col("prediction").alias("cluster_id")).agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("silhouette").alias("_sum")
+    )
+    of_model = Window.partitionBy("model_id")
+    return cluster_catalog(spark, models).join(per_cluster, ["model_id", "cluster_id"], "left").select(
+        "model_id", "cluster_id", F.coalesce("rows", F.lit(0)).alias("rows"),
+        (F.col("_sum") / F.col("rows")).alias("silhouette"),
+        (F.sum("_sum").over(of_model) / F.sum("rows").over(of_model)).alias("model_silhouette"),
+    )
+
+
 TRADEOFF_SHARES = (0.9, 0.99, 0.999, 1.0)
 
 
