@@ -18,6 +18,7 @@ id.  Exactly repeated rows count once.  An empty table gives no rows.
 from __future__ import annotations
 
 import heapq
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -30,6 +31,16 @@ from pyspark.sql import functions as F
 
 BLOCK = "dims int, ids binary, original binary, small binary, scales binary, residues binary"
 TILE_QUERIES = 256
+# Rows in a work unit at most, on average: a task keeps heaps for all its queries, candidates pass through.
+GROUP_QUERIES = 1 << 16
+GROUP_CANDIDATES = 1 << 20
+
+
+def distinct_rows(ids: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Positions of the first of each group of equal rows."""
+    if len(np.unique(ids)) == len(ids):
+        return np.arange(len(ids))
+    return np.array(list({(i, row.tobytes()): n for n, (i, row) in reversed([*enumerate(zip(ids, x, strict=True))])}.values()))
 
 
 def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,7 +55,8 @@ def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, names = x[usable], ids.filter(here).to_numpy()[usable].astype("int64")
             if not len(x):
                 continue
-            exact = x.astype("float64")
+            first = distinct_rows(names, x)
+            names, exact = names[first], x[first].astype("float64")
             scales = np.abs(exact).max(axis=1) / 127
             small = np.rint(exact / scales[:, None]).astype("int8")
             residues = np.linalg.norm(exact - small * scales[:, None], axis=1)
@@ -96,14 +108,17 @@ def nearest_neighbours(
     k: int = 20,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
-    grid: tuple[int, int] = (2, 6),
+    grid: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The k nearest other rows of every query row: query_id, rank, vec_id, score.
 
     ``grid`` is the number of query groups and candidate groups; each pair of
     groups is a unit of work, and each block is copied once for each group of
-    the other side.  Raise both with the number of vectors.
+    the other side.  By default it follows from the number of rows.
     """
+    if grid is None:
+        n, asked = vectors.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
+        grid = max(2, math.ceil(asked / GROUP_QUERIES)), max(6, math.ceil(n / GROUP_CANDIDATES))
     rows = vectors.select(
         F.col(id_column).cast("long").alias("id"),
         F.col(vector_column).alias("vector"),

@@ -39,3 +39,10 @@ def test_ties_and_unusable_vectors(spark):
         assert collected(nearest_neighbours(df, F.col("vec_id") % 5 == 0, k=k)) == brute_force(rows, lambda i: i % 5 == 0, k)
     assert nearest_neighbours(df.limit(0), F.lit(True)).count() == 0
     assert collected(nearest_neighbours(df.union(df), F.col("vec_id") == 5, k=9)) == brute_force(rows, lambda i: i == 5, 9)
+
+
+def test_rows_repeated_inside_a_block(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=6).tolist()) for i in range(80)]
+    df = spark.createDataFrame(rows + rows, "vec_id long, embedding array<double>").coalesce(1)
+    assert collected(nearest_neighbours(df, F.col("vec_id") % 8 == 0, k=20)) == brute_force(rows, lambda i: i % 8 == 0, 20)
