@@ -27,7 +27,7 @@ def finite(features: Sequence[str]) -> Column:
 
 
 def day_statistics(rows: DataFrame, day: Column, features: Sequence[str]) -> DataFrame:
-    """One row per day and feature, over the rows whose features are all finite, in one scan."""
+    """One row per day and feature, in one scan."""
     count = F.count(F.lit(1))
 
     def measured(feature: str) -> Column:
@@ -41,7 +41,7 @@ def day_statistics(rows: DataFrame, day: Column, features: Sequence[str]) -> Dat
             F.max(value).alias("most"),
         )
 
-    grouped = rows.where(finite(features)).groupBy(day.alias("day")).agg(F.array(*map(measured, features)).alias("_all"))
+    grouped = rows.groupBy(day.alias("day")).agg(F.array(*map(measured, features)).alias("_all"))
     return grouped.select("day", F.inline("_all"))
 
 
@@ -57,12 +57,13 @@ def update_days(
 ) -> None:
     """Store the statistics of ``days`` under ``path``, in place of older ones; by default of every day that ``rows`` has.
 
+    Only rows whose features are all finite count.
     A named day without rows loses the statistics it had.
     """
     spark = rows.sparkSession
     if days is not None:
         rows = rows.where(on_days(time, rows, days))
-    found = day_statistics(rows, F.to_date(time), features)
+    found = day_statistics(rows.where(finite(features)), F.to_date(time), features)
     if days is not None:
         named = spark.createDataFrame([(d, f) for d in days for f in features], "day date, feature string")
         found = named.distinct().join(found, ["day", "feature"], "left").fillna(0, ["rows"])

@@ -43,6 +43,8 @@ def category_counts(df: DataFrame, columns: Sequence[str] = CATEGORICAL_COLUMNS)
     The grouped count combines per task, so a dominant value costs one partial
     count per task.
     """
+    if not columns:
+        return df.sparkSession.createDataFrame([], "column_name string, value string, n bigint")
     return df.select(category_values(columns).alias("_p")).groupBy("_p.column_name", "_p.value").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -312,6 +312,8 @@ class Detector:
     scaling: Scaling
     thresholds: dict[int, dict[int, float]]
     sizes: dict[int, dict[int, int]]
+    # Summed training distances; a detector that was loaded has none.
+    sums: dict[int, dict[int, float]] = field(default_factory=dict)
 
     def flag(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Score a table; adds model_id, prediction, dist, threshold, anomaly."""
@@ -341,12 +343,14 @@ def train_detector(
     grouped = (
         score(train, models, scaling)
         .groupBy("model_id", "prediction")
-        .agg(F.count(F.lit(1)).alias("rows"), F.max("dist").alias("threshold"))
+        .agg(F.count(F.lit(1)).alias("rows"), F.max("dist").alias("threshold"), F.sum("dist").alias("sum"))
         .collect()
     )
     thresholds: dict[int, dict[int, float]] = {m.model_id: {} for m in models}
     sizes: dict[int, dict[int, int]] = {m.model_id: {} for m in models}
+    sums: dict[int, dict[int, float]] = {m.model_id: {} for m in models}
     for row in grouped:
         thresholds[row["model_id"]][row["prediction"]] = float(row["threshold"])
         sizes[row["model_id"]][row["prediction"]] = int(row["rows"])
-    return Detector(models, scaling, thresholds, sizes)
+        sums[row["model_id"]][row["prediction"]] = float(row["sum"])
+    return Detector(models, scaling, thresholds, sizes, sums)

@@ -12,7 +12,8 @@ unless its column had no usable deviation in training and so counts as 0.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from farpoint.operators.detector_store import newest_version, save_tables
 from farpoint.operators.features import Encoding, fit_encoding, index_column, kept_rows
 from farpoint.operators.mllib_stages import kmeans_stage
-from farpoint.operators.scoring import CentreModel, Detector, Scaling, train_detector
+from farpoint.operators.scoring import CentreModel, Detector, OneHotBlock, Scaling, train_detector
 from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
 MODEL_ID = 0
@@ -51,13 +52,34 @@ class TrainedDetector:
         return spark.createDataFrame(rows, "prediction int, center array<double>")
 
 
-def with_centres(encoding: Encoding, centres) -> tuple[CentreModel, Scaling]:
-    """The model of an encoding's slots with the given centres, and its scaling."""
-    model = CentreModel(
-        MODEL_ID, len(centres), encoding.numeric, tuple(range(len(centres))),
-        tuple(tuple(map(float, c)) for c in centres), tuple(encoding.one_hot_blocks()),
-    )
-    return model, Scaling({encoding.numeric: dict(zip(encoding.numeric, encoding.deviations))})
+@dataclass(frozen=True)
+class TrainedSweep:
+    """Detectors of several k over the same encoding; each model's id is its k."""
+
+    encoding: Encoding
+    detector: Detector
+
+    def flag(self, df: DataFrame, keep=()) -> DataFrame:
+        """Score the complete rows with every model in one scan."""
+        rows = self.encoding.indexed(kept_rows(df, self.encoding.input_columns()))
+        return self.detector.flag(rows, keep)
+
+    def single(self, k: int) -> TrainedDetector:
+        """The detector with the model fitted for ``k``."""
+        all_k = self.detector
+        (model,) = (replace(m, model_id=MODEL_ID) for m in all_k.models if m.model_id == k)
+        per_cluster = ({MODEL_ID: values[k]} for values in (all_k.thresholds, all_k.sizes, all_k.sums))
+        return TrainedDetector(self.encoding, Detector([model], all_k.scaling, *per_cluster))
+
+
+def with_centres(encoding: Encoding, centres, blocks: tuple[OneHotBlock, ...]) -> CentreModel:
+    """The model of an encoding's slots with the given centres."""
+    points = tuple(tuple(map(float, c)) for c in centres)
+    return CentreModel(MODEL_ID, len(points), encoding.numeric, tuple(range(len(points))), points, blocks)
+
+
+def encoding_scaling(encoding: Encoding) -> Scaling:
+    return Scaling({encoding.numeric: dict(zip(encoding.numeric, encoding.deviations))})
 
 
 def slot_vectors(encoding: Encoding, indexed: DataFrame) -> DataFrame:
@@ -65,7 +87,7 @@ def slot_vectors(encoding: Encoding, indexed: DataFrame) -> DataFrame:
     columns = [index_column(c) for c in encoding.categorical]
     encoded = [f"{c}_slots" for c in columns]
     stages = [
-        OneHotEncoder(inputCols=columns, outputCols=encoded, dropLast=False),
+        *([OneHotEncoder(inputCols=columns, outputCols=encoded, dropLast=False)] if columns else []),
         VectorAssembler(inputCols=[*encoding.numeric, *encoded], outputCol="_raw"),
         StandardScaler(inputCol="_raw", outputCol="features", withStd=True, withMean=False),
     ]
@@ -75,11 +97,11 @@ def slot_vectors(encoding: Encoding, indexed: DataFrame) -> DataFrame:
     return Pipeline(stages=stages).fit(rows).transform(rows).select("features")
 
 
-def train(
-    spark: SparkSession, log: DataFrame, numeric=NUMERIC_COLUMNS, categorical=CATEGORICAL_COLUMNS,
-    k: int = 20, seed: int = 1, partitions: int | None = None,
-) -> TrainedDetector:
-    """Fit encoding, k-means centres and thresholds on the complete rows of a log.
+def train_sweep(
+    spark: SparkSession, log: DataFrame, ks: Sequence[int], numeric=NUMERIC_COLUMNS, categorical=CATEGORICAL_COLUMNS,
+    seed: int = 1, partitions: int | None = None,
+) -> TrainedSweep:
+    """Fit one encoding, centres for each of ``ks``, and all their thresholds in one scan, on the complete rows of a log.
 
     k-means reads its vectors in every iteration.  ``partitions`` spreads them
     first, where the log's files are too few for the cluster's cores.
@@ -88,11 +110,20 @@ def train(
     rows = encoding.indexed(kept_rows(log, encoding.input_columns()))
     vectors = slot_vectors(encoding, rows.repartition(partitions) if partitions else rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centres = kmeans_stage(k, seed).fit(vectors).clusterCenters()
+        centres = {k: kmeans_stage(k, seed).fit(vectors).clusterCenters() for k in ks}
     finally:
         vectors.unpersist()
-    model, scaling = with_centres(encoding, centres)
-    return TrainedDetector(encoding, train_detector(spark, [model], rows, scaling))
+    blocks, scaling = tuple(encoding.one_hot_blocks()), encoding_scaling(encoding)
+    models = [replace(with_centres(encoding, found, blocks), model_id=k) for k, found in centres.items()]
+    return TrainedSweep(encoding, train_detector(spark, models, rows, scaling))
+
+
+def train(
+    spark: SparkSession, log: DataFrame, numeric=NUMERIC_COLUMNS, categorical=CATEGORICAL_COLUMNS,
+    k: int = 20, seed: int = 1, partitions: int | None = None,
+) -> TrainedDetector:
+    """The detector of a sweep over one ``k``."""
+    return train_sweep(spark, log, [k], numeric, categorical, seed, partitions).single(k)
 
 
 def save(spark: SparkSession, trained: TrainedDetector, path: str, overwrite: bool = False) -> str:
@@ -120,7 +151,8 @@ def load(spark: SparkSession, path: str) -> TrainedDetector:
         tuple(r["feature"] for r in numeric), tuple(r["deviation"] for r in numeric),
         numeric[0]["rows"] if numeric else 0, {r["feature"]: r["size"] for r in categorical}, read("vocabulary"),
     )
-    model, scaling = with_centres(encoding, [r["center"] for r in read("centres").orderBy("prediction").collect()])
+    centres = [r["center"] for r in read("centres").orderBy("prediction").collect()]
+    model, scaling = with_centres(encoding, centres, tuple(encoding.one_hot_blocks())), encoding_scaling(encoding)
     limits = read("thresholds").collect()
     thresholds = {MODEL_ID: {r["cluster_id"]: r["threshold"] for r in limits}}
     return TrainedDetector(encoding, Detector([model], scaling, thresholds, {MODEL_ID: {r["cluster_id"]: r["rows"] for r in limits}}))

@@ -9,6 +9,7 @@ same centres on any engine and any partitioning, which makes it checkable.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,10 +32,14 @@ from farpoint.operators.mllib_stages import kmeans_stage, preprocessing_stages,
 from farpoint.operators.scoring import complete, score
 from farpoint.schema import CATEGORICAL_COLUMNS, LABEL, NUMERIC_COLUMNS
 from farpoint.session import path_exists, save_mode, work_folder
+from farpoint.sources import run_metrics
 from farpoint.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# Cluster counts that the sweeps compare.
+SWEEP_KS = tuple(range(20, 101, 10))
+
 # Numeric features of the reproducible fits.
 SWEEP_FEATURES = (
     "duration", "src_bytes", "dst_bytes", "count", "srv_count", "serror_rate", "rerror_rate",
@@ -220,7 +225,7 @@ def kmeans_fit(spark: SparkSession, folder: str, k: int = 20, seed: int = 1) ->
 def train_kmeans_sweep(
     spark: SparkSession,
     folder: str,
-    ks=tuple(range(20, 101, 10)),
+    ks=SWEEP_KS,
     out: str | None = None,
     overwrite: bool = False,
     fraction: float = 1.0,
@@ -258,3 +263,64 @@ def train_kmeans_sweep(
     return spark.createDataFrame(
         report, "k int, centers int, train_rows bigint, score double, total_distance double"
     )
+
+
+def train_kmeans_sweep_numeric(
+    spark: SparkSession,
+    folder: str,
+    ks=SWEEP_KS,
+    out: str | None = None,
+    metrics_path: str | None = None,
+    overwrite: bool = False,
+    seed: int = 1,
+) -> DataFrame:
+    """Fit k-means on the scaled numeric columns for each k, save each detector, report and log its quality.
+
+    Each k has a folder of its own under ``out``, with scaling, centres and
+    thresholds.  An existing one is an error unless ``overwrite``, which adds a
+    newer version to it.  One row per k is appended to the run metrics.
+    """
+    out = out or work_folder(spark, "numeric-sweep")
+    metrics_path = metrics_path or work_folder(spark, "run-metrics")
+    folders = {k: f"{out}/k={k}" for k in ks}
+    taken = [path for path in folders.values() if path_exists(spark, path)]
+    if taken and not overwrite:
+        raise FileExistsError(f"model folder {taken[0]} exists; pass overwrite=True to add a newer version")
+    started, run_at = time.monotonic(), run_metrics.now()
+    training = read_table(spark, folder, "conn_log")
+    sweep = trained.train_sweep(
+        spark, training, ks, categorical=(), seed=seed, partitions=spark.sparkContext.defaultParallelism
+    )
+    duration = time.monotonic() - started
+    report, metrics = [], []
+    for k, path in folders.items():
+        single = sweep.single(k)
+        trained.save(spark, single, path, overwrite)
+        sizes, sums = single.detector.sizes[trained.MODEL_ID], single.detector.sums[trained.MODEL_ID]
+        centers, rows, total = len(single.model.centres), sum(sizes.values()), sum(sums.values())
+        quality = sum(sums[c] / sizes[c] for c in sizes) / centers
+        report.append((k, centers, rows, quality, total))
+        metrics.append((None, "kmeans_numeric_scaled", k, rows, quality, total, centers - len(sizes), run_at, duration))
+    run_metrics.append_run(spark, metrics_path, run_at, metrics)
+    return spark.createDataFrame(report, "k int, centers int, train_rows bigint, score double, total_distance double")
+
+
+def choose_k_by_detection(spark: SparkSession, folder: str, ks=SWEEP_KS, seed: int = 1) -> DataFrame:
+    """What one-hot detectors of different k would flag in labelled held-out traffic, to choose the k to deploy.
+
+    Attacks are rows whose label is listed in a class other than benign.
+    """
+    training, holdout = (read_table(spark, folder, t) for t in ("conn_log", "conn_holdout"))
+    sweep = trained.train_sweep(spark, training, ks, seed=seed, partitions=spark.sparkContext.defaultParallelism)
+    by_label = sweep.flag(holdout, [LABEL]).groupBy("model_id", LABEL).agg(
+        F.count("*").alias("_rows"), F.sum("anomaly").alias("_flagged")
+    )
+    attacks = read_table(spark, folder, "attack_classes").where("attack_class != 'benign'")
+    attacks = attacks.select(LABEL, F.lit(True).alias("_attack")).distinct()
+    of_k = by_label.join(attacks, LABEL, "left").groupBy(F.col("model_id").cast("int").alias("k")).agg(
+        F.sum("_rows").alias("scored"),
+        F.sum(F.when(F.col("_attack"), F.col("_rows"))).alias("attacks"),
+        F.sum("_flagged").alias("flagged"),
+        F.sum(F.when(F.col("_attack"), F.col("_flagged"))).alias("attacks_flagged"),
+    )
+    return spark.createDataFrame([(k,) for k in ks], "k int").join(of_k, "k", "left").fillna(0)

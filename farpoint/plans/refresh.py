@@ -11,6 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.operators.backtest import backtest
 from farpoint.operators.daily_statistics import scaling_by_day, update_days
 from farpoint.operators.detector_store import save_detector
 from farpoint.operators.kmeans import lloyd, slot_table
@@ -83,3 +84,14 @@ def update_scaling_by_day(
     out = out or work_folder(spark, "daily-statistics")
     update_days(read_table(spark, folder, "conn_log"), "received_at", NUMERIC_COLUMNS, out, days)
     return scaling_by_day(spark, out)
+
+
+def backtest_daily_detection(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """What every stored model would have flagged each day, with scaling and thresholds from the ``days`` days before.
+
+    All stored connections take part, on the day of their event.
+    """
+    models = read_models(read_table(spark, folder, "model_centers"))
+    features = sorted({f for m in models for f in m.features})
+    log, later = (read_table(spark, folder, t).select("ts", *features) for t in ("conn_log", "conn_holdout"))
+    return backtest(log.unionByName(later), "ts", models, days)

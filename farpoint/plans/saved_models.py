@@ -33,6 +33,7 @@ from farpoint.operators.detector_store import save_detector
 from farpoint.operators.silhouette import row_silhouettes
 from farpoint.operators.sweeps import key_of, micros, quantiles, session_numbers
 from farpoint.schema import NUMERIC_COLUMNS
+from farpoint.sources import run_metrics
 from farpoint.sources.files import read_delimited, write_delimited
 from farpoint.sources.tables import read_table
 from farpoint.session import shared_folder, stored, work_folder
@@ -494,7 +495,7 @@ def score_and_log_run(
     """
     metrics_path = metrics_path or work_folder(spark, "run-metrics")
     started = time.monotonic()
-    run_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_at = run_metrics.now()
     models, scored = _training_scores(spark, folder, keep=())
     stats = _per_cluster(spark, models, scored).collect()
     duration = time.monotonic() - started
@@ -516,12 +517,7 @@ def score_and_log_run(
             run_at,
             duration,
         ))
-    schema = (
-        "model_id bigint, technique string, k int, rows_scored bigint, mean_of_means double, "
-        "total_distance double, empty_clusters int, run_at timestamp_ntz, duration_s double"
-    )
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(metrics_path)
-    return spark.read.parquet(metrics_path).where(F.col("run_at") == F.lit(run_at).cast("timestamp_ntz"))
+    return run_metrics.append_run(spark, metrics_path, run_at, rows)
 
 
 def explain_anomalies(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,14 +5,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farpoint.operators.sweeps import quantiles
 from farpoint.session import work_folder
-
-# Largest number of per-day rows broadcast to every task (over 270 years of days).
-MAX_BROADCAST_DAYS = 100_000
-from farpoint.sources.files import read_delimited, read_path, read_paths, write_delimited, write_table
+from farpoint.sources.files import read_path, read_paths, write_table
 from farpoint.sources.tables import read_table, table_path
 
 
@@ -82,57 +80,27 @@ def dedupe_connections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_arrival_profile(
-    spark: SparkSession, folder: str, late_after_s: float = 3600.0, quantile: float = 0.99, accuracy: int = 10_000
+    spark: SparkSession, folder: str, late_after_s: float = 3600.0, quantile: float = 0.99
 ) -> DataFrame:
     """Per event day: rows, late rows, the largest delay and the exact 99th percentile delay.
 
     The percentile is the smallest delay d with at least that share of the
-    day's delays at most d, i.e. the ceil(q * rows)-th smallest.  It is exact
-    without sorting a whole day in one task: an approximate quantile brackets
-    it (rank error below 1/accuracy), one pass counts the delays below the
-    bracket, and only the few delays inside the bracket are ranked.
+    day's delays at most d.  Equal delays of a day are counted before they are
+    sorted, and a day with many different delays spreads over many tasks.
     """
     log = read_table(spark, folder, "conn_log").where(F.col("ts").isNotNull() & F.col("received_at").isNotNull())
     delays = log.select(
         F.to_date("ts").alias("day"),
         (F.expr("timestampdiff(MICROSECOND, ts, received_at)") / F.lit(1_000_000.0)).alias("delay"),
     )
-    share = Fraction(quantile).limit_denominator(1_000_000)
-    margin = 3.0 / accuracy
-    bounds = [max(quantile - margin, 0.0), min(quantile + margin, 1.0)]
     summary = delays.groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("delay") > late_after_s, 1)).alias("late_rows"),
         F.max("delay").alias("max_delay_s"),
-        F.percentile_approx("delay", bounds, accuracy).alias("_bracket"),
-    ).select(
-        "day", "rows", "late_rows", "max_delay_s",
-        F.col("_bracket")[0].alias("_lo"),
-        F.col("_bracket")[1].alias("_hi"),
-        # ceil(rows * q) in integers, so no rounding moves the rank.
-        F.expr(f"(rows * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-        .cast("bigint").alias("_rank"),
-    )
-    # One bracket per day: gathered behind a row limit and broadcast when within
-    # it, otherwise joined by a shuffle.
-    brackets = summary.select("day", "_lo", "_hi")
-    gathered = brackets.limit(MAX_BROADCAST_DAYS + 1).collect()
-    if len(gathered) <= MAX_BROADCAST_DAYS:
-        brackets = F.broadcast(spark.createDataFrame(gathered, "day date, _lo double, _hi double"))
-    bracketed = delays.join(brackets, "day")
-    below = bracketed.groupBy("day").agg(F.count(F.when(F.col("delay") < F.col("_lo"), 1)).alias("_below"))
-    inside = bracketed.where((F.col("delay") >= F.col("_lo")) & (F.col("delay") <= F.col("_hi")))
-    position = F.row_number().over(Window.partitionBy("day").orderBy("delay"))
-    chosen = (
-        inside.select("day", "delay", position.alias("_pos"))
-        .join(below, "day")
-        .join(summary.select("day", "_rank"), "day")
-        .where(F.col("_pos") + F.col("_below") == F.col("_rank"))
-        .select("day", F.col("delay").alias("p99_delay_s"))
-    )
-    return summary.join(chosen, "day", "left").select(
-        "day", "rows", "late_rows", "max_delay_s", "p99_delay_s"
     )
+    reached = quantiles(delays, F.col("day").cast("string"), F.col("delay"), [Fraction(str(quantile))])
+    exact = reached.select(F.col("key").cast("date").alias("day"), F.col("values")[0].alias("p99_delay_s"))
+    return summary.join(exact, "day")
 
 
 def run_history_compact(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,11 +117,3 @@ def latest_run_per_k(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select(
         "technique", "k", "_latest.run_id", "_latest.score", "_latest.total_distance", "_latest.started_at"
     )
-
-
-def export_delimited(
-    spark: SparkSession, rows: DataFrame, out: str, max_files: int = 200, mode: str = "errorifexists"
-) -> DataFrame:
-    """Write rows as headerless pipe-separated text and read them back with their schema."""
-    write_delimited(rows, out, mode=mode, max_files=max_files)
-    return read_delimited(spark, out, rows.schema)

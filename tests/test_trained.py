@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from farpoint.operators import trained
+from farpoint.operators import features, trained
 from farpoint.operators.detector_store import versions
 from farpoint.plans import clustering
 from farpoint.schema import NUMERIC_COLUMNS
@@ -48,3 +48,37 @@ def test_saving_again_keeps_the_older_version(spark, scratch):
     again = trained.load(spark, scratch)
     assert again.model == fitted.model and again.detector.thresholds == fitted.detector.thresholds
     assert sorted(again.flag(log, ["x"]).collect()) == sorted(fitted.flag(log, ["x"]).collect())
+
+
+def test_numeric_sweep_reports_what_its_saved_models_give(spark, small, scratch):
+    metrics = f"{scratch}/metrics"
+    report = clustering.train_kmeans_sweep_numeric(spark, small, ks=(3, 5), out=f"{scratch}/models", metrics_path=metrics)
+    log = spark.read.parquet(f"{small}/conn_log.parquet")
+    complete = log.dropna(subset=list(NUMERIC_COLUMNS)).count()
+    for row in report.collect():
+        saved = trained.load(spark, f"{scratch}/models/k={row['k']}")
+        assert saved.encoding.sizes == {} and len(saved.model.centres) == row["centers"] <= row["k"]
+        # Null text columns don't keep a row from being scored.
+        scored = saved.flag(log.withColumn("service", F.lit(None).cast("string")))
+        clusters = scored.groupBy("prediction").agg(F.count("*").alias("n"), F.sum("dist").alias("sum"), F.max("anomaly").alias("any")).collect()
+        assert sum(c["n"] for c in clusters) == row["train_rows"] == complete and not any(c["any"] for c in clusters)
+        assert row["total_distance"] == pytest.approx(sum(c["sum"] for c in clusters), rel=1e-9)
+        assert row["score"] == pytest.approx(sum(c["sum"] / c["n"] for c in clusters) / row["centers"], rel=1e-9)
+    logged = {(r["technique"], r["k"], r["total_distance"]) for r in spark.read.parquet(metrics).collect()}
+    assert logged == {("kmeans_numeric_scaled", r["k"], r["total_distance"]) for r in report.collect()}
+    with pytest.raises(FileExistsError):
+        clustering.train_kmeans_sweep_numeric(spark, small, ks=(5, 7), out=f"{scratch}/models", metrics_path=metrics)
+
+
+def test_choice_of_k_counts_attacks_by_label(spark, small):
+    found = {r["k"]: r for r in clustering.choose_k_by_detection(spark, small, ks=(2, 6)).collect()}
+    holdout = features.kept_rows(spark.read.parquet(f"{small}/conn_holdout.parquet"))
+    attack = spark.read.parquet(f"{small}/attack_classes.parquet").where("attack_class != 'benign'").select("label")
+    attacks = holdout.join(attack, "label", "left_semi").count()
+    assert set(found) == {2, 6}
+    for row in found.values():
+        assert (row["scored"], row["attacks"]) == (holdout.count(), attacks)
+        assert 0 < row["attacks_flagged"] <= row["flagged"] <= row["scored"]
+    # One model alone flags what it flags beside others.
+    alone = trained.train(spark, spark.read.parquet(f"{small}/conn_log.parquet"), k=6, partitions=spark.sparkContext.defaultParallelism)
+    assert alone.flag(holdout).where("anomaly = 1").count() == found[6]["flagged"]
