@@ -1,4 +1,4 @@
-"""Cutting a plan's lineage by writing it to the shared folder, and bit maps of fixed size."""
+"""Cutting a plan's lineage by writing it to the shared folder, and bit maps of bounded size."""
 
 from __future__ import annotations
 
@@ -19,12 +19,21 @@ def saved(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def bit_map(values: DataFrame, column: str | Column, bits: int = 24) -> np.ndarray:
-    """Which low ``bits`` of 64-bit values occur, as 2**bits packed bits.
+def map_bits(rows: int) -> int:
+    """The size, as a power of two, at which ``rows`` values fill at most a sixteenth of a bit map.
 
-    Its size is fixed, whatever the number of values: words are combined on
-    the executors and at most 2**(bits - 6) of them reach the driver.
+    It is never over 128 MB.  Beyond 67 million values a map fills up and rules out less.
     """
+    return min(max(24, (16 * rows - 1).bit_length()), 30)
+
+
+def bit_map(values: DataFrame, column: str | Column) -> np.ndarray:
+    """Which low bits of 64-bit values occur, as packed bits; a power of two that follows the number of rows.
+
+    ``values`` are counted first, so they should be saved.  Words are combined
+    on the executors and only words with bits set reach the driver.
+    """
+    bits = map_bits(values.count())
     value = F.col(column) if isinstance(column, str) else column
     slot = value.bitwiseAND((1 << bits) - 1)
     words = (
