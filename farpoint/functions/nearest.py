@@ -2,9 +2,9 @@
 
 Squared differences are added feature by feature, for a block of centres at
 once, and each row keeps the smallest sum so far.  The first smallest one
-wins, so ties go to the lowest position.  SQL expressions add them in the same
-order, so a row's distance is the same to the last bit wherever it is computed,
-and a training row at its cluster's threshold compares equal to it.
+wins, so ties go to the lowest position.  The order of additions never changes,
+so a row's distance is the same to the last bit wherever it is computed, and a
+training row at its cluster's threshold compares equal to it.
 
 One-hot slots are read through a row's category index: over such a block,
 sum((x - c)^2) = sum(c^2) - c_i^2 + (on_i - c_i)^2.

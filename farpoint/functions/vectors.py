@@ -54,57 +54,3 @@ def scaled(value: Column, deviation: float | None) -> Column:
     if deviation == 1.0:
         return value.cast("double")
     return value.cast("double") / F.lit(float(deviation))
-
-
-# SQL-text forms of the same expressions.  A model with hundreds of centre
-# values becomes one parsed expression per column instead of thousands of
-# separate column objects, which keeps building the plan cheap.
-
-
-def double_literal(value: float) -> str:
-    """An exact Spark SQL double literal (shortest round-trip digits, ``D`` suffix)."""
-    value = float(value)
-    if not math.isfinite(value):
-        return f"CAST('{value}' AS DOUBLE)"
-    return f"{value!r}D" if value >= 0 else f"({value!r}D)"
-
-
-def quoted(name: str) -> str:
-    """A column name quoted for Spark SQL."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def complete_sql(columns: Sequence[str]) -> str:
-    """SQL text: true when none of the columns is null."""
-    if not columns:
-        return "true"
-    return "(" + " AND ".join(f"{quoted(c)} IS NOT NULL" for c in columns) + ")"
-
-
-def scaled_sql(column: str, deviation: float | None) -> str:
-    """SQL text: the column divided by its deviation, 0 when that is 0 or unknown."""
-    if not deviation or not math.isfinite(deviation):
-        return "0.0D"
-    if deviation == 1.0:
-        return f"CAST({quoted(column)} AS DOUBLE)"
-    return f"CAST({quoted(column)} AS DOUBLE) / {double_literal(deviation)}"
-
-
-def squared_distance_sql(columns: Sequence[str], point: Sequence[float]) -> str:
-    """SQL text: sum of squared differences between columns and a fixed point."""
-    if len(columns) != len(point):
-        raise ValueError(f"point has {len(point)} coordinates but {len(columns)} columns were given")
-    if not columns:
-        return "0.0D"
-    terms = []
-    for column, coordinate in zip(columns, point):
-        diff = f"({quoted(column)} - {double_literal(coordinate)})"
-        terms.append(f"{diff} * {diff}")
-    return " + ".join(terms)
-
-
-def pick_sql(position: str, values: Sequence[str]) -> str:
-    """SQL text: the value at a 1-based position of a fixed list of SQL values."""
-    if len(values) == 1:
-        return values[0]
-    return f"element_at(array({', '.join(values)}), {position})"

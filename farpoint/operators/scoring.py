@@ -26,19 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farpoint.functions.nearest import CentreSearch, category_indexes, numbers
-from farpoint.functions.vectors import (
-    complete_sql,
-    double_literal,
-    pick_sql,
-    quoted,
-    scaled,
-    scaled_sql,
-    squared_distance_sql,
-)
-
-# Centre values up to which a scan's models become generated code.  Beyond it they are searched in
-# Arrow batches, which adds the same squares in the same order and so gives the same distances.
-UNROLLED_TERMS = 600
+from farpoint.functions.vectors import scaled
 
 
 @dataclass(frozen=True)
@@ -186,9 +174,10 @@ def score(
     ``anomaly``, 1 when dist is strictly greater than the threshold.  A dist
     that is not a number is no anomaly.
 
-    Small models become SQL expressions.  For others only feature columns go to
-    Python.  The results leave through a generator, so a later filter on them
-    stays above it and no distance is computed twice.
+    Centres are searched in Arrow batches, whatever their number: as generated
+    code even a few small models grow past what the JVM compiles.  Only feature
+    columns go to Python.  The results leave through a generator, so a later
+    filter on them stays above it and no distance is computed twice.
     """
     if not models:
         raise ValueError("no models to score against")
@@ -201,49 +190,9 @@ def score(
     for features in {m.features for m in models}:
         complete_for_one = complete_for_one | complete(features)
     rows = df.where(complete_for_one)
-    if not indexes and sum(len(m.centres) * len(m.features) for m in models) <= UNROLLED_TERMS:
-        scored = _unrolled(rows, models, scaling, keep, thresholds)
-    else:
-        scorer = F.arrow_udf(_scorer(models, scaling, thresholds, dense, indexes), f"array<struct<{fields}>>")
-        inputs = [F.col(f).cast("double") for f in dense] + [F.col(i) for i in indexes]
-        scored = rows.select(*keep, F.explode(scorer(*inputs)).alias("_scored"))
-    return scored.select(*keep, "_scored.*")
-
-
-def _unrolled(rows: DataFrame, models, scaling: Scaling, keep: Sequence[str], thresholds) -> DataFrame:
-    """``keep`` columns and ``_scored``, by generated code.
-
-    Slots, distances and nearest centres are separate projections, so that
-    none is computed twice and each piece of generated code stays small.
-    """
-    kept = [quoted(c) for c in keep]
-    slots = {
-        (m.features, j): f"{scaled_sql(f, scaling.deviations(m.features).get(f))} AS _x{n}_{j}"
-        for n, m in enumerate(models) for j, f in enumerate(m.features)
-    }
-    # Models over the same features share their slots.
-    place = {features: slots[features, 0].rsplit("_x", 1)[1].split("_")[0] for features, _ in slots}
-    present = [f"{complete_sql(f)} AS _c{n}" for f, n in place.items()]
-    staged = rows.selectExpr(*kept, *slots.values(), *present)
-    distances, nearest, results = [], [], []
-    for i, model in enumerate(models):
-        n = place[model.features]
-        columns = [f"_x{n}_{j}" for j in range(len(model.features))]
-        squares = ", ".join(squared_distance_sql(columns, centre) for centre in model.centres)
-        distances.append(f"CASE WHEN _c{n} THEN array({squares}) END AS _d{i}")
-        nearest += [f"CAST(array_position(_d{i}, array_min(_d{i})) AS INT) AS _p{i}", f"sqrt(array_min(_d{i})) AS _m{i}"]
-        fields = {
-            "model_id": f"CAST({model.model_id} AS BIGINT)",
-            "prediction": f"CAST({pick_sql(f'_p{i}', [str(c) for c in model.cluster_ids])} AS INT)",
-            "dist": f"_m{i}",
-        }
-        if thresholds is not None:
-            limits = thresholds.get(model.model_id, {})
-            limit = f"CAST({pick_sql(f'_p{i}', [double_literal(limits.get(c, 0.0)) for c in model.cluster_ids])} AS DOUBLE)"
-            fields |= {"threshold": limit, "anomaly": f"CAST((_m{i} > {limit} AND NOT isnan(_m{i})) AS INT)"}
-        results.append(f"CASE WHEN _p{i} IS NOT NULL THEN named_struct({', '.join(f'{n!r}, {v}' for n, v in fields.items())}) END")
-    scored = staged.selectExpr(*kept, *distances).selectExpr(*kept, *nearest)
-    return scored.selectExpr(*kept, f"explode(array({', '.join(results)})) AS _scored").where("_scored IS NOT NULL")
+    scorer = F.arrow_udf(_scorer(models, scaling, thresholds, dense, indexes), f"array<struct<{fields}>>")
+    inputs = [F.col(f).cast("double") for f in dense] + [F.col(i) for i in indexes]
+    return rows.select(*keep, F.explode(scorer(*inputs)).alias("_scored")).select(*keep, "_scored.*")
 
 
 def _scorer(models, scaling, thresholds, dense: list[str], indexes: list[str]):

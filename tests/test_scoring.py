@@ -83,6 +83,13 @@ def test_many_models_in_one_scan_match_one_at_a_time(spark):
     assert {r["prediction"] for r in together if r["model_id"] == 9} <= {0, 5}
 
 
+def test_small_models_are_searched_in_arrow_batches(spark, capsys):
+    """As generated code they can outgrow what the JVM compiles, and are then many times slower."""
+    train = spark.createDataFrame(TRAIN, "id int, a double, b double")
+    score(train, [model()], unscaled()).explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+
+
 def test_thresholds_do_not_depend_on_the_models_beside(spark):
     rng = np.random.default_rng(5)
     rows = [(i, *map(float, rng.normal(size=2) * 7)) for i in range(500)]
