@@ -26,6 +26,9 @@ from farpoint.operators.scoring import CentreModel, OneHotBlock, Scaling
 
 SLOT_PREFIX = "_slot"
 
+# Rows that one task of an iterative fit holds at most, about 100 MB of feature vectors.
+ROWS_PER_TASK = 250_000
+
 
 def slot_names(width: int) -> list[str]:
     return [f"{SLOT_PREFIX}{j}" for j in range(width)]
@@ -203,14 +206,16 @@ def fit_deterministic(
     return lloyd(slots.drop(key, order), starts, rounds, blocks)
 
 
+def iteration_tasks(rows: int, cores: int) -> int:
+    """Tasks that an iterative fit over so many rows needs: one per core, more once they would hold too many rows."""
+    return max(cores, -(-rows // ROWS_PER_TASK))
+
+
 def spread_for_iterations(df: DataFrame) -> DataFrame:
     """Spread a table that an iterative fit scans repeatedly over the cluster's cores.
 
-    Only a table with fewer partitions than the default parallelism is
-    repartitioned (one round-robin shuffle); a table read from many files
-    keeps its partitioning.
+    The rows are counted first, so a larger table gives more tasks, not larger
+    ones.  A table that has enough partitions keeps them.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    tasks = iteration_tasks(df.count(), df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartition(tasks) if df.rdd.getNumPartitions() < tasks else df

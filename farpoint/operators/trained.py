@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from farpoint.operators.detector_store import newest_version, save_tables
 from farpoint.operators.features import Encoding, fit_encoding, index_column, kept_rows
+from farpoint.operators.kmeans import iteration_tasks
 from farpoint.operators.mllib_stages import kmeans_stage
 from farpoint.operators.scoring import CentreModel, Detector, OneHotBlock, Scaling, train_detector
 from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
@@ -104,11 +105,13 @@ def train_sweep(
     """Fit one encoding, centres for each of ``ks``, and all their thresholds in one scan, on the complete rows of a log.
 
     k-means reads its vectors in every iteration.  ``partitions`` spreads them
-    first, where the log's files are too few for the cluster's cores.
+    first, where the log's files are too few for the cluster's cores; a long log
+    gives more partitions than that.
     """
     encoding = fit_encoding(log, numeric, categorical)
     rows = encoding.indexed(kept_rows(log, encoding.input_columns()))
-    vectors = slot_vectors(encoding, rows.repartition(partitions) if partitions else rows).persist(StorageLevel.MEMORY_AND_DISK)
+    spread = rows.repartition(iteration_tasks(encoding.rows, partitions)) if partitions else rows
+    vectors = slot_vectors(encoding, spread).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         centres = {k: kmeans_stage(k, seed).fit(vectors).clusterCenters() for k in ks}
     finally:

@@ -7,7 +7,8 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from farpoint.operators.kmeans import fit_deterministic, slot_table
+from farpoint.operators import kmeans
+from farpoint.operators.kmeans import fit_deterministic, slot_table, spread_for_iterations
 from farpoint.plans import clustering
 from farpoint.sources.tables import read_table
 
@@ -212,3 +213,10 @@ def test_start_collects_no_more_than_k_digests(spark):
     expected = sorted(r[0] for r in keys.distinct().select(digest()).collect())
     assert smallest_digests(keys, 5) == expected[:5]
     assert smallest_digests(keys, 500) == expected
+
+
+def test_a_larger_table_gives_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "ROWS_PER_TASK", 100)
+    rows = spread_for_iterations(spark.range(0, 2_050, 1, 8))
+    assert rows.rdd.getNumPartitions() == 21
+    assert max(rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]) <= 110
