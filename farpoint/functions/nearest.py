@@ -1,8 +1,9 @@
 """Nearest-centre search, one Arrow batch at a time.
 
-Squared differences are added feature by feature, for a block of centres at
-once, and each row keeps the smallest sum so far.  The first smallest one
-wins, so ties go to the lowest position.  The order of additions never changes,
+Matrix products find each row's nearest centre.  Where rounding leaves more than
+one in question, all centres are compared by their exact sums, and ties go to
+the lowest position.  The distance itself is always a sum of squared differences,
+added feature by feature.  The order of additions never changes,
 so a row's distance is the same to the last bit wherever it is computed, and a
 training row at its cluster's threshold compares equal to it.
 
@@ -20,6 +21,9 @@ import pyarrow as pa
 # Distances held at once: rows of a batch times centres of a block.
 BLOCK_ENTRIES = 1 << 19
 
+# Rows of one matrix product.
+PRODUCT_ROWS = 2048
+
 
 class CentreSearch:
     """A model's centres, ready to be searched: dense values first, then those of the one-hot blocks."""
@@ -67,6 +71,41 @@ class CentreSearch:
 
         A row with an undefined value has no defined distance: it gets NaN and position 0.
         """
+        position, clear = self.likely(values, indexes)
+        best = np.zeros(len(position))
+        for x, centre in zip(values, self.dense, strict=True):
+            difference = x - centre[position]
+            best += difference * difference
+        for table, index in zip(self.blocks, indexes, strict=True):
+            best += table[index, position]
+        rest = np.flatnonzero(~clear)
+        if len(rest):
+            position[rest], best[rest] = self.compared([x[rest] for x in values], [i[rest] for i in indexes])
+        return position, np.sqrt(np.maximum(best, 0.0))
+
+    def likely(self, values: Sequence[np.ndarray], indexes: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Nearest positions by matrix products, and whether rounding leaves no other centre in question."""
+        rows, terms = len((*values, *indexes)[0]), len(self.dense) + len(self.blocks) + 4
+        lengths = (self.dense**2).sum(axis=0)
+        largest = lengths.max() + sum(np.abs(table).max() for table in self.blocks)
+        position, clear = np.zeros(rows, dtype=np.int64), np.zeros(rows, dtype=bool)
+        for start in range(0, rows, PRODUCT_ROWS):
+            part = slice(start, start + PRODUCT_ROWS)
+            matrix = np.zeros((len(range(rows)[part]), len(values)))
+            for j, x in enumerate(values):
+                matrix[:, j] = x[part]
+            with np.errstate(all="ignore"):
+                apart = lengths - 2 * (matrix @ self.dense)
+                for table, index in zip(self.blocks, indexes, strict=True):
+                    apart += table[index[part]]
+                position[part] = found = apart.argmin(axis=1)
+                # Many times what the additions of both ways to get a distance can be off.
+                doubt = 16 * terms * np.finfo(np.float64).eps * ((matrix**2).sum(axis=1) + largest)
+                clear[part] = (apart <= (apart[np.arange(len(found)), found] + doubt)[:, None]).sum(axis=1) == 1
+        return position, clear
+
+    def compared(self, values: Sequence[np.ndarray], indexes: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """(position, squared distance) by the exact sums of all centres."""
         rows = len((*values, *indexes)[0])
         best, position = np.full(rows, np.inf), np.zeros(rows, dtype=np.int64)
         for start, total in self.squared_distances(values, indexes):
@@ -75,7 +114,7 @@ class CentreSearch:
             closer = ~(smallest >= best)
             best[closer], position[closer] = smallest[closer], found[closer] + start
         position[np.isnan(best)] = 0
-        return position, np.sqrt(np.maximum(best, 0.0))
+        return position, best
 
 
 def numbers(column: pa.Array, missing: float = np.nan) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farpoint.functions.nearest import category_indexes, numbers
+from farpoint.functions.nearest import CentreSearch, category_indexes, numbers
 from farpoint.operators.scoring import CentreModel, OneHotBlock, Scaling
 
 SLOT_PREFIX = "_slot"
@@ -165,21 +165,32 @@ def cluster_means(slots: DataFrame, models: Sequence[CentreModel]) -> dict[int,
                 for block, index in zip(blocks, indexes, strict=True):
                     np.add.at(total, (position[index >= 0], start + index[index >= 0]), 1.0)
                     start += len(block.on_values)
-        for (key, _), total in zip(searches, totals, strict=True):
-            centre, slot = np.nonzero(total)
-            columns = [np.full(len(centre), key), centre, slot, total[centre, slot]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["model_id", "centre", "slot", "total"])
+        yield from total_batches([key for key, _ in searches], totals)
 
     rows = slots.select(*features, *(b.index_column for b in blocks))
-    found = (
-        rows.mapInArrow(sums, "model_id long, centre long, slot long, total double")
-        .groupBy("model_id", "centre", "slot")
-        .agg(F.sum("total").alias("total"))
-        .toArrow()
-    )
-    model_id, centre, slot, total = (found[c].to_numpy() for c in found.column_names)
     on = np.concatenate(([1.0] * len(features), *(b.on_values for b in blocks)))
-    means = {}
+    return gathered_means(rows.mapInArrow(sums, "model_id long, centre long, slot long, total double"), searches, on)
+
+
+def total_batches(keys: Sequence[int], totals: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """A task's sums per model, centre and slot, those that aren't 0."""
+    for key, total in zip(keys, totals, strict=True):
+        centre, slot = np.nonzero(total)
+        columns = [np.full(len(centre), key), centre, slot, total[centre, slot]]
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["model_id", "centre", "slot", "total"])
+
+
+def gathered_means(
+    sums: DataFrame, searches: Sequence[tuple[int, CentreSearch]], on: np.ndarray
+) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Sizes and mean slot values of each model's clusters from the sums of all tasks.
+
+    The slot after the last counts rows.  ``on`` is what a slot's sum counts: 1,
+    or the scaled value of an indicator.
+    """
+    found = sums.groupBy("model_id", "centre", "slot").agg(F.sum("total").alias("total")).toArrow()
+    model_id, centre, slot, total = (found[c].to_numpy() for c in found.column_names)
+    width, means = len(on), {}
     for key, search in searches:
         table, own = np.zeros((search.size, width + 1)), model_id == key
         table[centre[own], slot[own]] = total[own]

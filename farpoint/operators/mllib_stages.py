@@ -12,9 +12,10 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS, RECORD_FIELDS
@@ -74,3 +75,15 @@ def fit_preprocessing(train: DataFrame, **options) -> PipelineModel:
 def kmeans_stage(k: int, seed: int = 1) -> KMeans:
     """Euclidean k-means with MLlib's defaults (k-means|| start, 20 iterations)."""
     return KMeans(k=k, seed=seed, featuresCol="features", predictionCol="prediction")
+
+
+def kmeans_model(spark: SparkSession, centres: Sequence[Sequence[float]], k: int, seed: int = 1) -> KMeansModel:
+    """The model of ``kmeans_stage`` with centres that were fitted elsewhere.
+
+    A start that draws as many points as there are, with no round after it,
+    returns the points themselves.
+    """
+    stage = kmeans_stage(k, seed)
+    points = spark.createDataFrame([(Vectors.dense(c),) for c in centres], ["features"])
+    model = stage.copy({stage.initMode: "random", stage.maxIter: 0}).fit(points)
+    return model.copy({stage.initMode: stage.getInitMode(), stage.maxIter: stage.getMaxIter()})

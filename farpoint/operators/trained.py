@@ -11,21 +11,16 @@ unless its column had no usable deviation in training and so counts as 0.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farpoint.operators.detector_store import newest_version, save_tables
-from farpoint.operators.features import Encoding, fit_encoding, index_column, kept_rows
+from farpoint.operators.features import Encoding, fit_encoding, kept_rows
 from farpoint.operators.kmeans import iteration_tasks
-from farpoint.operators.mllib_stages import kmeans_stage
 from farpoint.operators.scoring import CentreModel, Detector, OneHotBlock, Scaling, train_detector
+from farpoint.operators.side_by_side import fit_side_by_side
 from farpoint.schema import CATEGORICAL_COLUMNS, NUMERIC_COLUMNS
 
 MODEL_ID = 0
@@ -42,6 +37,12 @@ class TrainedDetector:
     def model(self) -> CentreModel:
         return self.detector.models[0]
 
+    def quality(self) -> tuple[int, int, float, float]:
+        """Centres, training rows, mean over the centres of their mean distance, and the summed distance."""
+        sizes, sums = self.detector.sizes[MODEL_ID], self.detector.sums[MODEL_ID]
+        centres = len(self.model.centres)
+        return centres, sum(sizes.values()), sum(sums[c] / sizes[c] for c in sizes) / centres, sum(sums.values())
+
     def flag(self, df: DataFrame, keep=()) -> DataFrame:
         """Score the complete rows: ``keep`` columns, prediction, dist, threshold and anomaly."""
         rows = self.encoding.indexed(kept_rows(df, self.encoding.input_columns()))
@@ -83,40 +84,21 @@ def encoding_scaling(encoding: Encoding) -> Scaling:
     return Scaling({encoding.numeric: dict(zip(encoding.numeric, encoding.deviations))})
 
 
-def slot_vectors(encoding: Encoding, indexed: DataFrame) -> DataFrame:
-    """Scaled slots as sparse MLlib vectors, in the encoding's order."""
-    columns = [index_column(c) for c in encoding.categorical]
-    encoded = [f"{c}_slots" for c in columns]
-    stages = [
-        *([OneHotEncoder(inputCols=columns, outputCols=encoded, dropLast=False)] if columns else []),
-        VectorAssembler(inputCols=[*encoding.numeric, *encoded], outputCol="_raw"),
-        StandardScaler(inputCol="_raw", outputCol="features", withStd=True, withMean=False),
-    ]
-    # Without a usable deviation a slot is 0 throughout; MLlib would fail on its values.
-    undefined = [c for c, s in zip(encoding.numeric, encoding.deviations) if s is not None and not math.isfinite(s)]
-    rows = indexed.withColumns({c: F.lit(0.0) for c in undefined}) if undefined else indexed
-    return Pipeline(stages=stages).fit(rows).transform(rows).select("features")
-
-
 def train_sweep(
     spark: SparkSession, log: DataFrame, ks: Sequence[int], numeric=NUMERIC_COLUMNS, categorical=CATEGORICAL_COLUMNS,
     seed: int = 1, partitions: int | None = None,
 ) -> TrainedSweep:
     """Fit one encoding, centres for each of ``ks``, and all their thresholds in one scan, on the complete rows of a log.
 
-    k-means reads its vectors in every iteration.  ``partitions`` spreads them
-    first, where the log's files are too few for the cluster's cores; a long log
-    gives more partitions than that.
+    k-means reads its rows in every round.  ``partitions`` spreads them first,
+    where the log's files are too few for the cluster's cores; a long log gives
+    more partitions than that.
     """
     encoding = fit_encoding(log, numeric, categorical)
     rows = encoding.indexed(kept_rows(log, encoding.input_columns()))
-    spread = rows.repartition(iteration_tasks(encoding.rows, partitions)) if partitions else rows
-    vectors = slot_vectors(encoding, spread).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        centres = {k: kmeans_stage(k, seed).fit(vectors).clusterCenters() for k in ks}
-    finally:
-        vectors.unpersist()
     blocks, scaling = tuple(encoding.one_hot_blocks()), encoding_scaling(encoding)
+    tasks = iteration_tasks(encoding.rows, partitions) if partitions else None
+    centres = fit_side_by_side(rows, encoding, blocks, ks, seed, tasks)
     models = [replace(with_centres(encoding, found, blocks), model_id=k) for k, found in centres.items()]
     return TrainedSweep(encoding, train_detector(spark, models, rows, scaling))
 
