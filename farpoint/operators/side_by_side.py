@@ -9,7 +9,7 @@ they come from an exact search with the final centres.
 
 All models share the candidates of one k-means|| start: two rounds draw rows
 with a chance that grows with their squared distance from those drawn before.
-Each model starts from the k-means centres of the candidates, weighted by the
+Each model starts from the k-means++ centres of the candidates, weighted by the
 rows nearest to them.
 """
 
@@ -20,7 +20,6 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel, TaskContext
-from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,7 +168,6 @@ def squared_to_nearest(product, values: np.ndarray, kinds: np.ndarray, kind: np.
 
 def starting_centres(rows: PackedRows, ks: Sequence[int], seed: int) -> dict[int, np.ndarray]:
     """Each model's starting centres, from candidates that all models share."""
-    spark = rows.packed.sparkSession
     origin = np.zeros((1, rows.width))
     candidates = rows.means({0: origin})[0][1]
     for step in range(START_ROUNDS):
@@ -177,9 +175,25 @@ def starting_centres(rows: PackedRows, ks: Sequence[int], seed: int) -> dict[int
         if cost > 0:
             candidates = np.vstack((candidates, rows.drawn(candidates, 2 * max(ks) / cost, [seed, step])))
     weights, _ = rows.means({0: candidates})[0]
-    weighted = [(Vectors.dense(c), float(w)) for c, w in zip(candidates, weights) if w]
-    table = spark.createDataFrame(weighted, ["features", "weight"]).coalesce(1)
-    return {k: np.array(kmeans_stage(k, seed).setWeightCol("weight").fit(table).clusterCenters()) for k in ks}
+    return {k: centres_of_candidates(candidates[weights > 0], weights[weights > 0], k, seed) for k in ks}
+
+
+def centres_of_candidates(points: np.ndarray, weights: np.ndarray, k: int, seed: int, rounds: int = 30) -> np.ndarray:
+    """At most ``k`` centres of a few weighted points, by k-means++ and then weighted means."""
+    random = np.random.default_rng([seed, k])
+    centres, cost = np.empty((0, points.shape[1])), weights.astype(np.float64)
+    apart = np.full(len(points), np.inf)
+    while len(centres) < k and cost.sum() > 0:
+        chosen = points[random.choice(len(points), p=cost / cost.sum())]
+        centres = np.vstack((centres, chosen))
+        apart = np.minimum(apart, ((points - chosen) ** 2).sum(axis=1))
+        cost = weights * apart
+    for _ in range(rounds):
+        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+        members = (nearest == np.arange(len(centres))[:, None]) * weights
+        sizes = members.sum(axis=1, keepdims=True)
+        centres = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
+    return centres
 
 
 def fit_side_by_side(

@@ -52,3 +52,12 @@ def test_products_find_what_exact_sums_find(spread):
     exact, squared = search.compared(values, indexes)
     assert np.array_equal(position, exact) and np.array_equal(dist, np.sqrt(np.maximum(squared, 0)), equal_nan=True)
     assert search.likely(values, indexes)[1].mean() > 0.9
+
+
+def test_heavy_candidates_outweigh_far_ones():
+    # Two large groups and ten single points beyond them: with three centres both groups keep one of their own.
+    points = np.array([[0.0, 0.0], [10.0, 0.0], *([30.0 + 0.1 * i, 0.0] for i in range(10))])
+    weights = np.array([1e6, 1e6] + [1.0] * 10)
+    for seed in range(5):
+        centres = side_by_side.centres_of_candidates(points, weights, 3, seed)
+        assert np.abs(centres[:, 0, None] - [0, 10]).min(axis=0).max() < 0.01
