@@ -29,8 +29,8 @@ from farpoint.operators.kmeans import gathered_means, total_batches
 from farpoint.operators.mllib_stages import kmeans_stage
 from farpoint.operators.scoring import OneHotBlock, scaled_values
 
-# Rows whose distances are held at once.
-CHUNK = 10_000
+# Rows whose distances are held at once, few enough for a core's cache.
+CHUNK = 2_000
 START_ROUNDS = 2
 
 
@@ -70,7 +70,7 @@ class PackedRows:
         return CentreSearch(centres, self.dense, self.on_values)
 
     def chunks(self) -> Callable[[Iterator[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
-        """A function that unpacks batches into values, kinds and each row's kind."""
+        """A function that unpacks each matrix of the batches into values, kinds and each row's kind."""
         dense, blocks = self.dense, len(self.on_values)
 
         def unpack(batches):
@@ -80,8 +80,7 @@ class PackedRows:
                     values = np.frombuffer(matrix.as_buffer(), dtype=np.float32).reshape(len(kind), dense)
                     # Without categorical columns all rows are of one kind.
                     kinds = np.frombuffer(kinds.as_buffer(), dtype=np.int32).reshape(-1, blocks) if blocks else np.zeros((1, 0), dtype=np.int32)
-                    for start in range(0, len(kind), CHUNK):
-                        yield values[start : start + CHUNK], kinds, kind[start : start + CHUNK]
+                    yield values, kinds, kind
 
         return unpack
 
@@ -96,12 +95,12 @@ class PackedRows:
             for values, kinds, kind in unpack(batches):
                 # The last column of a block is for values without a slot.
                 slots = [kinds[:, b][kind] % (size + 1) for b, size in enumerate(sizes)]
+                doubles = values.astype(np.float64)
                 for product, total in zip(products, totals, strict=True):
-                    position = lengths_apart(product, values, kinds, kind).argmin(axis=1)
-                    members = np.zeros((len(total), len(kind)), dtype=np.float32)
-                    members[position, np.arange(len(kind))] = 1
-                    total[:, :dense] += members @ values
-                    total[:, width] += np.bincount(position, minlength=len(total))
+                    position, _ = nearest_centres(product, values, kinds, kind)
+                    members = np.bincount(position, minlength=len(total))
+                    total[:, :dense] += sums_by_centre(doubles, position, members)
+                    total[:, width] += members
                     start = dense
                     for slot, size in zip(slots, sizes, strict=True):
                         counts = np.bincount(position * (size + 1) + slot, minlength=len(total) * (size + 1))
@@ -146,23 +145,40 @@ class PackedRows:
 
 
 def product_form(search: CentreSearch) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """Centres for ``lengths_apart``: factors, squared lengths and the tables of the one-hot blocks."""
+    """Centres for ``nearest_centres``: factors, squared lengths and the tables of the one-hot blocks."""
     return (-2 * search.dense).astype(np.float32), (search.dense**2).sum(axis=0), search.blocks
 
 
-def lengths_apart(product, values: np.ndarray, kinds: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    """Squared distances of rows to all centres, less the squared length of the row's numeric values."""
+def nearest_centres(product, values: np.ndarray, kinds: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's nearest centre, and its squared distance less the squared length of the row's numeric values."""
     factors, lengths, tables = product
     of_kind = lengths + sum(table[kinds[:, b]] for b, table in enumerate(tables)) + np.zeros((len(kinds), 1))
-    apart = values @ factors
-    apart += of_kind.astype(np.float32)[kind]
-    return apart
+    of_kind = of_kind.astype(np.float32)
+    position, least = np.empty(len(kind), dtype=np.int64), np.empty(len(kind), dtype=np.float32)
+    for start in range(0, len(kind), CHUNK):
+        part = slice(start, start + CHUNK)
+        apart = values[part] @ factors
+        apart += of_kind[kind[part]] if tables else of_kind
+        position[part] = found = apart.argmin(axis=1)
+        least[part] = apart[np.arange(len(found)), found]
+    return position, least
+
+
+def sums_by_centre(values: np.ndarray, position: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Summed values of each centre's rows; ``members`` counts them."""
+    # Sorting small integers takes one pass over them.
+    order = np.argsort(position.astype(np.min_scalar_type(len(members))), kind="stable")
+    filled = np.flatnonzero(members)
+    sums = np.zeros((len(members), values.shape[1]))
+    if len(filled):
+        sums[filled] = np.add.reduceat(values[order], (np.cumsum(members) - members)[filled], axis=0)
+    return sums
 
 
 def squared_to_nearest(product, values: np.ndarray, kinds: np.ndarray, kind: np.ndarray) -> np.ndarray:
     """Squared distance of each row to its nearest centre; 0 where it can't be told from 0."""
     lengths = (values * values).sum(axis=1)
-    squared = lengths_apart(product, values, kinds, kind).min(axis=1) + lengths
+    squared = nearest_centres(product, values, kinds, kind)[1] + lengths
     return np.where(squared > 1e-5 * (1 + lengths), squared, 0)
 
 

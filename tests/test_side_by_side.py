@@ -61,3 +61,19 @@ def test_heavy_candidates_outweigh_far_ones():
     for seed in range(5):
         centres = side_by_side.centres_of_candidates(points, weights, 3, seed)
         assert np.abs(centres[:, 0, None] - [0, 10]).min(axis=0).max() < 0.01
+
+
+def test_a_round_sums_rows_in_small_pieces_and_in_doubles(monkeypatch):
+    rng = np.random.default_rng(3)
+    values = rng.normal(size=(5_000, 3)).astype(np.float32)
+    centres = np.vstack((rng.normal(size=(4, 3)), np.full((1, 3), 1e3)))  # nothing is near the last one
+    product = side_by_side.product_form(CentreSearch(centres, 3))
+    found = []
+    for chunk in (700, 10_000):
+        monkeypatch.setattr(side_by_side, "CHUNK", chunk)
+        found.append(side_by_side.nearest_centres(product, values, np.zeros((1, 0), dtype=np.int32), np.zeros(5_000, dtype=np.int32))[0])
+    assert np.array_equal(*found)
+    members = np.bincount(found[0], minlength=5)
+    sums = side_by_side.sums_by_centre(values.astype(np.float64), found[0], members)
+    expected = [values[found[0] == c].sum(axis=0, dtype=np.float64) for c in range(5)]
+    assert members[4] == 0 and np.allclose(sums, expected, rtol=0, atol=1e-10)
