@@ -26,6 +26,9 @@ from farpoint.session import matching_paths
 
 FINISHED = "attempt=*/_SUCCESS"
 
+# Partitions of a running aggregate's state.  Each batch opens and saves all of them, however few rows they hold.
+STATE_PARTITIONS = 8
+
 
 def read_stream(spark: SparkSession, source: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream over the Parquet files that land in ``source``."""
@@ -41,6 +44,22 @@ def _start(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
+def _start_aggregate(counts: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Keep a grouped aggregate with few groups running and write each batch's changed rows to ``sink``.
+
+    A query takes over the session's shuffle partitions when it starts, and a
+    restarted one those of its checkpoint.
+    """
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_upsert_batches(sink))
+    conf, name = counts.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    conf.set(name, min(int(usual), STATE_PARTITIONS))
+    try:
+        return _start(writer, available_now)
+    finally:
+        conf.set(name, usual)
+
+
 def start_flagging(
     stream: DataFrame, detector: Detector, sink: str, checkpoint: str,
     columns=("conn_id", "received_at"), available_now: bool = True,
@@ -103,12 +122,7 @@ def start_hourly_counts(
         .groupBy(F.window("ts", "1 hour").start.alias("window_start"))
         .agg(F.count(F.lit(1)).alias("scored"), F.sum("anomaly").cast("bigint").alias("flagged"))
     )
-    writer = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batches(sink))
-    )
-    return _start(writer, available_now)
+    return _start_aggregate(counts, sink, checkpoint, available_now)
 
 
 def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -125,12 +139,7 @@ def start_running_thresholds(
         .groupBy("model_id", F.col("prediction").alias("cluster_id"))
         .agg(F.count(F.lit(1)).alias("rows"), F.max("dist").alias("threshold"))
     )
-    writer = (
-        running.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_upsert_batches(sink))
-    )
-    return _start(writer, available_now)
+    return _start_aggregate(running, sink, checkpoint, available_now)
 
 
 def read_running_thresholds(spark: SparkSession, sink: str, models: list[CentreModel]) -> DataFrame:

@@ -4,8 +4,8 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from farpoint.operators.scoring import fit_scaling, read_models, train_detector
-from farpoint.session import work_folder
+from farpoint.operators.scoring import CentreModel, Scaling, fit_scaling, read_models, train_detector
+from farpoint.session import matching_paths, work_folder
 from farpoint.sources.landing import folder_day
 from farpoint.sources.tables import read_table
 from farpoint.streaming.detection import (
@@ -109,3 +109,23 @@ def test_a_replayed_batch_is_written_once(spark, scratch):
     write_batch_once(batch, target)
     write_batch_once(batch, target)  # the same batch delivered again after a restart
     assert sorted(map(tuple, read_batches(spark, scratch).collect())) == [(1, "a", 7), (2, "b", 7)]
+
+
+def test_running_thresholds_keep_their_state_in_few_partitions(spark, scratch):
+    # Made-up log of one feature.
+    log = spark.createDataFrame([(float(i % 7),) for i in range(40)], "x double")
+    model = CentreModel(1, 2, ("x",), (0, 1), ((0.0,), (6.0,)))
+    source, sink, checkpoint = (f"{scratch}/{part}" for part in ("source", "sink", "checkpoint"))
+    log.write.parquet(source)
+    name = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, "30")
+    try:
+        stream = read_stream(spark, source, log.schema)
+        start_running_thresholds(stream, [model], Scaling({("x",): {"x": 1.0}}), sink, checkpoint).awaitTermination()
+        assert spark.conf.get(name) == "30"
+    finally:
+        spark.conf.set(name, usual)
+    assert 1 <= len(matching_paths(spark, f"{checkpoint}/state/0/[0-9]*")) <= 8
+    found = read_running_thresholds(spark, sink, [model]).orderBy("cluster_id").collect()
+    assert [(r["rows"], r["threshold"]) for r in found] == [(24, 3.0), (16, 2.0)]
