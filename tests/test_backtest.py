@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from farpoint.operators.backtest import backtest
+from farpoint.operators.backtest import backtest, farthest_of_windows
 from farpoint.operators.scoring import CentreModel
 from farpoint.plans.refresh import backtest_daily_detection
 
@@ -66,3 +66,14 @@ def test_gaps_constants_and_nulls(spark, days):
     found = backtest(spark.createDataFrame(rows, schema), "ts", [model], days).collect()
     expected = day_by_day(pd.DataFrame(rows, columns=["ts", "x", "same"]), ["x", "same"], model.centres, days)
     assert expected and figures(found, 7) == expected
+
+
+def test_windows_return_one_distance_per_cluster_not_one_per_row(spark):
+    rows = [(dt.date(2024, 3, 1 + i % 3), float(i)) for i in range(600)]
+    scaling = spark.createDataFrame([(dt.date(2024, 3, 3), 2.0), (dt.date(2024, 3, 4), None)], "day date, s0 double")
+    model = CentreModel(4, 2, ("x",), (0, 5), ((0.0,), (200.0,)))
+    found = farthest_of_windows(spark.createDataFrame(rows, "day date, x double").coalesce(1), ["x"], [model], scaling, 2)
+    # The third's window holds values up to 598; those up to 199 are nearest to 0. A feature without a deviation counts as 0.
+    expected = {(4, dt.date(2024, 3, 3), 0): 99.5, (4, dt.date(2024, 3, 3), 5): 99.5, (4, dt.date(2024, 3, 4), 0): 0.0}
+    assert {tuple(r)[:3]: r["threshold"] for r in found.collect()} == expected
+    assert "Generate" not in found._jdf.queryExecution().executedPlan().toString()
