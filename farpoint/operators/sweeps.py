@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -117,11 +119,36 @@ def session_numbers(rows: DataFrame, key: Column, time: Column, gap: int) -> Dat
     return recent_sums(near, F.col("key"), F.col("time"), None, {"session": starts})
 
 
+# Ranges of values between a number and its double.
+RANGES = 256
+
+
+def value_range(value: Column) -> Column:
+    """Number of the range that a double lies in: larger for larger values, null for null."""
+    size = F.floor(F.least(F.log2(F.abs(value)), F.lit(1100.0)) * RANGES) + 1075 * RANGES
+    return F.when(value < 0, -size).when(value == 0, 0).when(value.isNotNull(), size)
+
+
 def quantiles(rows: DataFrame, key: Column, value: Column, shares: Sequence[Fraction]) -> DataFrame:
-    """Per ``key``: ``values``, for each share the smallest value that at least this share of the key's rows don't exceed."""
-    below = recent_sums(rows, key, value.cast("double"), None, {"rows": F.lit(1)})
-    total = below.groupBy("key").agg(F.max("rows").alias("_total"))
+    """Per ``key``: ``values``, for each share the smallest value that at least this share of the key's rows don't exceed.
+
+    Rows are first counted by narrow ranges of values.  Only values in the
+    ranges where a share is reached are sorted, so ``rows`` is read twice and
+    little of it is shuffled.
+    """
     # rows / total >= share, in whole numbers
-    enough = [F.col("rows").cast("decimal(38,0)") * s.denominator >= F.col("_total").cast("decimal(38,0)") * s.numerator for s in shares]
-    reached = below.join(total, "key").groupBy("key")
-    return reached.agg(F.array(*(F.min(F.when(e, F.col("time"))) for e in enough)).alias("values"))
+    enough = lambda count, s: F.col(count).cast("decimal(38,0)") * s.denominator >= F.col("_total").cast("decimal(38,0)") * s.numerator
+    valued = rows.select(key.alias("key"), value.cast("double").alias("value")).withColumn("range", value_range(F.col("value")))
+    of_key = Window.partitionBy("key")
+    counted = valued.groupBy("key", "range").agg(F.count("*").alias("_rows")).select(
+        "*", F.sum("_rows").over(of_key.orderBy("range")).alias("_upto"), F.sum("_rows").over(of_key).alias("_total")
+    ).where("range IS NOT NULL")
+    reached = [F.min(F.when(enough("_upto", s), F.col("range"))).over(of_key) == F.col("range") for s in shares]
+    chosen = counted.withColumn("_chosen", reduce(or_, reached)).where("_chosen").select(
+        F.col("key").alias("_key"), F.col("range").alias("_range"), (F.col("_upto") - F.col("_rows")).alias("_below"), "_total"
+    )
+    chosen = stored(chosen.withColumn("key", F.concat_ws("/", "_range", "_key")), "quantile-ranges")
+    inside = valued.join(chosen, (F.col("_key") == valued["key"]) & (F.col("_range") == F.col("range"))).select(chosen["key"], "value")
+    placed = recent_sums(inside, F.col("key"), F.col("value"), None, {"rows": F.lit(1)}).join(chosen, "key")
+    placed = placed.withColumn("_upto", F.col("_below") + F.col("rows")).groupBy(F.col("_key").alias("key"))
+    return placed.agg(F.array(*(F.min(F.when(enough("_upto", s), F.col("time"))) for s in shares)).alias("values"))

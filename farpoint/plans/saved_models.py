@@ -633,13 +633,14 @@ def threshold_tradeoff(spark: SparkSession, folder: str, shares=TRADEOFF_SHARES)
     One row per model and quantile: flagged held-out rows, attacks and benign
     rows among them, and the share of all scored attacks that is flagged.
     """
-    models, trained = _training_scores(spark, folder, keep=())
+    models, train = load_models(spark, folder), read_table(spark, folder, "conn_log")
+    scaling = fit_scaling(train, models)
+    trained = score(train, models, scaling)
     key = F.concat_ws("/", "model_id", "prediction")
     exact = [Fraction(str(q)) for q in shares]
     limits = {r["key"]: r["values"] for r in quantiles(trained, key, F.col("dist"), exact).collect()}
     levels = [(m.model_id, c, limits.get(f"{m.model_id}/{c}", [0.0] * len(shares))) for m in models for c in m.cluster_ids]
     levels = spark.createDataFrame(levels, "model_id bigint, prediction int, _limits array<double>")
-    scaling = fit_scaling(read_table(spark, folder, "conn_log"), models)
     scored = score(read_table(spark, folder, "conn_holdout"), models, scaling, ["label"])
     counts = {"scored": F.count(F.lit(1))}
     for i in range(len(shares)):

@@ -11,6 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from farpoint.operators import sweeps
 from farpoint.operators.sweeps import quantiles
 from farpoint.plans import features, saved_models
 
@@ -70,6 +71,20 @@ def test_quantiles_are_exact(spark):
         assert found[key] == [ordered[math.ceil(q * len(ordered)) - 1] for q in shares]
 
 
+def test_quantiles_sort_only_values_near_them(spark, monkeypatch):
+    r = random.Random(2)
+    values = [r.gauss(0, 1) * 10 ** r.randint(-3, 3) for _ in range(5000)] + [0.0, math.inf, -math.inf]
+    sorted_rows, running = [], sweeps.recent_sums
+    monkeypatch.setattr(sweeps, "recent_sums", lambda rows, *args: sorted_rows.append(rows.count()) or running(rows, *args))
+    shares = [Fraction(1, 1000), Fraction(1, 2), Fraction(9, 10), Fraction(1)]
+    rows = spark.createDataFrame([("k", v) for v in values + [None] * 7], "k string, v double")
+    (found,) = quantiles(rows, F.col("k"), F.col("v"), shares).collect()
+    # A row without a value comes first.
+    ordered = [None] * 7 + sorted(values)
+    assert found["values"] == [ordered[math.ceil(q * len(ordered)) - 1] or min(values) for q in shares]
+    assert sum(sorted_rows) < len(values) / 20
+
+
 def test_threshold_tradeoff_equals_brute_force(spark, small):
     train = saved_models.distance_to_centroid(spark, small).toPandas()
     scored = saved_models.anomaly_flag(spark, small).toPandas()
