@@ -85,8 +85,8 @@ def late_arrival_profile(
     """Per event day: rows, late rows, the largest delay and the exact 99th percentile delay.
 
     The percentile is the smallest delay d with at least that share of the
-    day's delays at most d.  Equal delays of a day are counted before they are
-    sorted, and a day with many different delays spreads over many tasks.
+    day's delays at most d.  Only delays near it are sorted, and a day with
+    many different ones spreads over many tasks.
     """
     log = read_table(spark, folder, "conn_log").where(F.col("ts").isNotNull() & F.col("received_at").isNotNull())
     delays = log.select(
